@@ -45,7 +45,11 @@ def max_row_norm(rows: str | Column) -> Column:
 def vector_sum(rows: str | Column) -> Column:
     """Sum of an array of 3-vectors."""
     r = col(rows)
-    return F.array(*[F.aggregate(r, F.lit(0.0), lambda acc, v, k=k: acc + v[k]) for k in range(3)])
+
+    def axis(k):
+        return F.aggregate(r, F.lit(0.0), lambda acc, v: acc + v[k])
+
+    return F.array(*[axis(k) for k in range(3)])
 
 
 def matrix_diff_max(a: Column, b: Column) -> Column:

@@ -8,9 +8,12 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from simlake.session import use_safe_settings
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one Parquet table ``name`` that lives under ``root`` as ``name.parquet``."""
+    use_safe_settings(spark)
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 

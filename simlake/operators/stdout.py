@@ -203,6 +203,6 @@ def drop_shutdown_steps(lines: DataFrame) -> DataFrame:
                      T.extract_double(trimmed, T.ENERGY_LINE, 3).alias("energy")))
     steps = steps.join(davs, ["run_id", "session", "_k"], "left")
     steps = steps.withColumn("n_scf", F.coalesce("n_scf", F.lit(0)))
-    last = F.max("line_no").over(Window.partitionBy("run_id", "session")) == F.col("line_no")
-    steps = steps.filter(~(last & (F.col("n_scf") == 1) & F.col("_stopped")))
+    steps = steps.withColumn("_last", F.max("line_no").over(Window.partitionBy("run_id", "session")) == F.col("line_no"))
+    steps = steps.filter(~(F.col("_last") & (F.col("n_scf") == 1) & F.col("_stopped")))
     return steps.select("run_id", "session", "step", "free_energy", "energy", "n_scf")

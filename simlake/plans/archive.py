@@ -129,9 +129,9 @@ def write_table(spark: SparkSession, df: DataFrame, path: str, by_run: bool = Tr
     if by_run:
         w = df.withColumn("run_bucket", run_bucket()).repartition("run_bucket")
         w.write.mode("overwrite").partitionBy("run_bucket").parquet(path)
-        return spark.read.parquet(path).drop("run_bucket")
+        return spark.read.schema(w.schema).parquet(path).drop("run_bucket")
     w.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(w.schema).parquet(path)
 
 
 def write_archive(spark: SparkSession, run_files: DataFrame, store: str) -> dict[str, DataFrame]:

@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from simlake.io import read_table, store_path
-from simlake.operators import outcar, quality, reconcile, stdout
+from simlake.operators import outcar, quality, reconcile, stdout, structures, sweeps, telemetry
 from simlake.plans.archive import Archive, write_archive, write_table
+from simlake.sinks import append_new
 from simlake.sources import archive as src
 
 
@@ -185,3 +186,124 @@ def merge_params(spark: SparkSession, root: str) -> DataFrame:
 def validate_params(spark: SparkSession, root: str) -> DataFrame:
     return quality.validate_params(_archive(spark, root).layers)
 
+
+
+# ---------------------------------------------------------------- sweeps
+
+def _latest(spark: SparkSession, root: str) -> DataFrame:
+    return sweeps.latest_sweep_results(read_table(spark, root, "sweep_results"))
+
+
+def latest_sweep_results(spark: SparkSession, root: str) -> DataFrame:
+    return _latest(spark, root).drop("error")
+
+
+def compare_to_baseline(spark: SparkSession, root: str, baseline: str = sweeps.BASELINE) -> DataFrame:
+    return sweeps.compare_to_baseline(_latest(spark, root), baseline)
+
+
+def method_energy_agreement(spark: SparkSession, root: str, baseline: str = sweeps.BASELINE) -> DataFrame:
+    return sweeps.method_energy_agreement(_latest(spark, root), baseline)
+
+
+def sweep_stats(spark: SparkSession, root: str, baseline: str = sweeps.BASELINE) -> DataFrame:
+    latest = _latest(spark, root)
+    return sweeps.sweep_stats(latest, sweeps.compare_to_baseline(latest, baseline))
+
+
+def best_method(spark: SparkSession, root: str, metric: str = "wall_s") -> DataFrame:
+    return sweeps.best_method(_latest(spark, root), metric)
+
+
+def union_results(spark: SparkSession, root: str) -> DataFrame:
+    return sweeps.union_results(read_table(spark, root, "sweep_results"), _archive(spark, root).summary())
+
+
+def pending_work(spark: SparkSession, root: str) -> DataFrame:
+    return sweeps.pending_work(read_table(spark, root, "sweep_results"))
+
+
+def append_results(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Append deduplicated sweep results whose key is not stored yet; return the store."""
+    store = store or f"{store_path(spark, 'append_results', root)}/results"
+    rows = _latest(spark, root).select(*sweeps.KEY, "result_id", "energy", "n_steps", "n_scf", "wall_s", "error")
+    return append_new(spark, rows, store, sweeps.KEY, "method")
+
+
+def sweep_benchmark_report(spark: SparkSession, root: str, baseline: str = sweeps.BASELINE) -> DataFrame:
+    """Store the deduplicated results and the baseline comparison, then report per method."""
+    store = store_path(spark, "sweep_benchmark_report", root)
+    latest = write_table(spark, _latest(spark, root), f"{store}/latest", by_run=False)
+    compared = write_table(spark, sweeps.compare_to_baseline(latest, baseline), f"{store}/compared", by_run=False)
+    return sweeps.benchmark_report(latest, compared)
+
+
+# ---------------------------------------------------------------- CPU captures and status reports
+
+def cpu_samples(spark: SparkSession, root: str, names: list[str] | None = None,
+                discard_pids: list[int] | None = None) -> DataFrame:
+    return telemetry.cpu_readings(read_table(spark, root, "top_captures"), names, discard_pids)[0]
+
+
+def cpu_usage(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    captures = read_table(spark, root, "top_captures")
+    return telemetry.cpu_usage(captures, telemetry.cpu_readings(captures, names)[0], names)
+
+
+def slice_time_ranges(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    samples = telemetry.cpu_readings(read_table(spark, root, "top_captures"), names)[0]
+    return telemetry.slice_time_ranges(samples, read_table(spark, root, "capture_windows"))
+
+
+def window_cpu_report(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    windows = read_table(spark, root, "capture_windows")
+    samples = telemetry.cpu_readings(read_table(spark, root, "top_captures"), names)[0]
+    return telemetry.window_cpu_report(telemetry.slice_time_ranges(samples, windows), windows)
+
+
+def parse_status_reports(spark: SparkSession, root: str) -> DataFrame:
+    return telemetry.parse_status_reports(read_table(spark, root, "status_reports"))[0]
+
+
+def status_matrix(spark: SparkSession, root: str) -> DataFrame:
+    reports = read_table(spark, root, "status_reports")
+    return telemetry.status_matrix(reports, telemetry.parse_status_reports(reports)[0])
+
+
+# ---------------------------------------------------------------- structures
+
+def _geo(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "geometries")
+
+
+def to_fractional(spark: SparkSession, root: str) -> DataFrame:
+    return structures.to_fractional(_geo(spark, root))[0]
+
+
+def species_order(spark: SparkSession, root: str) -> DataFrame:
+    return structures.species_order(_geo(spark, root))
+
+
+def composition(spark: SparkSession, root: str) -> DataFrame:
+    return structures.composition(_geo(spark, root))
+
+
+def measure_geometry(spark: SparkSession, root: str) -> DataFrame:
+    return structures.measure_geometry(read_table(spark, root, "bond_probes"), _geo(spark, root))
+
+
+def interpolate_images(spark: SparkSession, root: str) -> DataFrame:
+    return structures.interpolate_images(read_table(spark, root, "image_pairs"), _geo(spark, root))[0]
+
+
+def augment_structures(spark: SparkSession, root: str, n: int = 5, stdev: float = 0.1,
+                       scales: list[float] | None = None, scale_atoms: bool = True, seed: int = 0) -> DataFrame:
+    return structures.augment_structures(_geo(spark, root), n, stdev, scales, scale_atoms, seed)
+
+
+def detect_changes(spark: SparkSession, root: str, cell_tolerance: float = structures.DEFAULT_CELL_TOLERANCE) -> DataFrame:
+    return structures.detect_changes(_geo(spark, root), cell_tolerance)
+
+
+def series_reuse_savings(spark: SparkSession, root: str) -> DataFrame:
+    return structures.series_reuse_savings(structures.detect_changes(_geo(spark, root)))
