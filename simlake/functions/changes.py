@@ -9,6 +9,7 @@ over rows in series order, keeping only the anchor as state.
 from __future__ import annotations
 
 import numpy as np
+
 from simlake.session import ship_with_tasks
 
 POSITION_TOLERANCE = 1e-15

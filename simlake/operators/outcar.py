@@ -16,8 +16,13 @@ from pyspark.sql import functions as F
 from simlake.functions import text as T
 from simlake.sources.archive import complete_lines
 
-_RUN = Window.partitionBy("run_id").orderBy("line_no")
-_UPTO = _RUN.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def _run():
+    return Window.partitionBy("run_id").orderBy("line_no")
+
+
+def _upto():
+    return _run().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
 
 # kilobar to eV/Å^3 with the sign of a stress (1 GPa = 1/160.21766 eV/Å^3).
 KBAR_TO_EV_A3 = -0.1 / 160.21766
@@ -77,10 +82,10 @@ def outcar_frames(lines: DataFrame) -> DataFrame:
     o = o.withColumn("_ml", F.col("_fc") & (F.locate("ML", "line") > 0)
                      & (F.locate("ML", "line") < F.locate("FORCE", "line")))
     o = o.select("*",
-                 F.sum(F.col("_fc").cast("int")).over(_UPTO).alias("blk"),
-                 F.sum(F.col("_ml").cast("int")).over(_UPTO).alias("_mlk"),
-                 F.last(T.extract_int("line", _IONIC, 1), ignorenulls=True).over(_UPTO).alias("_ionic"),
-                 F.last(T.extract_int("line", _ITERATION, 1), ignorenulls=True).over(_UPTO).alias("_iter"))
+                 F.sum(F.col("_fc").cast("int")).over(_upto()).alias("blk"),
+                 F.sum(F.col("_ml").cast("int")).over(_upto()).alias("_mlk"),
+                 F.last(T.extract_int("line", _IONIC, 1), ignorenulls=True).over(_upto()).alias("_ionic"),
+                 F.last(T.extract_int("line", _ITERATION, 1), ignorenulls=True).over(_upto()).alias("_iter"))
     o = o.filter(F.col("blk") > 0)
     ln = F.col("line_no")
     g = o.groupBy("run_id", "blk").agg(
@@ -137,7 +142,7 @@ def outcar_scf_iterations(lines: DataFrame) -> DataFrame:
     o = outcar_lines(lines)
     is_it = F.col("line").rlike(_ITERATION)
     o = o.filter(is_it | F.col("line").rlike(_DE) | F.col("line").rlike(_TOTEN)).withColumn("_it", is_it)
-    o = o.withColumn("_g", F.sum(F.col("_it").cast("int")).over(_UPTO)).filter(F.col("_g") > 0)
+    o = o.withColumn("_g", F.sum(F.col("_it").cast("int")).over(_upto())).filter(F.col("_g") > 0)
     ln = F.col("line_no")
     de_line = F.when(F.col("line").rlike(_DE), ln)
     g = o.groupBy("run_id", "_g").agg(
@@ -173,7 +178,7 @@ def run_timings(lines: DataFrame) -> DataFrame:
         F.max_by(T.extract_double("line", wall), F.when(F.col("line").rlike(wall), F.col("line_no"))).alias("wall_s"))
     loops = (o.filter(F.col("line").rlike(loop))
              .select("run_id",
-                     F.row_number().over(_RUN).cast("int").alias("loop_no"),
+                     F.row_number().over(_run()).cast("int").alias("loop_no"),
                      T.extract_double("line", loop, 2).alias("loop_s"),
                      T.extract_double("line", loop, 1).alias("loop_cpu_s")))
     no_loops = (runs.join(loops.select("run_id").distinct(), "run_id", "left_anti")

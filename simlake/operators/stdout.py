@@ -14,14 +14,21 @@ from pyspark.sql import functions as F
 from simlake.functions import text as T
 from simlake.sources.archive import complete_lines
 
-_RUN = Window.partitionBy("run_id").orderBy("line_no")
-_UPTO = _RUN.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-_AFTER = _RUN.rowsBetween(1, Window.unboundedFollowing)
+def _run():
+    return Window.partitionBy("run_id").orderBy("line_no")
+
+
+def _upto():
+    return _run().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def _after():
+    return _run().rowsBetween(1, Window.unboundedFollowing)
 
 
 def _session(banner: F.Column) -> F.Column:
     """Session number of a line: banners up to and including it, at least 1."""
-    return F.greatest(F.lit(1), F.sum(banner.cast("int")).over(_UPTO)).cast("int")
+    return F.greatest(F.lit(1), F.sum(banner.cast("int")).over(_upto())).cast("int")
 
 
 def stdout_lines(lines: DataFrame) -> DataFrame:
@@ -63,11 +70,11 @@ def stdout_forces(lines: DataFrame) -> DataFrame:
     s = s.withColumn("_step", F.when(F.col("cls") == "E", T.extract_int(trimmed, T.ENERGY_LINE, 1)))
     s = s.withColumn("_ions", F.when(F.col("cls") == "P",
                                      T.extract_int("line", r"types and\s+(\d+)\s+ions", 1)))
-    last_other = F.max(F.when(F.col("cls") != "V", F.col("line_no"))).over(_UPTO)
-    last_marker = F.max(F.when(F.col("cls") == "F", F.col("line_no"))).over(_UPTO)
-    next_other = F.min(F.when(F.col("cls") != "V", F.col("line_no"))).over(_AFTER)
-    last_line = F.max("line_no").over(_RUN.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    next_mark = F.first(F.when(F.col("cls").isin("E", "B"), F.struct("cls", "_step")), ignorenulls=True).over(_AFTER)
+    last_other = F.max(F.when(F.col("cls") != "V", F.col("line_no"))).over(_upto())
+    last_marker = F.max(F.when(F.col("cls") == "F", F.col("line_no"))).over(_upto())
+    next_other = F.min(F.when(F.col("cls") != "V", F.col("line_no"))).over(_after())
+    last_line = F.max("line_no").over(_run().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    next_mark = F.first(F.when(F.col("cls").isin("E", "B"), F.struct("cls", "_step")), ignorenulls=True).over(_after())
     s = s.select("*",
                  _session(F.col("cls") == "B").alias("session"),
                  last_other.alias("_last_other"), last_marker.alias("_marker"),
@@ -129,9 +136,9 @@ def segment_scf_cycles(lines: DataFrame) -> DataFrame:
     s = (stdout_lines(lines).filter(F.col("line").startswith("DAV:"))
          .select("run_id", "line_no", T.extract_int("line", r"^DAV:\s*(\d+)", 1).alias("n"))
          .filter(F.col("n").isNotNull()))
-    prev = F.lag("n").over(_RUN)
+    prev = F.lag("n").over(_run())
     s = s.withColumn("_new", (prev.isNull() | (F.col("n") <= prev)).cast("int"))
-    s = s.withColumn("cycle", F.sum("_new").over(_UPTO).cast("int"))
+    s = s.withColumn("cycle", F.sum("_new").over(_upto()).cast("int"))
     return (s.groupBy("run_id", "cycle")
             .agg(F.min("line_no").cast("int").alias("first_line"),
                  F.count(F.lit(1)).cast("int").alias("n_scf"),

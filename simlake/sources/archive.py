@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-CURRENT_ORDER = [F.col("modified_at").desc(), F.col("file_id").desc()]
+def current_order() -> list[F.Column]:
+    """Order of a file's copies, current first: latest modified_at, then larger file_id."""
+    return [F.col("modified_at").desc(), F.col("file_id").desc()]
 
 
 def current_files(run_files: DataFrame) -> DataFrame:
     """One row per (run_id, kind): the copy with the latest modified_at, then larger file_id."""
-    w = Window.partitionBy("run_id", "kind").orderBy(*CURRENT_ORDER)
+    w = Window.partitionBy("run_id", "kind").orderBy(*current_order())
     return (run_files.repartition("run_id")
             .withColumn("_copy", F.row_number().over(w))
             .filter(F.col("_copy") == 1)
