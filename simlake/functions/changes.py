@@ -54,8 +54,9 @@ class ChangeTracker:
 
     def observe(self, structure_id, symbols, cell, pbc, positions) -> tuple[str, list[str], int | None]:
         """Classify one structure; returns (action, changed fields, anchor id compared with)."""
-        symbols = list(symbols) if symbols is not None else None
-        pbc = list(pbc) if pbc is not None else None
+        structure_id = int(structure_id)
+        symbols = [str(x) for x in symbols] if symbols is not None else None
+        pbc = [bool(x) for x in pbc] if pbc is not None else None
         pos = _matrix(positions)
         cel = _matrix(cell)
         a = self.anchor

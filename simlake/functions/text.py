@@ -6,6 +6,8 @@ stays inside the JVM and whole-stage code generation.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +21,10 @@ ENERGY_LINE = rf"^([-+]?\d+)\s+F=\s*({NUM})\s+E0=\s*({NUM})"
 # The exit message written when the program stops; text may follow it.
 EXIT_LINE = r"VASP exited with code\s+([-+]?\d+)"
 
+# The same two patterns for per-line code in Python tasks.
+ENERGY_RE = re.compile(ENERGY_LINE)
+EXIT_RE = re.compile(EXIT_LINE)
+
 # A line of exactly three numbers (a force or an echoed position row).
 THREE_NUMBERS = rf"^{NUM}\s+{NUM}\s+{NUM}$"
 

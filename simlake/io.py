@@ -42,3 +42,20 @@ def store_path(spark: SparkSession, job: str, source_root: str) -> str:
     """
     tag = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/simlake/{job}/{tag}"
+
+
+def stream_source(spark: SparkSession, root: str, name: str) -> str:
+    """Path to read table ``name`` under ``root`` as a file stream.
+
+    A landing folder ``name.parquet/`` is streamed as it is; a table stored as one file
+    is addressed through a glob that matches only that file, since the file stream
+    source lists folders or globs.
+    """
+    use_safe_settings(spark)
+    path = os.path.join(root, f"{name}.parquet")
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+        return path
+    return path[:-1] + "[" + path[-1] + "]"

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from simlake.io import read_table, store_path
+from simlake.io import read_table, store_path, stream_source
 from simlake.operators import outcar, quality, reconcile, stdout, structures, sweeps, telemetry
 from simlake.plans.archive import Archive, write_archive, write_table
 from simlake.sinks import append_new
 from simlake.sources import archive as src
+from simlake.streaming import live, runner
 
 
 def _archive(spark: SparkSession, root: str) -> Archive:
@@ -307,3 +308,51 @@ def detect_changes(spark: SparkSession, root: str, cell_tolerance: float = struc
 
 def series_reuse_savings(spark: SparkSession, root: str) -> DataFrame:
     return structures.series_reuse_savings(structures.detect_changes(_geo(spark, root)))
+
+
+# ---------------------------------------------------------------- live logs and streams
+
+def _live(spark: SparkSession, root: str, job: str, tables: list[str]) -> str:
+    store = store_path(spark, job, root)
+    runner.live_pipeline(spark, stream_source(spark, root, "log_lines"), store, tables)
+    return store
+
+
+def live_line_store(spark: SparkSession, root: str) -> DataFrame:
+    """Land live lines in a deduplicated store that a restart resumes."""
+    return runner.stored_lines(spark, _live(spark, root, "live_line_store", []))
+
+
+def live_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return runner.live_table(spark, _live(spark, root, "live_sessions", ["sessions"]), "sessions")
+
+
+def live_scf_cycles(spark: SparkSession, root: str) -> DataFrame:
+    return runner.live_table(spark, _live(spark, root, "live_scf_cycles", ["cycles"]), "cycles")
+
+
+def stream_steps(spark: SparkSession, root: str) -> DataFrame:
+    return runner.live_table(spark, _live(spark, root, "stream_steps", ["steps"]), "steps")
+
+
+def stream_latest_results(spark: SparkSession, root: str) -> DataFrame:
+    return runner.live_table(spark, _live(spark, root, "stream_latest_results", ["latest"]), "latest")
+
+
+def stream_run_status(spark: SparkSession, root: str, nsw: int = live.DEFAULT_NSW,
+                      idle_timeout_s: float = live.DEFAULT_IDLE_TIMEOUT_S) -> DataFrame:
+    return runner.stream_run_status(spark, stream_source(spark, root, "log_lines"),
+                                    store_path(spark, "stream_run_status", root), nsw, idle_timeout_s)
+
+
+def stream_changed_structures(spark: SparkSession, root: str,
+                              cell_tolerance: float = structures.DEFAULT_CELL_TOLERANCE) -> DataFrame:
+    return runner.stream_changed_structures(spark, stream_source(spark, root, "geometries"),
+                                            store_path(spark, "stream_changed_structures", root), cell_tolerance)
+
+
+def incremental_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Keep lines, results and final results current as run files land; report finals."""
+    t = runner.incremental_archive(spark, stream_source(spark, root, "run_files"),
+                                   store_path(spark, "incremental_archive_ingest", root))
+    return reconcile.archive_final_results(t["final"])
