@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from simlake.functions import text as T
 from simlake.functions.changes import DEFAULT_CELL_TOLERANCE, INVALID, RECOMPUTE, ChangeTracker
@@ -29,8 +29,10 @@ DEFAULT_MAX_FILES = 16
 
 LOG_SCHEMA = ("run_id string, host string, line_no bigint, line string, event_time timestamp, "
               "arrived_at timestamp")
-STORED_LINE_SCHEMA = StructType.fromDDL(
-    "run_id string, line_no bigint, host string, line string, event_time timestamp, first_arrival timestamp")
+STORED_LINE_SCHEMA = StructType([
+    StructField("run_id", StringType()), StructField("line_no", LongType()), StructField("host", StringType()),
+    StructField("line", StringType()), StructField("event_time", TimestampType()),
+    StructField("first_arrival", TimestampType())])
 
 # Derived per-run tables a live job can keep current, each built from a run's stored lines.
 LIVE_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
