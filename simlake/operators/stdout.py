@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from simlake.functions import text as T
-from simlake.sources.archive import complete_lines
+from simlake.sources.archive import CURRENT_LINES_SQL_CTE, complete_lines
 
 def _run():
     return Window.partitionBy("run_id").orderBy("line_no")
@@ -213,3 +213,24 @@ def drop_shutdown_steps(lines: DataFrame) -> DataFrame:
     steps = steps.withColumn("_last", F.max("line_no").over(Window.partitionBy("run_id", "session")) == F.col("line_no"))
     steps = steps.filter(~(F.col("_last") & (F.col("n_scf") == 1) & F.col("_stopped")))
     return steps.select("run_id", "session", "step", "free_energy", "energy", "n_scf")
+
+
+# Reference SQL (DuckDB dialect, input tables as views) stating the same result
+# independently of the DataFrame code, for tests.
+STDOUT_ENERGIES_SQL = CURRENT_LINES_SQL_CTE + r"""
+, s AS (
+  SELECT run_id, line_no, trim(line) AS t,
+         greatest(1, sum(CASE WHEN starts_with(trim(line), 'vasp.') THEN 1 ELSE 0 END)
+                     OVER (PARTITION BY run_id ORDER BY line_no ROWS UNBOUNDED PRECEDING))::INTEGER AS session
+  FROM numbered WHERE kind = 'stdout' AND terminated
+), e AS (
+  SELECT run_id, session, line_no,
+         regexp_extract(t, '^([-+]?\d+)\s+F=\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[EeDd][-+]?\d+)?)\s+E0=\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[EeDd][-+]?\d+)?)', ['step', 'f', 'e0']) AS m
+  FROM s WHERE regexp_matches(t, '^([-+]?\d+)\s+F=\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[EeDd][-+]?\d+)?)\s+E0=\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[EeDd][-+]?\d+)?)')
+), v AS (
+  SELECT run_id, session, line_no, TRY_CAST(m.step AS INTEGER) AS step,
+         TRY_CAST(replace(replace(m.f, 'D', 'E'), 'd', 'E') AS DOUBLE) AS free_energy,
+         TRY_CAST(replace(replace(m.e0, 'D', 'E'), 'd', 'E') AS DOUBLE) AS energy
+  FROM e
+)
+SELECT *, free_energy - lag(free_energy) OVER (PARTITION BY run_id, session ORDER BY line_no) AS d_free FROM v"""

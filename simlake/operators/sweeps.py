@@ -138,3 +138,96 @@ def benchmark_report(latest: DataFrame, compared: DataFrame) -> DataFrame:
         F.avg("scf_ratio").alias("mean_scf_ratio"),
         F.avg("steps_ratio").alias("mean_steps_ratio"),
         F.sum(F.when(~F.col("failed"), F.col("wall_s"))).alias("total_wall_s"))
+
+
+# Reference SQL (DuckDB dialect, input tables as views) stating the same results
+# independently of the DataFrame code, for tests.
+LATEST_SQL_CTE = """
+WITH ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY system, sample, method ORDER BY finished_at DESC, result_id DESC) AS rn,
+         count(*) OVER (PARTITION BY system, sample, method) AS n_reports
+  FROM sweep_results
+), kept AS (
+  SELECT *, (error IS NOT NULL OR energy IS NULL OR isnan(energy)) AS failed FROM ranked WHERE rn = 1
+), latest AS (
+  SELECT system, sample, method, result_id, run_id, n_atoms,
+         CASE WHEN failed THEN NULL ELSE energy END AS energy,
+         CASE WHEN failed THEN NULL ELSE n_steps END AS n_steps,
+         CASE WHEN failed THEN NULL ELSE n_scf END AS n_scf,
+         CASE WHEN failed OR isnan(wall_s) THEN NULL ELSE wall_s END AS wall_s,
+         failed, n_reports
+  FROM kept
+), base AS (
+  SELECT system, sample, energy AS b_energy, n_steps AS b_n_steps, n_scf AS b_n_scf, wall_s AS b_wall_s,
+         failed AS b_failed
+  FROM latest WHERE method = 'file+bfgs'
+), compared AS (
+  SELECT l.system, l.sample, l.method, l.n_atoms,
+         CASE WHEN NOT l.failed AND NOT coalesce(b.b_failed, true) AND b.b_wall_s <> 0
+              THEN l.wall_s / b.b_wall_s END AS time_ratio,
+         CASE WHEN NOT l.failed AND NOT coalesce(b.b_failed, true) AND b.b_n_steps <> 0
+              THEN l.n_steps::DOUBLE / b.b_n_steps END AS steps_ratio,
+         CASE WHEN NOT l.failed AND NOT coalesce(b.b_failed, true) AND b.b_n_scf <> 0
+              THEN l.n_scf::DOUBLE / b.b_n_scf END AS scf_ratio,
+         CASE WHEN NOT l.failed AND NOT coalesce(b.b_failed, true)
+              THEN l.n_scf::BIGINT - b.b_n_scf::BIGINT END AS scf_diff,
+         l.energy, l.failed, b.b_energy, b.b_failed
+  FROM latest l LEFT JOIN base b USING (system, sample)
+)
+"""
+
+LATEST_SWEEP_RESULTS_SQL = LATEST_SQL_CTE + "SELECT * FROM latest"
+
+COMPARE_TO_BASELINE_SQL = LATEST_SQL_CTE + """
+SELECT system, sample, method, n_atoms, time_ratio, steps_ratio, scf_ratio, scf_diff FROM compared"""
+
+METHOD_ENERGY_AGREEMENT_SQL = LATEST_SQL_CTE + """
+SELECT system, sample, method,
+       CASE WHEN NOT failed AND NOT coalesce(b_failed, true) THEN energy - b_energy END AS d_energy,
+       CASE WHEN NOT failed AND NOT coalesce(b_failed, true) AND n_atoms <> 0
+            THEN (energy - b_energy) / n_atoms END AS d_energy_per_atom
+FROM compared WHERE method <> 'file+bfgs'"""
+
+SWEEP_STATS_SQL = LATEST_SQL_CTE + """
+, j AS (
+  SELECT l.n_atoms, l.method, l.wall_s, l.n_steps::DOUBLE AS n_steps, l.n_scf::DOUBLE AS n_scf,
+         c.time_ratio, c.steps_ratio, c.scf_ratio
+  FROM latest l JOIN compared c USING (system, sample, method)
+), long AS (
+  SELECT n_atoms, method, 'wall_s' AS metric, wall_s AS value FROM j
+  UNION ALL SELECT n_atoms, method, 'n_steps', n_steps FROM j
+  UNION ALL SELECT n_atoms, method, 'n_scf', n_scf FROM j
+  UNION ALL SELECT n_atoms, method, 'time_ratio', time_ratio FROM j
+  UNION ALL SELECT n_atoms, method, 'steps_ratio', steps_ratio FROM j
+  UNION ALL SELECT n_atoms, method, 'scf_ratio', scf_ratio FROM j
+)
+SELECT n_atoms, method, metric, count(value) AS n, avg(value) AS mean, min(value) AS min, max(value) AS max
+FROM long GROUP BY n_atoms, method, metric"""
+
+BEST_METHOD_SQL = LATEST_SQL_CTE + """
+, totals AS (
+  SELECT system, method, sum(CASE WHEN NOT failed THEN wall_s END) AS total FROM latest GROUP BY system, method
+)
+SELECT system, method, total FROM totals t
+WHERE total = (SELECT min(total) FROM totals u WHERE u.system = t.system)"""
+
+SWEEP_BENCHMARK_REPORT_SQL = LATEST_SQL_CTE + """
+SELECT l.method, count(*) AS n_structures, count(*) FILTER (WHERE l.failed) AS n_failed,
+       avg(c.time_ratio) AS mean_time_ratio, avg(c.scf_ratio) AS mean_scf_ratio,
+       avg(c.steps_ratio) AS mean_steps_ratio, sum(CASE WHEN NOT l.failed THEN l.wall_s END) AS total_wall_s
+FROM latest l JOIN compared c USING (system, sample, method)
+GROUP BY l.method"""
+
+PENDING_WORK_SQL = """
+WITH tasks AS (
+  SELECT s.system, s.sample, m.method
+  FROM (SELECT DISTINCT system, sample FROM sweep_results) s CROSS JOIN (SELECT DISTINCT method FROM sweep_results) m
+), att AS (
+  SELECT system, sample, method, count(*) AS n_attempts,
+         bool_or(NOT (error IS NOT NULL OR energy IS NULL OR isnan(energy))) AS done
+  FROM sweep_results GROUP BY system, sample, method
+)
+SELECT t.system, t.sample, t.method, CASE WHEN coalesce(a.done, false) THEN 'cached' ELSE 'todo' END AS status,
+       coalesce(a.n_attempts, 0) AS n_attempts
+FROM tasks t LEFT JOIN att a USING (system, sample, method)"""

@@ -144,3 +144,54 @@ def status_matrix(reports: DataFrame, parsed: DataFrame) -> DataFrame:
     seen = (m.groupBy("version", "third_party")
             .agg(F.max(F.col("state") != NOT_AVAILABLE).alias("_any")).filter("_any").drop("_any"))
     return m.join(seen, ["version", "third_party"], "left_semi").select("version", "third_party", "platform", "state")
+
+
+# Reference SQL (DuckDB dialect, input tables as views) stating the same results
+# independently of the DataFrame code, for tests.
+STATUS_LINES_SQL_CTE = r"""
+WITH l AS (
+  SELECT report_id, platform, uploaded_at,
+         unnest(string_split(text, chr(10))) AS line,
+         unnest(range(1, len(string_split(text, chr(10))) + 1)) AS line_no
+  FROM status_reports
+), p AS (
+  SELECT report_id, platform, uploaded_at, line_no::INTEGER AS line_no, string_split(line, ',') AS parts
+  FROM l WHERE NOT starts_with(line, '#') AND contains(line, ',')
+), f AS (
+  SELECT report_id, platform, uploaded_at, line_no, len(parts) AS n_fields,
+         regexp_replace(parts[1], '^\s+|\s+$', '', 'g') AS build,
+         replace(regexp_replace(parts[2], '^\s+|\s+$', '', 'g'), ' ', '_') AS state
+  FROM p
+), parsed AS (
+  SELECT report_id, line_no, platform, uploaded_at,
+         CASE WHEN contains(build, '5.4') THEN '5.4' WHEN contains(build, '6.1') THEN '6.1'
+              WHEN contains(build, '6.2') THEN '6.2' WHEN contains(build, '6.3') THEN '6.3' END AS version,
+         contains(build, '-tpc') AS third_party, state, n_fields
+  FROM f
+), good AS (
+  SELECT * FROM parsed
+  WHERE n_fields = 2 AND version IS NOT NULL
+    AND state IN ('incompatible', 'minimal_support', 'partial_pass', 'all_pass')
+)
+"""
+
+PARSE_STATUS_REPORTS_SQL = STATUS_LINES_SQL_CTE + """
+SELECT report_id, line_no, platform, version, third_party, state FROM good"""
+
+STATUS_MATRIX_SQL = STATUS_LINES_SQL_CTE + """
+, latest AS (
+  SELECT version, third_party, platform, state FROM (
+    SELECT *, row_number() OVER (PARTITION BY version, third_party, platform
+                                 ORDER BY uploaded_at DESC, report_id DESC, line_no DESC) AS rn FROM good)
+  WHERE rn = 1
+), grid AS (
+  SELECT v.version, t.third_party, p.platform
+  FROM (VALUES ('5.4'), ('6.1'), ('6.2'), ('6.3')) v(version)
+  CROSS JOIN (VALUES (false), (true)) t(third_party)
+  CROSS JOIN (SELECT DISTINCT platform FROM status_reports) p
+), m AS (
+  SELECT g.version, g.third_party, g.platform, coalesce(l.state, 'not_available') AS state
+  FROM grid g LEFT JOIN latest l USING (version, third_party, platform)
+)
+SELECT * FROM m WHERE (version, third_party) IN (
+  SELECT version, third_party FROM m GROUP BY version, third_party HAVING bool_or(state <> 'not_available'))"""

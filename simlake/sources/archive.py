@@ -90,3 +90,37 @@ def run_file_catalog(run_files: DataFrame) -> DataFrame:
                     F.col("c.unreadable").alias("unreadable"),
                     F.coalesce(F.col("c.empty"), F.lit(False)).alias("empty"),
                     F.col("c.n_lines").cast("int").alias("n_lines")))
+
+
+# Reference SQL (DuckDB dialect, input tables as views) stating the same results
+# independently of the DataFrame code, for tests.
+RUN_FILE_CATALOG_SQL = """
+SELECT run_id, kind, n_copies, file_id AS current_file_id, n_bytes, modified_at,
+       text IS NULL AS unreadable, coalesce(text = '', false) AS empty,
+       (length(text) - length(replace(text, chr(10), '')))::INTEGER AS n_lines
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY run_id, kind ORDER BY modified_at DESC, file_id DESC) AS rn,
+         count(*) OVER (PARTITION BY run_id, kind) AS n_copies
+  FROM run_files)
+WHERE rn = 1"""
+
+# Numbered lines of the current copies, as the archive jobs read them.
+CURRENT_LINES_SQL_CTE = r"""
+WITH cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, kind ORDER BY modified_at DESC, file_id DESC) AS rn
+    FROM run_files) WHERE rn = 1 AND text IS NOT NULL
+), split AS (
+  SELECT run_id, kind, file_id, string_split(text, chr(10)) AS parts FROM cur
+), lines AS (
+  SELECT run_id, kind, file_id, len(parts) AS n_parts,
+         unnest(parts) AS raw, unnest(range(1, len(parts) + 1)) AS line_no
+  FROM split
+), numbered AS (
+  SELECT run_id, kind, file_id, line_no::INTEGER AS line_no, regexp_replace(raw, '\r$', '') AS line,
+         line_no < n_parts AS terminated
+  FROM lines WHERE line_no < n_parts OR raw <> ''
+)
+"""
+
+INGEST_RUN_ARCHIVE_SQL = CURRENT_LINES_SQL_CTE + "SELECT * FROM numbered"
