@@ -66,14 +66,19 @@ def det3(m: str | Column) -> Column:
 
 
 def inverse3(m: str | Column) -> Column:
-    """Inverse of a 3x3 matrix by cofactors; the caller checks the determinant."""
+    """Inverse of a 3x3 matrix by cofactors; NULL entries for a singular matrix (the
+    caller checks the determinant against its own tolerance)."""
     m = col(m)
     a, b, c = m[0], m[1], m[2]
     d = det3(m)
+
+    def q(x):
+        return F.try_divide(x, d)
+
     return F.array(
-        F.array((b[1] * c[2] - b[2] * c[1]) / d, (a[2] * c[1] - a[1] * c[2]) / d, (a[1] * b[2] - a[2] * b[1]) / d),
-        F.array((b[2] * c[0] - b[0] * c[2]) / d, (a[0] * c[2] - a[2] * c[0]) / d, (a[2] * b[0] - a[0] * b[2]) / d),
-        F.array((b[0] * c[1] - b[1] * c[0]) / d, (a[1] * c[0] - a[0] * c[1]) / d, (a[0] * b[1] - a[1] * b[0]) / d),
+        F.array(q(b[1] * c[2] - b[2] * c[1]), q(a[2] * c[1] - a[1] * c[2]), q(a[1] * b[2] - a[2] * b[1])),
+        F.array(q(b[2] * c[0] - b[0] * c[2]), q(a[0] * c[2] - a[2] * c[0]), q(a[2] * b[0] - a[0] * b[2])),
+        F.array(q(b[0] * c[1] - b[1] * c[0]), q(a[1] * c[0] - a[0] * c[1]), q(a[0] * b[1] - a[1] * b[0])),
     )
 
 
@@ -93,6 +98,6 @@ def scale_rows(rows: str | Column, s: Column) -> Column:
 
 def angle_deg(a: Column, b: Column) -> Column:
     """Angle between two vectors in degrees, clamped against rounding outside [-1, 1]."""
-    cos = dot(a, b) / (norm(a) * norm(b))
+    cos = F.try_divide(dot(a, b), norm(a) * norm(b))
     cos = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), cos))
     return F.acos(cos) * F.lit(180.0 / math.pi)
