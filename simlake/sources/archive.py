@@ -1,9 +1,10 @@
 """Run-file archive: choose the current copy of each file and number its lines.
 
 The archive holds one row per stored file with its whole text. Every extraction job
-starts here. Rows are hash-partitioned by ``run_id`` once, so the per-file windows and
-the per-run groupings and joins downstream reuse that partitioning instead of
-shuffling again; a file's text is exploded into lines inside the task that holds it.
+starts here. File text never crosses the network: the superseded copies are found from
+file metadata alone and removed with an anti-join, and each file is exploded into
+lines inside the task that read it. Jobs then keep only the lines they need before the
+first shuffle by run.
 """
 
 from __future__ import annotations
@@ -11,18 +12,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Superseded copies are dropped with a broadcast anti-join when there are at most this
+# many of them (8 bytes each, so well under the broadcast limit); beyond it the
+# anti-join shuffles instead.
+MAX_BROADCAST_SUPERSEDED = 4_000_000
+
+
 def current_order() -> list[F.Column]:
     """Order of a file's copies, current first: latest modified_at, then larger file_id."""
     return [F.col("modified_at").desc(), F.col("file_id").desc()]
 
 
+def superseded_copies(run_files: DataFrame) -> DataFrame:
+    """file_id of every copy that is not the current one of its (run_id, kind).
+
+    Only metadata columns are read and shuffled, and the grouping combines map-side,
+    so a (run_id, kind) with many copies does not gather in one task as rows.
+    """
+    meta = run_files.select("run_id", "kind", "file_id", "modified_at")
+    keep = (meta.groupBy("run_id", "kind")
+            .agg(F.count(F.lit(1)).alias("_n"),
+                 F.max_by("file_id", F.struct("modified_at", "file_id")).alias("_keep"))
+            .filter(F.col("_n") > 1))
+    return (meta.join(keep, ["run_id", "kind"])
+            .filter(F.col("file_id") != F.col("_keep"))
+            .select("file_id"))
+
+
 def current_files(run_files: DataFrame) -> DataFrame:
-    """One row per (run_id, kind): the copy with the latest modified_at, then larger file_id."""
-    w = Window.partitionBy("run_id", "kind").orderBy(*current_order())
-    return (run_files.repartition("run_id")
-            .withColumn("_copy", F.row_number().over(w))
-            .filter(F.col("_copy") == 1)
-            .drop("_copy"))
+    """One row per (run_id, kind): the copy with the latest modified_at, then larger file_id.
+
+    The superseded ids are counted first; a bounded set is broadcast, so the anti-join
+    runs inside the scan tasks and file text is never shuffled.
+    """
+    old = superseded_copies(run_files).cache()
+    if old.count() <= MAX_BROADCAST_SUPERSEDED:
+        old = F.broadcast(old)
+    return spread(run_files.join(old, "file_id", "left_anti"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input at least one task per core before the per-line work.
+
+    A large archive is read in many splits already and is left alone; only an input
+    read in fewer splits than the cluster has cores is redistributed, which is cheap
+    exactly because it is small.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores * 2)
+    return df
 
 
 def split_lines(files: DataFrame) -> DataFrame:
