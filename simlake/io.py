@@ -59,3 +59,14 @@ def stream_source(spark: SparkSession, root: str, name: str) -> str:
     if fs.exists(p) and fs.getFileStatus(p).isDirectory():
         return path
     return path[:-1] + "[" + path[-1] + "]"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+
+    Used for intermediate tables that several parts of one job read: they are computed
+    once, the plan of every reader stays small, and a lost executor recomputes from the
+    stored copy rather than from the raw input.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

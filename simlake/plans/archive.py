@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from simlake.io import materialize
 from simlake.operators import outcar, quality, reconcile, stdout
 from simlake.operators.xml import xml_frames
 from simlake.sources import archive as src
@@ -43,7 +44,7 @@ class Archive:
 
     @cached_property
     def inputs(self) -> DataFrame:
-        return read_run_inputs(self.lines)
+        return materialize(read_run_inputs(self.lines))
 
     @cached_property
     def structures_and_rejects(self) -> tuple[DataFrame, DataFrame]:
@@ -59,7 +60,7 @@ class Archive:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        return reconcile.frame_candidates(self.lines, self.files, self.inputs)
+        return materialize(reconcile.frame_candidates(self.lines, self.files, self.inputs))
 
     @cached_property
     def reconciled(self) -> tuple[DataFrame, DataFrame]:
@@ -95,7 +96,7 @@ class Archive:
 
     @cached_property
     def layers(self) -> DataFrame:
-        return quality.settings_layers(self.run_files, self.files, self.inputs)
+        return materialize(quality.settings_layers(self.run_files, self.files, self.inputs))
 
     @cached_property
     def audit(self) -> DataFrame:

@@ -8,9 +8,10 @@ Jobs that keep tables (stores, checkpoints) write them under the cluster's share
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from simlake.io import read_table, store_path, stream_source
-from simlake.operators import outcar, quality, reconcile, stdout, structures, sweeps, telemetry
+from simlake.io import materialize, read_table, store_path, stream_source
+from simlake.operators import exports, outcar, quality, reconcile, scoring, stdout, structures, sweeps, telemetry
 from simlake.plans.archive import Archive, write_archive, write_table
 from simlake.sinks import append_new
 from simlake.sources import archive as src
@@ -356,3 +357,65 @@ def incremental_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
     t = runner.incremental_archive(spark, stream_source(spark, root, "run_files"),
                                    store_path(spark, "incremental_archive_ingest", root))
     return reconcile.archive_final_results(t["final"])
+
+
+# ---------------------------------------------------------------- inputs for new calculations and scoring
+
+def _task_structures(spark: SparkSession, root: str) -> DataFrame:
+    """Structures of the geometry table as calculation tasks keyed '<series>/<seq>'."""
+    g = _geo(spark, root)
+    return g.select(F.concat_ws("/", "series_id", F.lpad(F.col("seq").cast("string"), 6, "0")).alias("run_id"),
+                    "cell", "symbols", "positions")
+
+
+def _default_settings(runs: DataFrame) -> DataFrame:
+    merged = {**quality.DEFAULTS, **quality.MANDATORY}
+    pairs = F.create_map(*[F.lit(x) for kv in sorted(merged.items()) for x in kv])
+    return runs.select("run_id", F.explode(pairs).alias("key", "value"))
+
+
+def export_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Input files for every archived run (its POSCAR and merged settings) and for every
+    structure of the geometry table (default and mandatory settings)."""
+    a = _archive(spark, root)
+    tasks = _task_structures(spark, root)
+    structs = a.structures_and_rejects[0].select("run_id", "cell", "symbols", "positions").unionByName(tasks)
+    params = (quality.merge_params(a.layers).select("run_id", "key", "value")
+              .unionByName(_default_settings(tasks.select("run_id"))))
+    return exports.export_inputs(structs, params, f"{store_path(spark, 'export_inputs', root)}/inputs")[0]
+
+
+def prepare_remote_inputs(spark: SparkSession, root: str, overwrite: bool = True) -> DataFrame:
+    """Per archived run: recover the structure and merged settings, validate them, and
+    write species-ordered inputs for runs without errors; report what was prepared."""
+    a = _archive(spark, root)
+    structs = materialize(a.structures_and_rejects[0])
+    merged = materialize(quality.merge_params(a.layers))
+    violations = quality.validate_params(a.layers, overwrite)
+    counts = violations.groupBy("run_id").agg(F.count_if(F.col("severity") == "warning").alias("n_warnings"),
+                                              F.count_if(F.col("severity") == "error").alias("n_errors"))
+    runs = a.run_files.select("run_id").distinct()
+    status = (runs.join(structs.select("run_id", F.size("symbols").alias("n_atoms")), "run_id", "left")
+              .join(merged.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_settings")), "run_id", "left")
+              .join(counts, "run_id", "left"))
+    status = status.select("run_id", F.col("n_atoms").cast("int"), F.coalesce("n_settings", F.lit(0)).alias("n_settings"),
+                           F.coalesce("n_warnings", F.lit(0)).alias("n_warnings"),
+                           F.coalesce("n_errors", F.lit(0)).alias("n_errors"))
+    status = materialize(status.withColumn("ready", F.col("n_atoms").isNotNull() & (F.col("n_errors") == 0)))
+    ready = status.filter("ready").select("run_id")
+    stored, rejects = exports.export_inputs(structs.join(ready, "run_id", "left_semi"),
+                                            merged.select("run_id", "key", "value"),
+                                            f"{store_path(spark, 'prepare_remote_inputs', root)}/inputs")
+    written = stored.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_files"))
+    return (status.join(written, "run_id", "left").join(rejects, "run_id", "left")
+            .select("run_id", "n_atoms", "n_settings", "n_warnings", "n_errors",
+                    (F.col("ready") & F.col("reason").isNull()).alias("ready"),
+                    F.coalesce("n_files", F.lit(0)).alias("n_files"),
+                    F.coalesce("reason", F.when(F.col("n_atoms").isNull(), "no_structure")
+                               .when(F.col("n_errors") > 0, "invalid_settings")).alias("reason")))
+
+
+def score_structures(spark: SparkSession, root: str, model_factory=scoring.pair_potential,
+                     by: str | None = None) -> DataFrame:
+    """Energies and forces of every structure from the user's model; errors as rows."""
+    return scoring.score_structures(_geo(spark, root), model_factory, by)
