@@ -113,12 +113,27 @@ def union_results(sweep: DataFrame, summary: DataFrame) -> DataFrame:
         "origin", "run_id", "system", "sample", "method", "energy", "n_steps", "n_scf", "wall_s", "error")
 
 
+def sweep_grid(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """Every combination of the rows of the given dimension tables (such as structures,
+    sizes, samples and methods), with a ``task_key``: the SHA-256 of the combination's
+    values, stable across runs so results can be cached by it.
+
+    Each further dimension is paired through hash buckets of the grid so far, never
+    as a cross join that one task would have to build.
+    """
+    grid = first
+    for d in others:
+        grid = pair_with(grid, d, grid.columns)
+    key = F.sha2(F.to_json(F.struct(*[F.col(c) for c in grid.columns])), 256)
+    return grid.withColumn("task_key", key)
+
+
 def pending_work(sweep: DataFrame) -> DataFrame:
     """Every (system, sample) with every method seen in the log: 'cached' when a
     successful attempt exists, else 'todo', with the number of attempts."""
     structures = sweep.select(*STRUCTURE).distinct()
     methods = sweep.select("method").distinct()
-    tasks = pair_with(structures, methods, STRUCTURE)
+    tasks = sweep_grid(structures, methods).drop("task_key")
     attempts = sweep.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("n_attempts"),
         F.max(~is_failed(F.col("energy"), F.col("error"))).alias("_done"))
