@@ -23,7 +23,10 @@ def _upto():
 
 
 def _after():
-    return _run().rowsBetween(1, Window.unboundedFollowing)
+    """Rows after the current one, as a running frame over descending line numbers, so
+    Spark updates the aggregate row by row instead of rescanning the rest of the run."""
+    return (Window.partitionBy("run_id").orderBy(F.col("line_no").desc())
+            .rowsBetween(Window.unboundedPreceding, -1))
 
 
 def _session(banner: F.Column) -> F.Column:
@@ -74,7 +77,7 @@ def stdout_forces(lines: DataFrame) -> DataFrame:
     last_marker = F.max(F.when(F.col("cls") == "F", F.col("line_no"))).over(_upto())
     next_other = F.min(F.when(F.col("cls") != "V", F.col("line_no"))).over(_after())
     last_line = F.max("line_no").over(_run().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    next_mark = F.first(F.when(F.col("cls").isin("E", "B"), F.struct("cls", "_step")), ignorenulls=True).over(_after())
+    next_mark = F.last(F.when(F.col("cls").isin("E", "B"), F.struct("cls", "_step")), ignorenulls=True).over(_after())
     s = s.select("*",
                  _session(F.col("cls") == "B").alias("session"),
                  last_other.alias("_last_other"), last_marker.alias("_marker"),
