@@ -165,13 +165,14 @@ def scf_per_step(scf_outcar: DataFrame) -> DataFrame:
     return g.withColumn("n_steps", F.max("step").over(Window.partitionBy("run_id")))
 
 
-def run_timings(lines: DataFrame) -> DataFrame:
+def run_timings(lines: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Real and CPU time of every LOOP+ line, with the run's total CPU and elapsed time."""
     loop = rf"LOOP\+:\s*cpu time\s*({T.NUM})\s*:\s*real time\s*({T.NUM})"
     cpu = rf"Total CPU time used \(sec\):\s*({T.NUM})"
     wall = rf"Elapsed time \(sec\):\s*({T.NUM})"
     o = outcar_lines(lines)
-    runs = lines.filter(F.col("kind") == "outcar").select("run_id").distinct()
+    if runs is None:
+        runs = lines.filter(F.col("kind") == "outcar").select("run_id").distinct()
     o = o.filter(F.col("line").rlike(loop) | F.col("line").rlike(cpu) | F.col("line").rlike(wall))
     totals = o.groupBy("run_id").agg(
         F.max_by(T.extract_double("line", cpu), F.when(F.col("line").rlike(cpu), F.col("line_no"))).alias("cpu_s"),
@@ -188,7 +189,7 @@ def run_timings(lines: DataFrame) -> DataFrame:
             .select("run_id", "loop_no", "loop_s", "loop_cpu_s", "cpu_s", "wall_s"))
 
 
-def run_properties(lines: DataFrame) -> DataFrame:
+def run_properties(lines: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Version, major version, Fermi level, bands, ions and EDIFF of every run with an
     OUTCAR or stdout; the last matching line wins and OUTCAR wins over stdout."""
     fermi = rf"E-fermi\s*:\s*({T.NUM})"
@@ -197,7 +198,8 @@ def run_properties(lines: DataFrame) -> DataFrame:
     ediff = rf"EDIFF  =\s*({T.NUM})"
     version = r"^vasp\.(\d+(?:\.\d+){0,2})"
     l = complete_lines(lines).filter(F.col("kind").isin("outcar", "stdout"))
-    runs = lines.filter(F.col("kind").isin("outcar", "stdout")).select("run_id").distinct()
+    if runs is None:
+        runs = lines.filter(F.col("kind").isin("outcar", "stdout")).select("run_id").distinct()
     trimmed = F.trim("line")
     l = l.filter(trimmed.startswith("vasp.") | F.col("line").contains("E-fermi") | F.col("line").contains("NBANDS=")
                  | F.col("line").contains("NIONS") | F.col("line").contains("EDIFF  ="))
@@ -238,10 +240,11 @@ def mlff_flags(inputs: DataFrame) -> DataFrame:
             .groupBy("run_id").agg(F.max(T.truthy("value")).alias("mlff_on")))
 
 
-def result_origin(lines: DataFrame, inputs: DataFrame) -> DataFrame:
+def result_origin(lines: DataFrame, inputs: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Whether each run's latest OUTCAR result is DFT or machine-learned."""
     o = outcar_lines(lines)
-    runs = lines.filter(F.col("kind") == "outcar").select("run_id").distinct()
+    if runs is None:
+        runs = lines.filter(F.col("kind") == "outcar").select("run_id").distinct()
     e = (o.filter(F.col("line").contains("energy without entropy") | F.col("line").contains("energy  without entropy"))
          .groupBy("run_id").agg(F.max_by(F.ltrim("line").startswith("ML"), "line_no").alias("last_ml")))
     out = runs.join(e, "run_id", "left").join(mlff_flags(inputs), "run_id", "left")

@@ -169,9 +169,11 @@ def time_overhead(timings: DataFrame) -> DataFrame:
 
 
 def run_summary(lines: DataFrame, final: DataFrame, scf_steps: DataFrame, timings: DataFrame,
-                sessions: DataFrame) -> DataFrame:
+                sessions: DataFrame, outcar_runs: DataFrame | None = None) -> DataFrame:
     """Final energy, steps, SCF total, loop/CPU/elapsed time, sessions and outcome per run."""
-    has_outcar = lines.filter(F.col("kind") == "outcar").select("run_id").distinct().withColumn("_o", F.lit(True))
+    if outcar_runs is None:
+        outcar_runs = lines.filter(F.col("kind") == "outcar").select("run_id").distinct()
+    has_outcar = outcar_runs.withColumn("_o", F.lit(True))
     f = final.select("run_id", F.col("free_energy").alias("final_energy"), F.col("step").alias("n_steps"))
     scf = scf_steps.groupBy("run_id").agg(F.sum("n_scf").cast("long").alias("_scf"))
     t = timings.groupBy("run_id").agg(F.sum("loop_s").alias("loop_s"), F.max("cpu_s").alias("cpu_s"),

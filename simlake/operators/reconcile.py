@@ -169,10 +169,12 @@ def compare_frames(frames: DataFrame, e_tol: float = 0.01, f_tol: float = 0.05,
     return g.withColumn("passed", F.coalesce(passed, F.lit(False)))
 
 
-def ml_frame_counts(lines: DataFrame, frames: DataFrame, results: DataFrame) -> DataFrame:
+def ml_frame_counts(lines: DataFrame, frames: DataFrame, results: DataFrame,
+                    runs: DataFrame | None = None) -> DataFrame:
     """Per run with an OUTCAR: complete DFT and ML blocks, reconciled steps by origin,
     and the origin of the last reconciled step."""
-    runs = lines.filter(F.col("kind") == "outcar").select("run_id").distinct()
+    if runs is None:
+        runs = lines.filter(F.col("kind") == "outcar").select("run_id").distinct()
     f = (frames.filter("complete").groupBy("run_id")
          .agg(F.count_if(F.col("origin") == "dft").alias("dft_frames"),
               F.count_if(F.col("origin") == "ml").alias("ml_frames")))

@@ -82,9 +82,12 @@ class Archive:
     def scf_steps(self) -> DataFrame:
         return outcar.scf_per_step(self.scf_outcar)
 
+    def runs_with(self, *kinds: str) -> DataFrame:
+        return src.runs_with(self.run_files, *kinds)
+
     @cached_property
     def timings(self) -> DataFrame:
-        return outcar.run_timings(self.lines)
+        return outcar.run_timings(self.lines, self.runs_with("outcar"))
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -92,7 +95,7 @@ class Archive:
 
     @cached_property
     def properties(self) -> DataFrame:
-        return outcar.run_properties(self.lines)
+        return outcar.run_properties(self.lines, self.runs_with("outcar", "stdout"))
 
     @cached_property
     def layers(self) -> DataFrame:
@@ -117,7 +120,8 @@ class Archive:
                 .unionByName(self.reconciled[1]))
 
     def summary(self) -> DataFrame:
-        return quality.run_summary(self.lines, self.final, self.scf_steps, self.timings, self.sessions)
+        return quality.run_summary(self.lines, self.final, self.scf_steps, self.timings, self.sessions,
+                                   self.runs_with("outcar"))
 
 
 def run_bucket(col: str = "run_id") -> F.Column:

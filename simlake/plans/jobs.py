@@ -81,7 +81,7 @@ def normalize_ml_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def result_origin(spark: SparkSession, root: str) -> DataFrame:
     a = _archive(spark, root)
-    return outcar.result_origin(a.lines, a.inputs)
+    return outcar.result_origin(a.lines, a.inputs, a.runs_with("outcar"))
 
 
 # ---------------------------------------------------------------- archive: reconciliation
@@ -120,7 +120,7 @@ def compare_frames(spark: SparkSession, root: str) -> DataFrame:
 
 def ml_frame_counts(spark: SparkSession, root: str) -> DataFrame:
     a = _archive(spark, root)
-    return reconcile.ml_frame_counts(a.lines, a.outcar_frames, a.results)
+    return reconcile.ml_frame_counts(a.lines, a.outcar_frames, a.results, a.runs_with("outcar"))
 
 
 # ---------------------------------------------------------------- archive: SCF, sessions, cost

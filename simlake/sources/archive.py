@@ -64,6 +64,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def runs_with(run_files: DataFrame, *kinds: str) -> DataFrame:
+    """run_id of every run that has a file of one of ``kinds``, readable or not."""
+    return run_files.filter(F.col("kind").isin(*kinds)).select("run_id").distinct()
+
+
 def split_lines(files: DataFrame) -> DataFrame:
     """Explode file text into numbered lines; the text column is dropped right away.
 

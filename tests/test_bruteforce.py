@@ -158,8 +158,10 @@ def brute_outcar_scf(folder):
 
 def brute_timings(folder):
     rows = []
-    for run, text in current_files(folder, "outcar").items():
-        lines = complete_lines(text)
+    t = pq.read_table(os.path.join(folder, "run_files.parquet")).to_pandas()
+    texts = current_files(folder, "outcar")
+    for run in set(t[t.kind == "outcar"].run_id):
+        lines = complete_lines(texts.get(run) or "")
         loops = [LOOP.search(l) for l in lines if LOOP.search(l)]
         cpu = [num(CPU.search(l).group(1)) for l in lines if CPU.search(l)]
         wall = [num(WALL.search(l).group(1)) for l in lines if WALL.search(l)]
