@@ -50,18 +50,20 @@ def frame_candidates(lines: DataFrame, files: DataFrame, inputs: DataFrame) -> D
                  "origin", "free_energy", "energy", "forces", "stress", "complete",
                  F.col("fc_line").alias("evidence_line"),
                  (F.col("origin") == "dft").alias("_dft"), "block"))
-    # Per step: the last complete DFT block, else the last complete ML block.
-    o_best = (o.filter("complete").groupBy("run_id", "step")
-              .agg(F.max_by(F.struct(*_CANDIDATE[2:]), F.struct("_dft", "block")).alias("c"))
-              .select("run_id", "step", "c.*"))
-    o_rest = o.join(o_best.select("run_id", "step"), ["run_id", "step"], "left_anti").select(*_CANDIDATE)
+    # Per step: the last complete DFT block, else the last complete ML block; a step
+    # without a complete block keeps its first block, as evidence for the rejects.
+    o = (o.groupBy("run_id", "step")
+         .agg(F.max_by(F.struct(*_CANDIDATE[2:]), F.when(F.col("complete"), F.struct("_dft", "block"))).alias("c"),
+              F.min_by(F.struct(*_CANDIDATE[2:]), "block").alias("first"))
+         .select("run_id", "step", F.coalesce("c", "first").alias("c"))
+         .select("run_id", "step", "c.*"))
     s = (stdout_frames(lines).join(last_sessions(lines), "run_id")
          .filter(F.col("session") == F.col("last_session"))
          .select("run_id", "step", F.lit(3).alias("priority"), F.lit("stdout").alias("source"),
                  F.lit("dft").alias("origin"), "free_energy", "energy", "forces",
                  F.lit(None).cast("array<double>").alias("stress"), "complete",
                  F.col("line_no").alias("evidence_line")))
-    return x.unionByName(o_best.select(*_CANDIDATE)).unionByName(o_rest).unionByName(s)
+    return x.unionByName(o.select(*_CANDIDATE)).unionByName(s)
 
 
 def reconcile_step_results(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -19,8 +19,6 @@ from simlake.operators.xml import xml_frames
 from simlake.sources import archive as src
 from simlake.sources.inputs import read_run_inputs, read_structures, sort_arrays
 
-# Number of hash buckets of run_id used to partition stored per-run tables.
-RUN_BUCKETS = 64
 
 
 class Archive:
@@ -124,19 +122,27 @@ class Archive:
                                    self.runs_with("outcar"))
 
 
-def run_bucket(col: str = "run_id") -> F.Column:
-    return F.pmod(F.xxhash64(col), F.lit(RUN_BUCKETS)).cast("int").alias("run_bucket")
+def run_bucket(buckets: int, col: str = "run_id") -> F.Column:
+    """Hash bucket of run_id; stored per-run tables are written one bucket per task."""
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int").alias("run_bucket")
 
 
-def write_table(spark: SparkSession, df: DataFrame, path: str, by_run: bool = True) -> DataFrame:
-    """Overwrite the table at ``path`` (partitioned by a hash bucket of run_id) and read it back."""
+def write_table(spark: SparkSession, df: DataFrame, path: str, by_run: bool = True,
+                by_kind: bool = False) -> DataFrame:
+    """Overwrite the table at ``path`` and read it back.
+
+    ``by_run`` partitions it by a hash bucket of run_id; ``by_kind`` first by file kind,
+    so a job reading one kind of file lists and reads only that kind's folders.
+    """
     w = df
     if by_run:
-        w = df.withColumn("run_bucket", run_bucket()).repartition("run_bucket")
-        w.write.mode("overwrite").partitionBy("run_bucket").parquet(path)
-        return spark.read.schema(w.schema).parquet(path).drop("run_bucket")
+        parts = (["kind"] if by_kind else []) + ["run_bucket"]
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        w = df.withColumn("run_bucket", run_bucket(buckets)).repartition(buckets, "run_bucket")
+        w.write.mode("overwrite").partitionBy(*parts).parquet(path)
+        return spark.read.schema(w.schema).parquet(path).select(*df.columns)
     w.write.mode("overwrite").parquet(path)
-    return spark.read.schema(w.schema).parquet(path)
+    return spark.read.schema(w.schema).parquet(path).select(*df.columns)
 
 
 def write_archive(spark: SparkSession, run_files: DataFrame, store: str) -> dict[str, DataFrame]:
@@ -146,7 +152,7 @@ def write_archive(spark: SparkSession, run_files: DataFrame, store: str) -> dict
     reads numbered lines from Parquet.
     """
     a = Archive(run_files)
-    lines = write_table(spark, a.lines, f"{store}/lines")
+    lines = write_table(spark, a.lines, f"{store}/lines", by_kind=True)
     stored = Archive(run_files, lines=lines)
     rejects = write_table(spark, stored.rejects(), f"{store}/rejects")
     results = write_table(spark, stored.results, f"{store}/results")

@@ -33,7 +33,7 @@ def ingest_run_archive(spark: SparkSession, root: str) -> DataFrame:
     lines, rejects = src.ingest_run_archive(read_table(spark, root, "run_files"))
     store = store_path(spark, "ingest_run_archive", root)
     write_table(spark, rejects, f"{store}/rejects")
-    return write_table(spark, lines, f"{store}/lines")
+    return write_table(spark, lines, f"{store}/lines", by_kind=True)
 
 
 # ---------------------------------------------------------------- archive: extraction

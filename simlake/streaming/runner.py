@@ -62,8 +62,8 @@ def _land(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> D
     """Store the batch's lines whose key no earlier batch stored; return the runs touched."""
     new = live.dedupe_lines(batch).withColumn("_b", run_bucket()).cache()
     buckets = [r[0] for r in new.select("_b").distinct().collect()]
-    have = (versions(spark, f"{store}/lines", STORED_LINE_SCHEMA)
-            .filter((F.col("batch_id") < batch_id) & run_bucket().isin(buckets))
+    have = (versions(spark, f"{store}/lines", STORED_LINE_SCHEMA, keep_bucket=True)
+            .filter((F.col("batch_id") < batch_id) & F.col("run_bucket").isin(buckets))
             .select(*live.LINE_KEY))
     fresh = new.join(have, live.LINE_KEY, "left_anti").drop("_b")
     write_version(fresh.select(*STORED_LINE_SCHEMA.fieldNames()), f"{store}/lines", batch_id)

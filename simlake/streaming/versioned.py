@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from simlake.sinks import stored
 
@@ -34,10 +34,14 @@ def mark_touched(runs: DataFrame, store: str, batch_id: int) -> None:
     write_version(runs.select("run_id").distinct(), f"{store}/{TOUCHED}", batch_id)
 
 
-def versions(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-    """All stored versions of ``table`` with their batch_id."""
+def versions(spark: SparkSession, table: str, schema: StructType, keep_bucket: bool = False) -> DataFrame:
+    """All stored versions of ``table`` with their batch_id (and run_bucket if asked,
+    for filters that should prune folders)."""
     full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-    return stored(spark, table, full).drop("run_bucket")
+    if keep_bucket:
+        full = full.add("run_bucket", IntegerType())
+    rows = stored(spark, table, full)
+    return rows if keep_bucket else rows.drop("run_bucket")
 
 
 def current(spark: SparkSession, store: str, table: str, schema: StructType, below: int | None = None) -> DataFrame:
