@@ -210,3 +210,16 @@ def run_quality_audit(run_files: DataFrame, grades: DataFrame, audit: DataFrame,
                       F.coalesce("n_rejects", F.lit(0)).cast("long").alias("n_rejects"),
                       F.col("n_copies").cast("long"),
                       (F.col("outcar_ok") & (F.col("steps_behind_outcar") > 0)).alias("stale_outcar"))
+
+
+def scf_warm_start(scf_steps: DataFrame) -> DataFrame:
+    """How much a run saves by starting each ionic step from the previous wavefunction:
+    SCF iterations of the first step against the mean of the later steps."""
+    first = scf_steps.groupBy("run_id").agg(F.min("step").alias("_first_step"))
+    g = scf_steps.join(first, "run_id").groupBy("run_id").agg(
+        F.min_by("n_scf", "step").alias("first_scf"),
+        F.avg(F.when(F.col("step") > F.col("_first_step"), F.col("n_scf"))).alias("later_mean_scf"),
+        F.count(F.lit(1)).alias("n_steps"))
+    return g.select("run_id", "n_steps", "first_scf", "later_mean_scf",
+                    F.when(F.col("first_scf") > 0, 1.0 - F.col("later_mean_scf") / F.col("first_scf"))
+                    .alias("saving_share"))

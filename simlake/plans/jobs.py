@@ -419,3 +419,8 @@ def score_structures(spark: SparkSession, root: str, model_factory=scoring.pair_
                      by: str | None = None) -> DataFrame:
     """Energies and forces of every structure from the user's model; errors as rows."""
     return scoring.score_structures(_geo(spark, root), model_factory, by)
+
+
+def scf_warm_start(spark: SparkSession, root: str) -> DataFrame:
+    """SCF iterations of each run's first ionic step against its later steps."""
+    return quality.scf_warm_start(_archive(spark, root).scf_steps)

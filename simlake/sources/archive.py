@@ -168,3 +168,37 @@ WITH cur AS (
 """
 
 INGEST_RUN_ARCHIVE_SQL = CURRENT_LINES_SQL_CTE + "SELECT * FROM numbered"
+
+
+# File names of a run directory and the kind each holds.
+RUN_FILE_KINDS = {
+    "vasp.out": "stdout",
+    "OUTCAR": "outcar",
+    "vasprun.xml": "vasprun",
+    "INCAR": "incar",
+    "KPOINTS": "kpoints",
+    "POSCAR": "poscar",
+    "ase-sort.dat": "sort",
+    "params.json": "saved_params",
+    "overrides.json": "overrides",
+}
+
+
+def scan_runs(spark, root: str, stdout_name: str = "vasp.out") -> DataFrame:
+    """Read every run directory under ``root`` into the run_files shape.
+
+    Each known file becomes one row with its whole text; the run is the directory
+    holding it, and copies under a ``backup/`` folder count as copies of the same run.
+    Unknown files are skipped. ``stdout_name`` names the log file if it differs.
+    """
+    kinds = {**RUN_FILE_KINDS, stdout_name: "stdout"}
+    mapping = F.create_map(*[F.lit(x) for kv in kinds.items() for x in kv])
+    raw = (spark.read.text(root, wholetext=True, recursiveFileLookup=True)
+           .select(F.col("value").alias("text"), F.col("_metadata.file_path").alias("path"),
+                   F.col("_metadata.file_size").alias("n_bytes"),
+                   F.col("_metadata.file_modification_time").alias("modified_at")))
+    name = F.element_at(F.split("path", "/"), -1)
+    folder = F.regexp_replace(F.regexp_replace("path", "/[^/]*$", ""), "/backup$", "")
+    rows = raw.select(F.xxhash64("path").alias("file_id"), F.regexp_replace(folder, "^file:", "").alias("run_id"),
+                      mapping[name].alias("kind"), "path", "n_bytes", "modified_at", "text")
+    return rows.filter(F.col("kind").isNotNull())

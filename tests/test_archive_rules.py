@@ -95,3 +95,27 @@ def test_latest_copy_wins(spark):
     cat = src.run_file_catalog(rf).collect()[0]
     assert (cat.n_copies, cat.current_file_id, cat.n_lines) == (3, 4, 1)
     assert Archive(rf).inputs.filter(F.col("key") == "encut").collect()[0].value == "600"
+
+
+def test_scan_runs_reads_run_directories(spark, tmp_path):
+    run = tmp_path / "calc_1"
+    (run / "backup").mkdir(parents=True)
+    out = stdout_text([(F1, "-10.0", "-11.0", 3)], n_atoms=2)
+    (run / "vasp.out").write_text(out)
+    (run / "INCAR").write_text("ENCUT = 400\n")
+    (run / "backup" / "INCAR").write_text("ENCUT = 300\n")
+    (run / "notes.txt").write_text("not a run file\n")
+    rf = src.scan_runs(spark, str(tmp_path))
+    rows = sorted((r.kind, r.run_id.endswith("calc_1")) for r in rf.collect())
+    assert rows == [("incar", True), ("incar", True), ("stdout", True)]
+    e = stdout.stdout_energies(Archive(rf).lines).collect()
+    assert [(r.step, r.free_energy) for r in e] == [(1, -10.0)]
+
+
+def test_scf_warm_start(spark):
+    steps = spark.createDataFrame([("r1", 1, 20, 3), ("r1", 2, 6, 3), ("r1", 3, 4, 3), ("r2", 1, 0, 1)],
+                                  "run_id string, step int, n_scf int, n_steps int")
+    from simlake.operators import quality
+    rows = {r.run_id: r for r in quality.scf_warm_start(steps).collect()}
+    assert (rows["r1"].first_scf, rows["r1"].later_mean_scf, rows["r1"].saving_share) == (20, 5.0, 0.75)
+    assert rows["r2"].later_mean_scf is None and rows["r2"].saving_share is None
