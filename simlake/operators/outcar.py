@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from simlake.functions import text as T
-from simlake.sources.archive import complete_lines
+from simlake.sources.archive import CURRENT_LINES_SQL_CTE, complete_lines
 
 def _run():
     return Window.partitionBy("run_id").orderBy("line_no")
@@ -251,3 +251,35 @@ def result_origin(lines: DataFrame, inputs: DataFrame, runs: DataFrame | None =
     out = out.withColumn("mlff_on", F.coalesce("mlff_on", F.lit(False)))
     return out.select("run_id", "mlff_on", "last_ml",
                       (~(F.col("mlff_on") & F.coalesce(F.col("last_ml"), F.lit(False)))).alias("is_dft"))
+
+
+# Reference SQL (DuckDB dialect, input tables as views) stating the same results
+# independently of the DataFrame code, for tests.
+RUN_TIMINGS_SQL_CTE = CURRENT_LINES_SQL_CTE + r"""
+, o AS (SELECT * FROM numbered WHERE kind = 'outcar' AND terminated)
+, loops AS (
+  SELECT run_id, row_number() OVER (PARTITION BY run_id ORDER BY line_no)::INTEGER AS loop_no,
+         TRY_CAST(regexp_extract(line, 'LOOP\+:\s*cpu time\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[EeDd][-+]?\d+)?)\s*:\s*real time\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[EeDd][-+]?\d+)?)', 2) AS DOUBLE) AS loop_s,
+         TRY_CAST(regexp_extract(line, 'LOOP\+:\s*cpu time\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[EeDd][-+]?\d+)?)\s*:\s*real time\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[EeDd][-+]?\d+)?)', 1) AS DOUBLE) AS loop_cpu_s
+  FROM o WHERE regexp_matches(line, 'LOOP\+:\s*cpu time\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[EeDd][-+]?\d+)?)\s*:\s*real time\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[EeDd][-+]?\d+)?)')
+), totals AS (
+  SELECT run_id,
+    arg_max(TRY_CAST(regexp_extract(line, 'Total CPU time used \(sec\):\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[EeDd][-+]?\d+)?)', 1) AS DOUBLE), line_no)
+      FILTER (WHERE regexp_matches(line, 'Total CPU time used \(sec\):\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[EeDd][-+]?\d+)?)')) AS cpu_s,
+    arg_max(TRY_CAST(regexp_extract(line, 'Elapsed time \(sec\):\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[EeDd][-+]?\d+)?)', 1) AS DOUBLE), line_no)
+      FILTER (WHERE regexp_matches(line, 'Elapsed time \(sec\):\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[EeDd][-+]?\d+)?)')) AS wall_s
+  FROM o GROUP BY run_id
+), runs AS (SELECT DISTINCT run_id FROM run_files WHERE kind = 'outcar')
+, timings AS (
+  SELECT r.run_id, coalesce(l.loop_no, 0) AS loop_no, l.loop_s, l.loop_cpu_s, t.cpu_s, t.wall_s
+  FROM runs r LEFT JOIN loops l USING (run_id) LEFT JOIN totals t USING (run_id)
+)
+"""
+
+RUN_TIMINGS_SQL = RUN_TIMINGS_SQL_CTE + "SELECT * FROM timings"
+
+TIME_OVERHEAD_SQL = RUN_TIMINGS_SQL_CTE + """
+SELECT run_id, count(*) FILTER (WHERE loop_no > 0)::INTEGER AS n_loops, sum(loop_s) AS loop_s,
+       max(cpu_s) AS cpu_s, max(wall_s) AS wall_s, max(cpu_s) - sum(loop_s) AS cpu_overhead_s,
+       max(wall_s) - max(cpu_s) AS turnaround_s
+FROM timings GROUP BY run_id"""

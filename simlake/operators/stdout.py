@@ -237,3 +237,46 @@ STDOUT_ENERGIES_SQL = CURRENT_LINES_SQL_CTE + r"""
   FROM e
 )
 SELECT *, free_energy - lag(free_energy) OVER (PARTITION BY run_id, session ORDER BY line_no) AS d_free FROM v"""
+
+SEGMENT_SCF_CYCLES_SQL = CURRENT_LINES_SQL_CTE + r"""
+, d AS (
+  SELECT run_id, line_no, TRY_CAST(regexp_extract(line, '^DAV:\s*(\d+)', 1) AS INTEGER) AS n
+  FROM numbered WHERE kind = 'stdout' AND terminated AND starts_with(line, 'DAV:')
+), f AS (
+  SELECT *, CASE WHEN lag(n) OVER w IS NULL OR n <= lag(n) OVER w THEN 1 ELSE 0 END AS new
+  FROM d WHERE n IS NOT NULL WINDOW w AS (PARTITION BY run_id ORDER BY line_no)
+), c AS (
+  SELECT *, sum(new) OVER (PARTITION BY run_id ORDER BY line_no ROWS UNBOUNDED PRECEDING) AS cycle FROM f
+), cycles AS (
+  SELECT run_id, cycle::INTEGER AS cycle, min(line_no)::INTEGER AS first_line, count(*)::INTEGER AS n_scf,
+         arg_max(n, line_no) AS last_n
+  FROM c GROUP BY run_id, cycle
+)
+"""
+
+CUMULATIVE_SCF_SQL = SEGMENT_SCF_CYCLES_SQL + """
+SELECT run_id, cycle AS call,
+       sum(n_scf) OVER (PARTITION BY run_id ORDER BY cycle ROWS UNBOUNDED PRECEDING)::BIGINT AS cum_scf
+FROM cycles
+UNION ALL
+SELECT DISTINCT run_id, 0, 0::BIGINT FROM cycles"""
+
+SEGMENT_SCF_CYCLES_SQL = SEGMENT_SCF_CYCLES_SQL + "SELECT * FROM cycles"
+
+SESSIONIZE_LOG_SQL = CURRENT_LINES_SQL_CTE + r"""
+, s AS (
+  SELECT run_id, line_no, line,
+         greatest(1, sum(CASE WHEN starts_with(trim(line), 'vasp.') THEN 1 ELSE 0 END)
+                     OVER (PARTITION BY run_id ORDER BY line_no ROWS UNBOUNDED PRECEDING))::INTEGER AS session,
+         regexp_matches(trim(line), '^([-+]?\d+)\s+F=\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[EeDd][-+]?\d+)?)\s+E0=\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[EeDd][-+]?\d+)?)') AS is_energy,
+         TRY_CAST(regexp_extract(line, 'VASP exited with code\s+([-+]?\d+)', 1) AS INTEGER) AS code
+  FROM numbered WHERE kind = 'stdout'
+), g AS (
+  SELECT run_id, session, min(line_no)::INTEGER AS first_line, max(line_no)::INTEGER AS last_line,
+         count(*) FILTER (WHERE is_energy)::INTEGER AS n_steps,
+         arg_max(code, line_no) FILTER (WHERE code IS NOT NULL) AS exit_code
+  FROM s GROUP BY run_id, session
+)
+SELECT run_id, session, first_line, last_line, n_steps, exit_code,
+       CASE WHEN exit_code = 0 THEN 'clean' WHEN exit_code IS NOT NULL THEN 'failed' ELSE 'unknown' END AS outcome
+FROM g"""

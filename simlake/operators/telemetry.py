@@ -195,3 +195,48 @@ STATUS_MATRIX_SQL = STATUS_LINES_SQL_CTE + """
 )
 SELECT * FROM m WHERE (version, third_party) IN (
   SELECT version, third_party FROM m GROUP BY version, third_party HAVING bool_or(state <> 'not_available'))"""
+
+CPU_SAMPLES_SQL_CTE = r"""
+WITH l AS (
+  SELECT capture_id, interval_s, unnest(string_split(text, chr(10))) AS line,
+         unnest(range(0, len(string_split(text, chr(10))))) AS pos
+  FROM top_captures
+), s AS (
+  SELECT *, (sum(CASE WHEN starts_with(line, 'top') THEN 1 ELSE 0 END)
+             OVER (PARTITION BY capture_id ORDER BY pos ROWS UNBOUNDED PRECEDING) - 1)::INTEGER AS snapshot,
+         count(*) FILTER (WHERE starts_with(line, 'top')) OVER (PARTITION BY capture_id) AS n_snapshots
+  FROM l
+), f AS (
+  SELECT capture_id, snapshot, interval_s, n_snapshots,
+         string_split_regex(regexp_replace(line, '^\s+|\s+$', '', 'g'), '\s+') AS fields
+  FROM s WHERE snapshot >= 0 AND snapshot < n_snapshots - 1 AND contains(line, 'vasp_std')
+), samples AS (
+  SELECT capture_id, snapshot, snapshot * interval_s AS t, TRY_CAST(fields[1] AS INTEGER) AS pid,
+         fields[-1] AS name, TRY_CAST(replace(replace(fields[-4], 'D', 'E'), 'd', 'E') AS DOUBLE) AS cpu
+  FROM f
+), good AS (SELECT * FROM samples WHERE pid IS NOT NULL AND cpu IS NOT NULL)
+, sliced AS (
+  SELECT w.window_id, g.capture_id, g.snapshot, g.pid, g.name, g.cpu,
+         g.t - min(g.t) OVER (PARTITION BY w.window_id) AS t_rel
+  FROM good g JOIN capture_windows w ON g.capture_id = w.capture_id AND g.t > w.lo_s AND g.t < w.hi_s
+)
+"""
+
+CPU_SAMPLES_SQL = CPU_SAMPLES_SQL_CTE + "SELECT * FROM good"
+
+CPU_USAGE_SQL = CPU_SAMPLES_SQL_CTE + """
+, snaps AS (
+  SELECT DISTINCT capture_id, unnest(range(0, n_snapshots - 1))::INTEGER AS snapshot FROM s
+)
+SELECT p.capture_id, p.snapshot, 'vasp_std' AS name, count(g.cpu) AS n, avg(g.cpu) AS mean_cpu,
+       stddev_pop(g.cpu) AS std_cpu
+FROM snaps p LEFT JOIN good g ON g.capture_id = p.capture_id AND g.snapshot = p.snapshot AND g.name = 'vasp_std'
+GROUP BY p.capture_id, p.snapshot"""
+
+SLICE_TIME_RANGES_SQL = CPU_SAMPLES_SQL_CTE + "SELECT * FROM sliced"
+
+WINDOW_CPU_REPORT_SQL = CPU_SAMPLES_SQL_CTE + """
+SELECT s.window_id, s.name, w.label, count(*) AS n, count(DISTINCT s.snapshot) AS n_snapshots,
+       avg(s.cpu) AS mean_cpu, stddev_pop(s.cpu) AS std_cpu, max(s.cpu) AS max_cpu
+FROM sliced s JOIN capture_windows w USING (window_id)
+GROUP BY s.window_id, s.name, w.label"""
