@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from simlake.io import work_dir
+
 # Superseded copies are dropped with a broadcast anti-join when there are at most this
 # many of them (8 bytes each, so well under the broadcast limit); beyond it the
 # anti-join shuffles instead.
@@ -42,10 +44,12 @@ def superseded_copies(run_files: DataFrame) -> DataFrame:
 def current_files(run_files: DataFrame) -> DataFrame:
     """One row per (run_id, kind): the copy with the latest modified_at, then larger file_id.
 
-    The superseded ids are counted first; a bounded set is broadcast, so the anti-join
-    runs inside the scan tasks and file text is never shuffled.
+    The superseded ids are stored in the checkpoint folder and counted first; a bounded
+    set is broadcast, so the anti-join runs inside the scan tasks and file text is
+    never shuffled.
     """
-    old = superseded_copies(run_files).cache()
+    work_dir(run_files.sparkSession)
+    old = superseded_copies(run_files).checkpoint(eager=True)
     if old.count() <= MAX_BROADCAST_SUPERSEDED:
         old = F.broadcast(old)
     return spread(run_files.join(old, "file_id", "left_anti"))
