@@ -152,7 +152,8 @@ def scf_converged(scf_outcar: DataFrame, props: DataFrame) -> DataFrame:
     last = (scf_outcar.groupBy("run_id", "step")
             .agg(F.max_by(F.struct("d_energy", "d_eps"), "line_no").alias("l")))
     out = last.join(props.select("run_id", "ediff"), "run_id", "left")
-    conv = (F.abs("l.d_energy") < F.col("ediff")) & (F.abs("l.d_eps") < F.col("ediff"))
+    known = F.col("l.d_energy").isNotNull() & F.col("l.d_eps").isNotNull() & F.col("ediff").isNotNull()
+    conv = F.when(known, (F.abs("l.d_energy") < F.col("ediff")) & (F.abs("l.d_eps") < F.col("ediff")))
     return out.select("run_id", "step", F.col("l.d_energy").alias("last_d_energy"),
                       F.col("l.d_eps").alias("last_d_eps"), "ediff", conv.alias("converged"))
 

@@ -119,3 +119,13 @@ def test_scf_warm_start(spark):
     rows = {r.run_id: r for r in quality.scf_warm_start(steps).collect()}
     assert (rows["r1"].first_scf, rows["r1"].later_mean_scf, rows["r1"].saving_share) == (20, 5.0, 0.75)
     assert rows["r2"].later_mean_scf is None and rows["r2"].saving_share is None
+
+
+def test_convergence_is_unknown_without_ediff_or_changes(spark):
+    from simlake.operators import quality
+    scf = spark.createDataFrame(
+        [("r1", 1, 1, -1e-5, -1e-5), ("r1", 1, 2, -1e-3, None), ("r1", 2, 3, -1e-6, -1e-6), ("r2", 1, 4, 1e-9, 1e-9)],
+        "run_id string, step int, line_no int, d_energy double, d_eps double")
+    props = spark.createDataFrame([("r1", 1e-4), ("r2", None)], "run_id string, ediff double")
+    rows = {(r.run_id, r.step): r.converged for r in quality.scf_converged(scf, props).collect()}
+    assert rows == {("r1", 1): None, ("r1", 2): True, ("r2", 1): None}
