@@ -253,7 +253,7 @@ def result_origin(lines: DataFrame, inputs: DataFrame, runs: DataFrame | None =
                       (~(F.col("mlff_on") & F.coalesce(F.col("last_ml"), F.lit(False)))).alias("is_dft"))
 
 
-# Reference SQL (DuckDB dialect, input tables as views) stating the same results
+# SQL (DuckDB dialect, input tables as views) stating the same results
 # independently of the DataFrame code, for tests.
 RUN_TIMINGS_SQL_CTE = CURRENT_LINES_SQL_CTE + r"""
 , o AS (SELECT * FROM numbered WHERE kind = 'outcar' AND terminated)

@@ -218,7 +218,7 @@ def drop_shutdown_steps(lines: DataFrame) -> DataFrame:
     return steps.select("run_id", "session", "step", "free_energy", "energy", "n_scf")
 
 
-# Reference SQL (DuckDB dialect, input tables as views) stating the same result
+# SQL (DuckDB dialect, input tables as views) stating the same result
 # independently of the DataFrame code, for tests.
 STDOUT_ENERGIES_SQL = CURRENT_LINES_SQL_CTE + r"""
 , s AS (

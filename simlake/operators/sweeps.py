@@ -155,7 +155,7 @@ def benchmark_report(latest: DataFrame, compared: DataFrame) -> DataFrame:
         F.sum(F.when(~F.col("failed"), F.col("wall_s"))).alias("total_wall_s"))
 
 
-# Reference SQL (DuckDB dialect, input tables as views) stating the same results
+# SQL (DuckDB dialect, input tables as views) stating the same results
 # independently of the DataFrame code, for tests.
 LATEST_SQL_CTE = """
 WITH ranked AS (

@@ -146,7 +146,7 @@ def status_matrix(reports: DataFrame, parsed: DataFrame) -> DataFrame:
     return m.join(seen, ["version", "third_party"], "left_semi").select("version", "third_party", "platform", "state")
 
 
-# Reference SQL (DuckDB dialect, input tables as views) stating the same results
+# SQL (DuckDB dialect, input tables as views) stating the same results
 # independently of the DataFrame code, for tests.
 STATUS_LINES_SQL_CTE = r"""
 WITH l AS (

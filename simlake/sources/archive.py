@@ -140,7 +140,7 @@ def run_file_catalog(run_files: DataFrame) -> DataFrame:
                     F.col("c.n_lines").cast("int").alias("n_lines")))
 
 
-# Reference SQL (DuckDB dialect, input tables as views) stating the same results
+# SQL (DuckDB dialect, input tables as views) stating the same results
 # independently of the DataFrame code, for tests.
 RUN_FILE_CATALOG_SQL = """
 SELECT run_id, kind, n_copies, file_id AS current_file_id, n_bytes, modified_at,
