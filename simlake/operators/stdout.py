@@ -75,28 +75,27 @@ def stdout_forces(lines: DataFrame) -> DataFrame:
                                      T.extract_int("line", r"types and\s+(\d+)\s+ions", 1)))
     last_other = F.max(F.when(F.col("cls") != "V", F.col("line_no"))).over(_upto())
     last_marker = F.max(F.when(F.col("cls") == "F", F.col("line_no"))).over(_upto())
-    next_other = F.min(F.when(F.col("cls") != "V", F.col("line_no"))).over(_after())
-    last_line = F.max("line_no").over(_run().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    next_mark = F.last(F.when(F.col("cls").isin("E", "B"), F.struct("cls", "_step")), ignorenulls=True).over(_after())
-    s = s.select("*",
-                 _session(F.col("cls") == "B").alias("session"),
-                 last_other.alias("_last_other"), last_marker.alias("_marker"),
-                 next_other.alias("_next_other"), last_line.alias("_last_line"),
-                 next_mark.alias("_next"))
+    s = s.select("*", _session(F.col("cls") == "B").alias("session"),
+                 last_other.alias("_last_other"), last_marker.alias("_marker"))
+    # Keep block rows and the few lines that matter to them before looking ahead, so the
+    # second ordering only sees forces, energy lines, banners and ion counts.
     in_block = (F.col("cls") == "V") & (F.col("_last_other") == F.col("_marker"))
-    s = s.filter(in_block | (F.col("cls") == "P"))
-    s = s.withColumn("n_atoms", F.max("_ions").over(Window.partitionBy("run_id", "session")))
-    s = s.filter(F.col("cls") == "V")
-    block_end = F.coalesce(F.col("_next_other"), F.col("_last_line") + 1)
+    r = s.filter(in_block | F.col("cls").isin("E", "B", "P"))
+    next_mark = F.last(F.when(F.col("cls").isin("E", "B"), F.struct("cls", "_step")), ignorenulls=True).over(_after())
+    r = r.select("*", next_mark.alias("_next"),
+                 F.max("_ions").over(Window.partitionBy("run_id", "session")).alias("n_atoms"))
+    v = r.filter(F.col("cls") == "V")
+    # Block rows are contiguous after their marker, so the block's length is their count.
+    v = v.withColumn("_size", F.count(F.lit(1)).over(Window.partitionBy("run_id", "_marker")))
     nums = T.numbers("line")
-    return s.select(
+    return v.select(
         "run_id", "session",
-        F.col("_marker").alias("block_line"),
+        F.col("_marker").cast("int").alias("block_line"),
         F.when(F.col("_next.cls") == "E", F.col("_next._step")).alias("step"),
         (F.col("line_no") - F.col("_marker") - 1).cast("int").alias("atom_idx"),
         nums[0].alias("fx"), nums[1].alias("fy"), nums[2].alias("fz"),
         F.col("n_atoms").cast("int").alias("n_atoms"),
-        F.coalesce((block_end - F.col("_marker") - 1) == F.col("n_atoms"), F.lit(False)).alias("complete"))
+        F.coalesce(F.col("_size") == F.col("n_atoms"), F.lit(False)).alias("complete"))
 
 
 def stdout_frames(lines: DataFrame) -> DataFrame:
