@@ -12,7 +12,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-LOCK_NAME = "_writer.lock"
+LOCK_PREFIX = "_writer-"
+# A lock older than this is taken to belong to a writer that died; it no longer blocks.
+LOCK_TTL_S = 6 * 3600
 
 
 def _fs(spark: SparkSession, path: str):
@@ -22,13 +24,31 @@ def _fs(spark: SparkSession, path: str):
 
 
 @contextmanager
-def single_writer(spark: SparkSession, path: str):
-    """Hold an exclusive lock file under ``path`` for the duration of a write."""
+def single_writer(spark: SparkSession, path: str, ttl_s: float = LOCK_TTL_S):
+    """Hold an exclusive lock file under ``path`` for the duration of a write.
+
+    Each application writes its own lock file; a live lock of another application
+    refuses the write, one older than ``ttl_s`` is ignored (and left in place).
+    """
     fs, root, jvm = _fs(spark, path)
     fs.mkdirs(root)
-    lock = jvm.org.apache.hadoop.fs.Path(root, LOCK_NAME)
+    me = f"{LOCK_PREFIX}{spark.sparkContext.applicationId}.lock"
+
+    def others():
+        now_ms = jvm.java.lang.System.currentTimeMillis()
+        return [st.getPath().getName() for st in fs.listStatus(root)
+                if st.getPath().getName().startswith(LOCK_PREFIX) and st.getPath().getName() != me
+                and now_ms - st.getModificationTime() < ttl_s * 1000]
+
+    if others():
+        raise RuntimeError(f"another writer holds {path}/{others()[0]}")
+    lock = jvm.org.apache.hadoop.fs.Path(root, me)
     if not fs.createNewFile(lock):
-        raise RuntimeError(f"another writer holds {path}/{LOCK_NAME}")
+        raise RuntimeError(f"this application already writes to {path}")
+    if others():
+        # Two writers started together; both step back rather than write at once.
+        fs.delete(lock, False)
+        raise RuntimeError(f"another writer started on {path}")
     try:
         yield
     finally:

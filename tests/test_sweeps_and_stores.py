@@ -79,3 +79,23 @@ def test_incremental_archive_equals_whole_archive(spark, data_dir):
     assert_same_rows(got["results"], whole.results.toPandas(), ["run_id", "step"])
     again = runner.incremental_archive(spark, src, store, max_files=1)
     assert_same_rows(again["final"], reconcile.final_results(whole.results).toPandas(), ["run_id"])
+
+
+def test_a_live_lock_of_another_writer_refuses_and_a_stale_one_does_not(spark):
+    import time
+
+    import pytest
+
+    from simlake import sinks
+    store = os.path.join(tempfile.mkdtemp(prefix="lock-"), "results")
+    os.makedirs(store)
+    # A lock file of a made-up other application.
+    other = os.path.join(store, "_writer-app-other.lock")
+    open(other, "w").close()
+    df = sweeps.latest_sweep_results(sweep(spark)).select(*sweeps.KEY, "result_id")
+    with pytest.raises(RuntimeError):
+        append_new(spark, df, store, sweeps.KEY, "method")
+    old = time.time() - sinks.LOCK_TTL_S - 60
+    os.utime(other, (old, old))
+    assert append_new(spark, df, store, sweeps.KEY, "method").count() == 6
+    assert os.path.exists(other)
