@@ -46,18 +46,32 @@ def exit_code(line: F.Column) -> F.Column:
     return T.extract_int(line, T.EXIT_LINE, 1)
 
 
+SESSION_OFFSET = "_session_offset"
+
+
+def base(lines: DataFrame, *cols: str) -> DataFrame:
+    """The given columns of ``lines``, keeping a session offset column if there is one."""
+    extra = [SESSION_OFFSET] if SESSION_OFFSET in lines.columns else []
+    return lines.select(*cols, *extra)
+
+
 def with_sessions(lines: DataFrame) -> DataFrame:
     """Add ``session``: banners up to and including the line, at least 1.
 
     Each run's banner line numbers are gathered into one sorted array (one entry per
-    process start) and joined back by run, so no task has to sort a whole run.
+    process start) and joined back by run, so no task has to sort a whole run. Lines
+    that start at a later session's banner carry that session's number less one in
+    ``_session_offset``.
     """
     banners = (lines.filter(is_banner(F.col("line")))
                .groupBy("run_id").agg(F.array_sort(F.collect_list("line_no")).alias("_banners")))
     l = lines.join(banners, "run_id", "left")
     n = F.size(F.filter(F.coalesce(F.col("_banners"), F.array().cast("array<bigint>")),
                         lambda b: b <= F.col("line_no")))
-    return l.withColumn("session", F.greatest(F.lit(1), n).cast("int")).drop("_banners")
+    session = F.greatest(F.lit(1), n)
+    if SESSION_OFFSET in lines.columns:
+        session = session + F.col(SESSION_OFFSET)
+    return l.withColumn("session", session.cast("int")).drop("_banners", SESSION_OFFSET)
 
 
 def live_sessions(lines: DataFrame) -> DataFrame:
@@ -78,10 +92,10 @@ def live_sessions(lines: DataFrame) -> DataFrame:
 def live_scf_cycles(lines: DataFrame) -> DataFrame:
     """SCF cycles over each run's 'DAV:' lines in line order: a new cycle at the first
     line and whenever n <= the previous n; with the running total of iterations."""
-    d = (lines.filter(F.col("line").startswith("DAV:"))
-         .select("run_id", "line_no", "line", T.extract_int("line", r"^DAV:\s*(\d+)", 1).alias("n"))
+    s = with_sessions(base(lines, "run_id", "line_no", "line"))
+    d = (s.filter(F.col("line").startswith("DAV:"))
+         .select("run_id", "session", "line_no", "line", T.extract_int("line", r"^DAV:\s*(\d+)", 1).alias("n"))
          .filter(F.col("n").isNotNull()))
-    d = with_sessions(d.select("run_id", "line_no", "line", "n"))
     per = d.groupBy("run_id", "session").agg(F.max_by("n", "line_no").alias("_last_n"))
     wsess = Window.partitionBy("run_id").orderBy("session")
     per = per.withColumn("_carry", F.lag("_last_n").over(wsess))
@@ -108,7 +122,7 @@ def live_steps(lines: DataFrame) -> DataFrame:
     Steps with no SCF line, force block or energy line are not emitted; forces come from
     the step's last 'FORCES:' block of three-number lines.
     """
-    s = with_sessions(lines.select("run_id", "line_no", "line", "event_time"))
+    s = with_sessions(base(lines, "run_id", "line_no", "line", "event_time"))
     trimmed = F.trim("line")
     closer = (F.when(trimmed.startswith(PROMPT), "prompt")
               .when(F.ltrim("line").startswith(EXIT_PREFIX), "exit"))

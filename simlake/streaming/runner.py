@@ -17,6 +17,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from simlake.functions import text as T
+from simlake.io import materialize
 from simlake.functions.changes import DEFAULT_CELL_TOLERANCE, INVALID, RECOMPUTE, ChangeTracker
 from simlake.plans.archive import Archive
 from simlake.operators import reconcile
@@ -34,13 +35,18 @@ STORED_LINE_SCHEMA = StructType([
     StructField("line", StringType()), StructField("event_time", TimestampType()),
     StructField("first_arrival", TimestampType())])
 
-# Derived per-run tables a live job can keep current, each built from a run's stored lines.
+# Derived tables a live job can keep current, each built from stored lines. Session
+# tables have rows that depend only on their own session's lines, so a batch recomputes
+# them from the earliest session it touched; run tables are recomputed for the whole run.
 LIVE_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "sessions": live.live_sessions,
     "cycles": live.live_scf_cycles,
     "steps": live.live_steps,
     "latest": lambda lines: live.latest_results(live.live_steps(lines)),
 }
+SESSION_TABLES = ("sessions", "steps")
+TOUCHED_SESSIONS = "touched_sessions"
+BANNER_SCHEMA = StructType([StructField("run_id", StringType()), StructField("line_no", LongType())])
 
 
 def read_stream(spark: SparkSession, path: str, schema: str | StructType,
@@ -59,38 +65,76 @@ def stored_lines(spark: SparkSession, store: str) -> DataFrame:
 
 
 def _land(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> DataFrame:
-    """Store the batch's lines whose key no earlier batch stored; return the runs touched."""
+    """Store the batch's lines whose key no earlier batch stored, and their banner lines;
+    return the first new line of every run that got new lines."""
     new = live.dedupe_lines(batch).withColumn("_b", run_bucket()).cache()
     buckets = [r[0] for r in new.select("_b").distinct().collect()]
     have = (versions(spark, f"{store}/lines", STORED_LINE_SCHEMA, keep_bucket=True)
             .filter((F.col("batch_id") < batch_id) & F.col("run_bucket").isin(buckets))
             .select(*live.LINE_KEY))
-    fresh = new.join(have, live.LINE_KEY, "left_anti").drop("_b")
+    fresh = new.join(have, live.LINE_KEY, "left_anti").drop("_b").cache()
     write_version(fresh.select(*STORED_LINE_SCHEMA.fieldNames()), f"{store}/lines", batch_id)
-    touched = new.select("run_id").distinct()
-    mark_touched(touched, store, batch_id)
+    write_version(fresh.filter(live.is_banner(F.col("line"))).select("run_id", "line_no"),
+                  f"{store}/banners", batch_id)
+    firsts = materialize(fresh.groupBy("run_id").agg(F.min("line_no").alias("_first")))
+    mark_touched(firsts.select("run_id"), store, batch_id)
+    fresh.unpersist()
     new.unpersist()
-    return touched
+    return firsts
+
+
+def _from_earliest_session(spark: SparkSession, store: str, firsts: DataFrame) -> DataFrame:
+    """Stored lines of the runs in ``firsts`` from the start of the earliest session a
+    new line falls in (or that a new banner cuts), with that session's number less one.
+
+    Session numbers only grow as banners arrive, so every session from there on is
+    recomputed and earlier sessions keep their stored rows.
+    """
+    banners = (versions(spark, f"{store}/banners", BANNER_SCHEMA).join(firsts, "run_id", "left_semi")
+               .groupBy("run_id").agg(F.array_sort(F.collect_list("line_no")).alias("_banners")))
+    b = F.coalesce(F.col("_banners"), F.array().cast("array<bigint>"))
+    start = firsts.join(banners, "run_id", "left").select(
+        "run_id", F.greatest(F.lit(1), F.size(F.filter(b, lambda x: x < F.col("_first")))).alias("_s"), "_banners")
+    start = start.select("run_id", (F.col("_s") - 1).cast("int").alias(live.SESSION_OFFSET),
+                         F.when(F.col("_s") > 1, F.element_at("_banners", F.col("_s"))).otherwise(F.lit(0))
+                         .cast("bigint").alias("_start"))
+    return (stored_lines(spark, store).join(start, "run_id")
+            .filter(F.col("line_no") >= F.col("_start")).drop("_start"))
 
 
 def live_pipeline(spark: SparkSession, source: str, store: str, tables: list[str],
                   max_files: int = DEFAULT_MAX_FILES) -> None:
-    """Land live lines and keep the named per-run ``tables`` current for touched runs."""
+    """Land live lines and keep the named ``tables`` current for the runs a batch touched."""
+    wanted = set(tables)
+    if "latest" in wanted:
+        wanted.add("steps")
+
     def process(batch: DataFrame, batch_id: int) -> None:
-        touched = _land(spark, batch, batch_id, store)
-        if not tables:
-            return
-        lines = stored_lines(spark, store).join(touched, "run_id", "left_semi")
-        for name in tables:
-            write_version(LIVE_TABLES[name](lines), f"{store}/{name}", batch_id)
+        firsts = _land(spark, batch, batch_id, store)
+        if wanted & set(SESSION_TABLES):
+            recent = _from_earliest_session(spark, store, firsts).cache()
+            for name in SESSION_TABLES:
+                if name in wanted:
+                    write_version(LIVE_TABLES[name](recent), f"{store}/{name}", batch_id)
+            mark_touched(live.with_sessions(live.base(recent, "run_id", "line_no", "line")).select("run_id", "session"),
+                         store, batch_id, TOUCHED_SESSIONS)
+            recent.unpersist()
+        if "latest" in wanted:
+            steps = live_table(spark, store, "steps").join(firsts, "run_id", "left_semi")
+            write_version(live.latest_results(steps), f"{store}/latest", batch_id)
+        if "cycles" in wanted:
+            lines = stored_lines(spark, store).join(firsts, "run_id", "left_semi")
+            write_version(live.live_scf_cycles(lines), f"{store}/cycles", batch_id)
 
     writer = read_stream(spark, source, LOG_SCHEMA, max_files).writeStream.foreachBatch(process)
     _run_available(writer, f"{store}/_checkpoint")
 
 
 def live_table(spark: SparkSession, store: str, name: str) -> DataFrame:
-    """Current rows of a live per-run table kept by :func:`live_pipeline`."""
+    """Current rows of a live table kept by :func:`live_pipeline`."""
     sample = LIVE_TABLES[name](spark.createDataFrame([], STORED_LINE_SCHEMA))
+    if name in SESSION_TABLES:
+        return current(spark, store, name, sample.schema, keys=("run_id", "session"), touched=TOUCHED_SESSIONS)
     return current(spark, store, name, sample.schema)
 
 

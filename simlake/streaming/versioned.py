@@ -29,9 +29,9 @@ def write_version(df: DataFrame, table: str, batch_id: int) -> None:
      .write.mode("overwrite").partitionBy("run_bucket").parquet(f"{table}/batch_id={batch_id}"))
 
 
-def mark_touched(runs: DataFrame, store: str, batch_id: int) -> None:
-    """Record the runs recomputed by batch ``batch_id``."""
-    write_version(runs.select("run_id").distinct(), f"{store}/{TOUCHED}", batch_id)
+def mark_touched(keys: DataFrame, store: str, batch_id: int, name: str = TOUCHED) -> None:
+    """Record the keys (runs, or runs and sessions) recomputed by batch ``batch_id``."""
+    write_version(keys.distinct(), f"{store}/{name}", batch_id)
 
 
 def versions(spark: SparkSession, table: str, schema: StructType, keep_bucket: bool = False) -> DataFrame:
@@ -44,13 +44,15 @@ def versions(spark: SparkSession, table: str, schema: StructType, keep_bucket: b
     return rows if keep_bucket else rows.drop("run_bucket")
 
 
-def current(spark: SparkSession, store: str, table: str, schema: StructType, below: int | None = None) -> DataFrame:
-    """Rows of ``table`` from the last batch that touched each run, counting only batches
-    before ``below`` when it is given."""
-    touched = versions(spark, f"{store}/{TOUCHED}", StructType([StructField("run_id", schema["run_id"].dataType)]))
+def current(spark: SparkSession, store: str, table: str, schema: StructType, below: int | None = None,
+            keys: tuple[str, ...] = ("run_id",), touched: str = TOUCHED) -> DataFrame:
+    """Rows of ``table`` from the last batch that touched each key (a run, or a run's
+    session), counting only batches before ``below`` when it is given."""
+    key_schema = StructType([StructField(k, schema[k].dataType) for k in keys])
+    marks = versions(spark, f"{store}/{touched}", key_schema)
     rows = versions(spark, f"{store}/{table}", schema)
     if below is not None:
-        touched = touched.filter(F.col("batch_id") < below)
+        marks = marks.filter(F.col("batch_id") < below)
         rows = rows.filter(F.col("batch_id") < below)
-    last = touched.groupBy("run_id").agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(last, ["run_id", "batch_id"], "left_semi").drop("batch_id")
+    last = marks.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(last, [*keys, "batch_id"], "left_semi").drop("batch_id")

@@ -65,3 +65,20 @@ def test_structure_stream_equals_batch_after_restart(spark, data_dir):
     geo = spark.read.parquet(os.path.join(data_dir, "sf0.001", "geometries.parquet"))
     want = S.detect_changes(geo).filter(F.col("action").isin("recompute", "invalid"))
     assert_same_rows(got, want.toPandas(), ["structure_id"])
+
+
+def test_live_tables_equal_batch_when_lines_arrive_in_random_order(spark, data_dir):
+    t = pq.read_table(os.path.join(data_dir, "sf0.001", "log_lines.parquet"))
+    import numpy as np
+    order = np.random.default_rng(11).permutation(t.num_rows)
+    shuffled = t.take(order)
+    src = tempfile.mkdtemp(prefix="stream-random-")
+    step = (t.num_rows + 4) // 5
+    for k in range(5):
+        pq.write_table(shuffled.slice(k * step, step), os.path.join(src, f"part-{k:03d}.parquet"))
+    store = tempfile.mkdtemp(prefix="live-random-")
+    runner.live_pipeline(spark, src, store, ["sessions", "steps", "latest", "cycles"], max_files=1)
+    lines = live.dedupe_lines(spark.read.parquet(os.path.join(data_dir, "sf0.001", "log_lines.parquet")))
+    for name, key in [("sessions", ["run_id", "session"]), ("cycles", ["run_id", "cycle"]),
+                      ("steps", ["run_id", "session", "step"]), ("latest", ["run_id"])]:
+        assert_same_rows(runner.live_table(spark, store, name), runner.LIVE_TABLES[name](lines).toPandas(), key)
