@@ -146,7 +146,7 @@ STATUS_STATE = ("session int, n_energy int, last_line bigint, last_time timestam
                 "stalled boolean")
 
 
-def _status_events(nsw: int, idle_ms: int, delay_ms: int):
+def _status_events(nsw: int, idle_ms: int, delay_ms: int, time_zone: str):
     energy_re, exit_re = T.ENERGY_RE, T.EXIT_RE
 
     def run(key, pdfs, state):
@@ -183,7 +183,8 @@ def _status_events(nsw: int, idle_ms: int, delay_ms: int):
                 last_line, last_time, last_is_exit = int(line_no), pd.Timestamp(t).to_pydatetime(), m is not None
                 stalled = False
             if last_time is not None:
-                ts = pd.Timestamp(last_time)
+                # Pandas sees timestamps as wall-clock times of the session time zone.
+                ts = pd.Timestamp(last_time).tz_localize(time_zone)
                 state.setTimeoutTimestamp(int(ts.value // 1_000_000) + idle_ms - delay_ms - 1)
         state.update((session, n_energy, last_line, last_time, last_is_exit, stalled))
         cols = ["run_id", "session", "event", "line_no", "event_time", "exit_code"]
@@ -203,7 +204,8 @@ def stream_run_status(spark: SparkSession, source: str, store: str, nsw: int = l
     delay_ms = int(pd.Timedelta(lateness).total_seconds() * 1000)
     s = read_stream(spark, source, LOG_SCHEMA, max_files).withWatermark("event_time", lateness)
     events = s.groupBy("run_id").applyInPandasWithState(
-        _status_events(nsw, int(idle_timeout_s * 1000), delay_ms), EVENT_SCHEMA, STATUS_STATE, "append",
+        _status_events(nsw, int(idle_timeout_s * 1000), delay_ms, spark.conf.get("spark.sql.session.timeZone")),
+        EVENT_SCHEMA, STATUS_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     out = f"{store}/events"
     writer = events.writeStream.format("parquet").option("path", out).outputMode("append")

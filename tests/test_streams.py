@@ -82,3 +82,16 @@ def test_live_tables_equal_batch_when_lines_arrive_in_random_order(spark, data_d
     for name, key in [("sessions", ["run_id", "session"]), ("cycles", ["run_id", "cycle"]),
                       ("steps", ["run_id", "session", "step"]), ("latest", ["run_id"])]:
         assert_same_rows(runner.live_table(spark, store, name), runner.LIVE_TABLES[name](lines).toPandas(), key)
+
+
+def test_status_stream_is_the_same_in_another_session_time_zone(spark, data_dir):
+    src, _ = _chunks(data_dir, "log_lines", 1)
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = runner.stream_run_status(spark, src, tempfile.mkdtemp(prefix="status-tz-"), nsw=5, idle_timeout_s=600)
+        lines = live.dedupe_lines(spark.read.parquet(os.path.join(data_dir, "sf0.001", "log_lines.parquet")))
+        want = live.run_status_events(lines, nsw=5, idle_timeout_s=600)
+        assert sorted(got.collect()) == sorted(want.collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
