@@ -50,8 +50,8 @@ SESSION_OFFSET = "_session_offset"
 
 
 def base(lines: DataFrame, *cols: str) -> DataFrame:
-    """The given columns of ``lines``, keeping a session offset column if there is one."""
-    extra = [SESSION_OFFSET] if SESSION_OFFSET in lines.columns else []
+    """The given columns of ``lines``, keeping a session number or offset if there is one."""
+    extra = [c for c in ("session", SESSION_OFFSET) if c in lines.columns and c not in cols]
     return lines.select(*cols, *extra)
 
 
@@ -63,6 +63,8 @@ def with_sessions(lines: DataFrame) -> DataFrame:
     that start at a later session's banner carry that session's number less one in
     ``_session_offset``.
     """
+    if "session" in lines.columns:
+        return lines
     banners = (lines.filter(is_banner(F.col("line")))
                .groupBy("run_id").agg(F.array_sort(F.collect_list("line_no")).alias("_banners")))
     l = lines.join(banners, "run_id", "left")

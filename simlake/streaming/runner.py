@@ -73,7 +73,7 @@ def _land(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> D
             .filter((F.col("batch_id") < batch_id) & F.col("run_bucket").isin(buckets))
             .select(*live.LINE_KEY))
     fresh = new.join(have, live.LINE_KEY, "left_anti").drop("_b").cache()
-    write_version(fresh.select(*STORED_LINE_SCHEMA.fieldNames()), f"{store}/lines", batch_id)
+    write_version(fresh.select(*STORED_LINE_SCHEMA.fieldNames()), f"{store}/lines", batch_id, by_run=True)
     write_version(fresh.filter(live.is_banner(F.col("line"))).select("run_id", "line_no"),
                   f"{store}/banners", batch_id)
     firsts = materialize(fresh.groupBy("run_id").agg(F.min("line_no").alias("_first")))
@@ -112,12 +112,11 @@ def live_pipeline(spark: SparkSession, source: str, store: str, tables: list[str
     def process(batch: DataFrame, batch_id: int) -> None:
         firsts = _land(spark, batch, batch_id, store)
         if wanted & set(SESSION_TABLES):
-            recent = _from_earliest_session(spark, store, firsts).cache()
+            recent = live.with_sessions(_from_earliest_session(spark, store, firsts)).cache()
             for name in SESSION_TABLES:
                 if name in wanted:
                     write_version(LIVE_TABLES[name](recent), f"{store}/{name}", batch_id)
-            mark_touched(live.with_sessions(live.base(recent, "run_id", "line_no", "line")).select("run_id", "session"),
-                         store, batch_id, TOUCHED_SESSIONS)
+            mark_touched(recent.select("run_id", "session"), store, batch_id, TOUCHED_SESSIONS)
             recent.unpersist()
         if "latest" in wanted:
             steps = live_table(spark, store, "steps").join(firsts, "run_id", "left_semi")
@@ -280,10 +279,10 @@ def incremental_archive(spark: SparkSession, source: str, store: str,
         before = (current(spark, store, "files", file_schema, below=batch_id)
                   .join(touched, "run_id", "left_semi"))
         files = Archive(before.unionByName(batch.select(*file_schema.fieldNames()))).files
-        write_version(files, f"{store}/files", batch_id)
+        write_version(files, f"{store}/files", batch_id, by_run=True)
         mark_touched(touched, store, batch_id)
         a = Archive(current(spark, store, "files", file_schema).join(touched, "run_id", "left_semi"))
-        write_version(a.lines, f"{store}/lines", batch_id)
+        write_version(a.lines, f"{store}/lines", batch_id, by_run=True)
         write_version(a.results, f"{store}/results", batch_id)
         write_version(reconcile.final_results(a.results), f"{store}/final", batch_id)
         touched.unpersist()

@@ -23,10 +23,19 @@ def run_bucket() -> F.Column:
     return F.pmod(F.xxhash64("run_id"), F.lit(RUN_BUCKETS)).cast("int")
 
 
-def write_version(df: DataFrame, table: str, batch_id: int) -> None:
-    """Write ``df`` (with a run_id column) as version ``batch_id`` of ``table``."""
-    (df.withColumn("run_bucket", run_bucket()).repartition("run_bucket")
-     .write.mode("overwrite").partitionBy("run_bucket").parquet(f"{table}/batch_id={batch_id}"))
+def write_version(df: DataFrame, table: str, batch_id: int, by_run: bool = False) -> None:
+    """Write ``df`` (with a run_id column) as version ``batch_id`` of ``table``.
+
+    ``by_run`` splits the version into folders by a fixed hash bucket of run_id, so
+    readers that look up given runs read only their buckets; small derived tables are
+    written as they come.
+    """
+    path = f"{table}/batch_id={batch_id}"
+    if by_run:
+        (df.withColumn("run_bucket", run_bucket()).repartition("run_bucket")
+         .write.mode("overwrite").partitionBy("run_bucket").parquet(path))
+    else:
+        df.write.mode("overwrite").parquet(path)
 
 
 def mark_touched(keys: DataFrame, store: str, batch_id: int, name: str = TOUCHED) -> None:
