@@ -25,6 +25,7 @@ def _archive(spark: SparkSession, root: str) -> Archive:
 # ---------------------------------------------------------------- archive: files and lines
 
 def run_file_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Per (run_id, kind): copies, the current copy's id, size, date, readability and line count."""
     return src.run_file_catalog(read_table(spark, root, "run_files"))
 
 
@@ -39,47 +40,58 @@ def ingest_run_archive(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- archive: extraction
 
 def stdout_energies(spark: SparkSession, root: str) -> DataFrame:
+    """Free energy and zero-smearing energy of every step printed in stdout, with the change from the previous step."""
     return stdout.stdout_energies(_archive(spark, root).lines)
 
 
 def stdout_forces(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of every stdout force block, tied to the step of the next energy line."""
     return stdout.stdout_forces(_archive(spark, root).lines)
 
 
 def outcar_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Every DFT and ML result block of every OUTCAR: step, energies, stress, cell, positions, forces."""
     return _archive(spark, root).outcar_frames.drop("fc_line")
 
 
 def xml_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Frames of every closed calculation element of vasprun files, also in files cut short."""
     return _archive(spark, root).xml
 
 
 def run_properties(spark: SparkSession, root: str) -> DataFrame:
+    """Program version, Fermi level, band and ion counts and EDIFF of every run."""
     return _archive(spark, root).properties
 
 
 def scf_iterations(spark: SparkSession, root: str) -> DataFrame:
+    """One row per SCF iteration printed in stdout ('DAV:') and OUTCAR ('Iteration i(j)')."""
     a = _archive(spark, root)
     return stdout.stdout_scf_iterations(a.lines).unionByName(a.scf_outcar)
 
 
 def run_timings(spark: SparkSession, root: str) -> DataFrame:
+    """Real and CPU time of every OUTCAR step loop, with the run's total CPU and elapsed time."""
     return _archive(spark, root).timings
 
 
 def read_structures(spark: SparkSession, root: str) -> DataFrame:
+    """The structure of every archived POSCAR, atoms in file order."""
     return _archive(spark, root).structures_and_rejects[0]
 
 
 def read_run_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Settings from INCAR and KPOINTS and the atom permutation from sort files."""
     return _archive(spark, root).inputs
 
 
 def normalize_ml_lines(spark: SparkSession, root: str) -> DataFrame:
+    """OUTCAR lines with ML result labels rewritten to the DFT wording, flagged is_ml."""
     return outcar.normalize_ml_lines(_archive(spark, root).lines)
 
 
 def result_origin(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each run's latest OUTCAR result comes from DFT or from the ML force field."""
     a = _archive(spark, root)
     return outcar.result_origin(a.lines, a.inputs, a.runs_with("outcar"))
 
@@ -87,10 +99,12 @@ def result_origin(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- archive: reconciliation
 
 def reconcile_step_results(spark: SparkSession, root: str) -> DataFrame:
+    """Best result of every step: XML, else OUTCAR, else stdout; stress from XML or OUTCAR."""
     return _archive(spark, root).results
 
 
 def final_results(spark: SparkSession, root: str) -> DataFrame:
+    """The reconciled result with the largest step of every run."""
     return _archive(spark, root).final
 
 
@@ -101,24 +115,29 @@ def archive_final_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restore_atom_order(spark: SparkSession, root: str) -> DataFrame:
+    """Reconciled forces put back into the user's atom order."""
     a = _archive(spark, root)
     return reconcile.restore_atom_order(a.results, a.sorts)
 
 
 def force_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Largest force component and norm, net force and largest stress component of every step."""
     return _archive(spark, root).force_stats
 
 
 def first_converged_step(spark: SparkSession, root: str) -> DataFrame:
+    """First step within the force threshold and the SCF iterations spent to reach it."""
     a = _archive(spark, root)
     return reconcile.first_converged_step(a.force_stats, a.scf_steps)
 
 
 def compare_frames(spark: SparkSession, root: str) -> DataFrame:
+    """Energy, force and stress error of ML frames against DFT frames of the same step."""
     return reconcile.compare_frames(_archive(spark, root).outcar_frames)
 
 
 def ml_frame_counts(spark: SparkSession, root: str) -> DataFrame:
+    """DFT and ML blocks per OUTCAR and reconciled steps by origin."""
     a = _archive(spark, root)
     return reconcile.ml_frame_counts(a.lines, a.outcar_frames, a.results, a.runs_with("outcar"))
 
@@ -126,45 +145,55 @@ def ml_frame_counts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- archive: SCF, sessions, cost
 
 def scf_per_step(spark: SparkSession, root: str) -> DataFrame:
+    """SCF count of every OUTCAR step (its last iteration number) and the run's step count."""
     return _archive(spark, root).scf_steps
 
 
 def segment_scf_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """Stdout SCF iterations split into cycles, one per electronic minimisation."""
     return stdout.segment_scf_cycles(_archive(spark, root).lines)
 
 
 def cumulative_scf(spark: SparkSession, root: str) -> DataFrame:
+    """Running SCF cost of every run by electronic call, from (0, 0)."""
     return stdout.cumulative_scf(stdout.segment_scf_cycles(_archive(spark, root).lines))
 
 
 def sessionize_log(spark: SparkSession, root: str) -> DataFrame:
+    """Process sessions of every appended stdout log and how each ended."""
     return _archive(spark, root).sessions
 
 
 def drop_shutdown_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Per-step stdout results without the dummy step a clean stop appends."""
     return stdout.drop_shutdown_steps(_archive(spark, root).lines)
 
 
 def scf_converged(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each OUTCAR step's last energy changes are within the run's EDIFF."""
     a = _archive(spark, root)
     return quality.scf_converged(a.scf_outcar, a.properties)
 
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Final energy, steps, SCF iterations, times, sessions and outcome of every run."""
     return _archive(spark, root).summary()
 
 
 def time_overhead(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's time split into step loops, CPU overhead and turnaround."""
     return quality.time_overhead(_archive(spark, root).timings)
 
 
 # ---------------------------------------------------------------- archive: quality and settings
 
 def audit_outputs(spark: SparkSession, root: str) -> DataFrame:
+    """Which of each run's outputs is usable and how many steps each source lags."""
     return _archive(spark, root).audit
 
 
 def grade_runs(spark: SparkSession, root: str) -> DataFrame:
+    """Four-level compatibility grade and lattice grade of every run."""
     return quality.grade_runs(_archive(spark, root).audit)
 
 
@@ -178,14 +207,17 @@ def run_quality_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reject_report(spark: SparkSession, root: str) -> DataFrame:
+    """Reject rows of the archive jobs counted by kind and reason."""
     return quality.reject_report(_archive(spark, root).rejects())
 
 
 def merge_params(spark: SparkSession, root: str) -> DataFrame:
+    """Effective settings of every run from layered sources, with the winning layer."""
     return quality.merge_params(_archive(spark, root).layers)
 
 
 def validate_params(spark: SparkSession, root: str) -> DataFrame:
+    """Settings violations of every run, as warnings or errors."""
     return quality.validate_params(_archive(spark, root).layers)
 
 
@@ -197,31 +229,38 @@ def _latest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_sweep_results(spark: SparkSession, root: str) -> DataFrame:
+    """One current result per (system, sample, method) of the sweep log."""
     return _latest(spark, root).drop("error")
 
 
 def compare_to_baseline(spark: SparkSession, root: str, baseline: str = sweeps.BASELINE) -> DataFrame:
+    """Time, step and SCF ratios of every method against the baseline method."""
     return sweeps.compare_to_baseline(_latest(spark, root), baseline)
 
 
 def method_energy_agreement(spark: SparkSession, root: str, baseline: str = sweeps.BASELINE) -> DataFrame:
+    """Energy difference of every method from the baseline method on the same structure."""
     return sweeps.method_energy_agreement(_latest(spark, root), baseline)
 
 
 def sweep_stats(spark: SparkSession, root: str, baseline: str = sweeps.BASELINE) -> DataFrame:
+    """Count, mean, minimum and maximum of cost metrics by size and method."""
     latest = _latest(spark, root)
     return sweeps.sweep_stats(latest, sweeps.compare_to_baseline(latest, baseline))
 
 
 def best_method(spark: SparkSession, root: str, metric: str = "wall_s") -> DataFrame:
+    """Methods with the lowest total time or SCF count per system, ties kept."""
     return sweeps.best_method(_latest(spark, root), metric)
 
 
 def union_results(spark: SparkSession, root: str) -> DataFrame:
+    """Sweep attempts and archived run summaries stacked by column name."""
     return sweeps.union_results(read_table(spark, root, "sweep_results"), _archive(spark, root).summary())
 
 
 def pending_work(spark: SparkSession, root: str) -> DataFrame:
+    """Every sweep task marked cached or still to do."""
     return sweeps.pending_work(read_table(spark, root, "sweep_results"))
 
 
@@ -244,30 +283,36 @@ def sweep_benchmark_report(spark: SparkSession, root: str, baseline: str = sweep
 
 def cpu_samples(spark: SparkSession, root: str, names: list[str] | None = None,
                 discard_pids: list[int] | None = None) -> DataFrame:
+    """Per-process CPU readings of the chosen programs from every capture."""
     return telemetry.cpu_readings(read_table(spark, root, "top_captures"), names, discard_pids)[0]
 
 
 def cpu_usage(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    """Mean and deviation of CPU per capture snapshot and program."""
     captures = read_table(spark, root, "top_captures")
     return telemetry.cpu_usage(captures, telemetry.cpu_readings(captures, names)[0], names)
 
 
 def slice_time_ranges(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    """CPU samples inside every labelled window, time restarted at its first sample."""
     samples = telemetry.cpu_readings(read_table(spark, root, "top_captures"), names)[0]
     return telemetry.slice_time_ranges(samples, read_table(spark, root, "capture_windows"))
 
 
 def window_cpu_report(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
+    """CPU load of every program in every labelled window."""
     windows = read_table(spark, root, "capture_windows")
     samples = telemetry.cpu_readings(read_table(spark, root, "top_captures"), names)[0]
     return telemetry.window_cpu_report(telemetry.slice_time_ranges(samples, windows), windows)
 
 
 def parse_status_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Platform test reports as (platform, version, third-party flag, state) rows."""
     return telemetry.parse_status_reports(read_table(spark, root, "status_reports"))[0]
 
 
 def status_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Latest test state of every version and build flavour on every platform."""
     reports = read_table(spark, root, "status_reports")
     return telemetry.status_matrix(reports, telemetry.parse_status_reports(reports)[0])
 
@@ -279,35 +324,43 @@ def _geo(spark: SparkSession, root: str) -> DataFrame:
 
 
 def to_fractional(spark: SparkSession, root: str) -> DataFrame:
+    """Fractional coordinates of every structure with a usable cell, wrapped into [0, 1)."""
     return structures.to_fractional(_geo(spark, root))[0]
 
 
 def species_order(spark: SparkSession, root: str) -> DataFrame:
+    """Permutation grouping each structure's atoms by species, and its inverse."""
     return structures.species_order(_geo(spark, root))
 
 
 def composition(spark: SparkSession, root: str) -> DataFrame:
+    """Element counts and formula of every structure."""
     return structures.composition(_geo(spark, root))
 
 
 def measure_geometry(spark: SparkSession, root: str) -> DataFrame:
+    """Requested interatomic distances and cell lengths and angles."""
     return structures.measure_geometry(read_table(spark, root, "bond_probes"), _geo(spark, root))
 
 
 def interpolate_images(spark: SparkSession, root: str) -> DataFrame:
+    """Evenly spaced images between the two ends of every path."""
     return structures.interpolate_images(read_table(spark, root, "image_pairs"), _geo(spark, root))[0]
 
 
 def augment_structures(spark: SparkSession, root: str, n: int = 5, stdev: float = 0.1,
                        scales: list[float] | None = None, scale_atoms: bool = True, seed: int = 0) -> DataFrame:
+    """Rattled and strained copies of every structure."""
     return structures.augment_structures(_geo(spark, root), n, stdev, scales, scale_atoms, seed)
 
 
 def detect_changes(spark: SparkSession, root: str, cell_tolerance: float = structures.DEFAULT_CELL_TOLERANCE) -> DataFrame:
+    """Along every series, what changed since the anchor and whether to reuse, recompute or reject."""
     return structures.detect_changes(_geo(spark, root), cell_tolerance)
 
 
 def series_reuse_savings(spark: SparkSession, root: str) -> DataFrame:
+    """Per series: rows by action, share reused and first invalid position."""
     return structures.series_reuse_savings(structures.detect_changes(_geo(spark, root)))
 
 
@@ -325,29 +378,35 @@ def live_line_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of every live run, kept current from the stream."""
     return runner.live_table(spark, _live(spark, root, "live_sessions", ["sessions"]), "sessions")
 
 
 def live_scf_cycles(spark: SparkSession, root: str) -> DataFrame:
+    """SCF cycles of every live run, kept current from the stream."""
     return runner.live_table(spark, _live(spark, root, "live_scf_cycles", ["cycles"]), "cycles")
 
 
 def stream_steps(spark: SparkSession, root: str) -> DataFrame:
+    """Ionic steps of every live run, closed by the position prompt, the exit line or a timeout."""
     return runner.live_table(spark, _live(spark, root, "stream_steps", ["steps"]), "steps")
 
 
 def stream_latest_results(spark: SparkSession, root: str) -> DataFrame:
+    """Latest complete step of every live run, kept current as lines arrive."""
     return runner.live_table(spark, _live(spark, root, "stream_latest_results", ["latest"]), "latest")
 
 
 def stream_run_status(spark: SparkSession, root: str, nsw: int = live.DEFAULT_NSW,
                       idle_timeout_s: float = live.DEFAULT_IDLE_TIMEOUT_S) -> DataFrame:
+    """Lifecycle events of live runs: started, restarted, step limit, finished, failed, stalled."""
     return runner.stream_run_status(spark, stream_source(spark, root, "log_lines"),
                                     store_path(spark, "stream_run_status", root), nsw, idle_timeout_s)
 
 
 def stream_changed_structures(spark: SparkSession, root: str,
                               cell_tolerance: float = structures.DEFAULT_CELL_TOLERANCE) -> DataFrame:
+    """Structures of a structure feed that differ from their series' anchor, or are invalid."""
     return runner.stream_changed_structures(spark, stream_source(spark, root, "geometries"),
                                             store_path(spark, "stream_changed_structures", root), cell_tolerance)
 
