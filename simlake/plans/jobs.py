@@ -354,7 +354,8 @@ def augment_structures(spark: SparkSession, root: str, n: int = 5, stdev: float
     return structures.augment_structures(_geo(spark, root), n, stdev, scales, scale_atoms, seed)
 
 
-def detect_changes(spark: SparkSession, root: str, cell_tolerance: float = structures.DEFAULT_CELL_TOLERANCE) -> DataFrame:
+def detect_changes(spark: SparkSession, root: str,
+                   cell_tolerance: float = structures.DEFAULT_CELL_TOLERANCE) -> DataFrame:
     """Along every series, what changed since the anchor and whether to reuse, recompute or reject."""
     return structures.detect_changes(_geo(spark, root), cell_tolerance)
 
@@ -457,7 +458,8 @@ def prepare_remote_inputs(spark: SparkSession, root: str, overwrite: bool = True
     status = (runs.join(structs.select("run_id", F.size("symbols").alias("n_atoms")), "run_id", "left")
               .join(merged.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_settings")), "run_id", "left")
               .join(counts, "run_id", "left"))
-    status = status.select("run_id", F.col("n_atoms").cast("int"), F.coalesce("n_settings", F.lit(0)).alias("n_settings"),
+    status = status.select("run_id", F.col("n_atoms").cast("int"),
+                           F.coalesce("n_settings", F.lit(0)).alias("n_settings"),
                            F.coalesce("n_warnings", F.lit(0)).alias("n_warnings"),
                            F.coalesce("n_errors", F.lit(0)).alias("n_errors"))
     status = materialize(status.withColumn("ready", F.col("n_atoms").isNotNull() & (F.col("n_errors") == 0)))
