@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,11 +63,14 @@ def stream_source(spark: SparkSession, root: str, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and continue from the stored copy.
+    """Write ``df`` as Parquet under the shared checkpoint folder and continue from the
+    stored copy.
 
     Used for intermediate tables that several parts of one job read: they are computed
     once, the plan of every reader stays small, and a lost executor recomputes from the
-    stored copy rather than from the raw input.
+    stored copy rather than from the raw input. Each call writes a new folder.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_dir(spark)}/simlake/intermediate/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

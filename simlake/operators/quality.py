@@ -224,3 +224,19 @@ def scf_warm_start(scf_steps: DataFrame) -> DataFrame:
     return g.select("run_id", "n_steps", "first_scf", "later_mean_scf",
                     F.when(F.col("first_scf") > 0, 1.0 - F.col("later_mean_scf") / F.col("first_scf"))
                     .alias("saving_share"))
+
+
+def run_quality_trend(run_files: DataFrame, grades: DataFrame) -> DataFrame:
+    """Runs per grade by the UTC day of their latest file change, with the day's share of
+    fully usable runs, to see whether newer runs are healthier."""
+    last = run_files.groupBy("run_id").agg(F.max("modified_at").alias("_last"))
+    # Days since the epoch from the instant itself, so the day does not move with the
+    # session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("_last") / 86400).cast("int"))
+    g = grades.join(last, "run_id").withColumn("day", day)
+    counts = g.groupBy("day").pivot("grade", GRADES).agg(F.count(F.lit(1)))
+    counts = counts.fillna(0, subset=GRADES)
+    total = sum((F.col(k) for k in GRADES), F.lit(0))
+    return counts.select("day", *[F.col(k).cast("long").alias(f"n_{k}") for k in GRADES],
+                         total.cast("long").alias("n_runs"),
+                         (F.col("all_pass") / total).alias("all_pass_share"))

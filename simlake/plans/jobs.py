@@ -485,3 +485,9 @@ def score_structures(spark: SparkSession, root: str, model_factory=scoring.pair_
 def scf_warm_start(spark: SparkSession, root: str) -> DataFrame:
     """SCF iterations of each run's first ionic step against its later steps."""
     return quality.scf_warm_start(_archive(spark, root).scf_steps)
+
+
+def run_quality_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Runs per compatibility grade by the day of their latest file change."""
+    a = _archive(spark, root)
+    return quality.run_quality_trend(a.run_files, quality.grade_runs(a.audit))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from simlake.io import work_dir
+from simlake.io import materialize
 
 # Superseded copies are dropped with a broadcast anti-join when there are at most this
 # many of them (8 bytes each, so well under the broadcast limit); beyond it the
@@ -48,23 +48,24 @@ def current_files(run_files: DataFrame) -> DataFrame:
     set is broadcast, so the anti-join runs inside the scan tasks and file text is
     never shuffled.
     """
-    work_dir(run_files.sparkSession)
-    old = superseded_copies(run_files).checkpoint(eager=True)
+    old = materialize(superseded_copies(run_files))
     if old.count() <= MAX_BROADCAST_SUPERSEDED:
         old = F.broadcast(old)
     return spread(run_files.join(old, "file_id", "left_anti"))
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least one task per core before the per-line work.
+    """Store the current copies of a small input once, so the several parsers of a job
+    share them instead of each scanning the input and joining out old copies again.
 
-    A large archive is read in many splits already and is left alone; only an input
-    read in fewer splits than the cluster has cores is redistributed, which is cheap
-    exactly because it is small.
+    An input read in fewer splits than the cluster has cores is small, and copying it is
+    cheap; a large archive is read in many splits and is never copied. The copy is
+    written in one file per two cores' worth of tasks, and Spark packs the files back
+    into as many splits as their size calls for.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores * 2)
+        return materialize(df.repartition(cores * 2))
     return df
 
 

@@ -129,3 +129,14 @@ def test_convergence_is_unknown_without_ediff_or_changes(spark):
     props = spark.createDataFrame([("r1", 1e-4), ("r2", None)], "run_id string, ediff double")
     rows = {(r.run_id, r.step): r.converged for r in quality.scf_converged(scf, props).collect()}
     assert rows == {("r1", 1): None, ("r1", 2): True, ("r2", 1): None}
+
+
+def test_quality_trend_counts_runs_by_day_of_last_change(spark):
+    from simlake.operators import quality
+    rf = run_files(spark, [("r1", "stdout", "x\n", 0), ("r1", "outcar", "x\n", 60 * 24), ("r2", "stdout", "x\n", 0),
+                           ("r3", "stdout", "x\n", 60 * 24 + 5)])
+    grades = spark.createDataFrame([("r1", "all_pass"), ("r2", "incompatible"), ("r3", "partial_pass")],
+                                   "run_id string, grade string")
+    rows = {str(r.day): r for r in quality.run_quality_trend(rf, grades).collect()}
+    assert (rows["2026-01-05"].n_incompatible, rows["2026-01-05"].n_runs) == (1, 1)
+    assert (rows["2026-01-06"].n_all_pass, rows["2026-01-06"].n_partial_pass, rows["2026-01-06"].all_pass_share) == (1, 1, 0.5)
