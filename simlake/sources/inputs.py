@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from simlake.functions import text as T
 from simlake.functions.vectors import rows_times_matrix
-from simlake.sources.archive import complete_lines
+from simlake.sources.archive import CURRENT_LINES_SQL_CTE, complete_lines
 
 
 def read_run_inputs(lines: DataFrame) -> DataFrame:
@@ -97,3 +97,32 @@ def sort_arrays(inputs: DataFrame) -> DataFrame:
                     F.transform("r", lambda x: x["value"].cast("int")).alias("sort"),
                     F.transform("r", lambda x: x["value2"]).alias("resort"))
 
+
+# SQL (DuckDB dialect, input tables as views) stating the same result independently of
+# the DataFrame code, for tests.
+READ_RUN_INPUTS_SQL = CURRENT_LINES_SQL_CTE + r"""
+, l AS (SELECT * FROM numbered WHERE terminated)
+, inc AS (
+  SELECT run_id, line_no, regexp_replace(line, '[!#].*$', '') AS body FROM l WHERE kind = 'incar'
+), kv AS (
+  SELECT run_id, line_no, lower(trim(split_part(body, '=', 1))) AS key,
+         trim(substr(body, instr(body, '=') + 1)) AS value
+  FROM inc WHERE contains(body, '=')
+), incar AS (
+  SELECT run_id, 'incar' AS layer, key, NULL::INTEGER AS file_idx, arg_max(value, line_no) AS value,
+         NULL::INTEGER AS value2
+  FROM kv WHERE key <> '' GROUP BY run_id, key
+), kp AS (
+  SELECT run_id, 'kpoints' AS layer, 'kpts' AS key, NULL::INTEGER AS file_idx,
+         concat_ws(',', regexp_extract(line, '^\s*(\d+)\s+(\d+)\s+(\d+)', 1),
+                   regexp_extract(line, '^\s*(\d+)\s+(\d+)\s+(\d+)', 2),
+                   regexp_extract(line, '^\s*(\d+)\s+(\d+)\s+(\d+)', 3)) AS value,
+         NULL::INTEGER AS value2
+  FROM l WHERE kind = 'kpoints' AND line_no = 4 AND regexp_matches(line, '^\s*(\d+)\s+(\d+)\s+(\d+)')
+), srt AS (
+  SELECT run_id, 'sort' AS layer, 'sort' AS key, (line_no - 1)::INTEGER AS file_idx,
+         TRY_CAST(regexp_extract(line, '^\s*(\d+)\s+(\d+)\s*$', 1) AS INTEGER)::VARCHAR AS value,
+         TRY_CAST(regexp_extract(line, '^\s*(\d+)\s+(\d+)\s*$', 2) AS INTEGER) AS value2
+  FROM l WHERE kind = 'sort' AND regexp_matches(line, '^\s*(\d+)\s+(\d+)\s*$')
+)
+SELECT * FROM incar UNION ALL SELECT * FROM kp UNION ALL SELECT * FROM srt"""
