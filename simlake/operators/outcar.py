@@ -283,3 +283,33 @@ SELECT run_id, count(*) FILTER (WHERE loop_no > 0)::INTEGER AS n_loops, sum(loop
        max(cpu_s) AS cpu_s, max(wall_s) AS wall_s, max(cpu_s) - sum(loop_s) AS cpu_overhead_s,
        max(wall_s) - max(cpu_s) AS turnaround_s
 FROM timings GROUP BY run_id"""
+
+RUN_PROPERTIES_SQL = CURRENT_LINES_SQL_CTE + r"""
+, l AS (
+  SELECT run_id, kind, line_no, line, kind = 'outcar' AS is_out FROM numbered
+  WHERE terminated AND kind IN ('outcar', 'stdout')
+), v AS (
+  SELECT run_id, kind, line_no, is_out,
+    CASE WHEN starts_with(trim(line), 'vasp.') AND regexp_matches(trim(line), '^vasp\.(\d+(?:\.\d+){0,2})')
+         THEN regexp_extract(trim(line), '^vasp\.(\d+(?:\.\d+){0,2})', 1) END AS version,
+    CASE WHEN is_out AND regexp_matches(line, 'E-fermi\s*:\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[EeDd][-+]?\d+)?)')
+         THEN TRY_CAST(replace(replace(regexp_extract(line, 'E-fermi\s*:\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[EeDd][-+]?\d+)?)', 1), 'D', 'E'), 'd', 'E') AS DOUBLE) END AS fermi,
+    CASE WHEN is_out AND regexp_matches(line, 'NBANDS=\s*(\d+)')
+         THEN TRY_CAST(regexp_extract(line, 'NBANDS=\s*(\d+)', 1) AS INTEGER) END AS nbands,
+    CASE WHEN is_out AND regexp_matches(line, 'NIONS\s*=\s*(\d+)')
+         THEN TRY_CAST(regexp_extract(line, 'NIONS\s*=\s*(\d+)', 1) AS INTEGER) END AS n_atoms,
+    CASE WHEN is_out AND regexp_matches(line, 'EDIFF  =\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[EeDd][-+]?\d+)?)')
+         THEN TRY_CAST(replace(replace(regexp_extract(line, 'EDIFF  =\s*([-+]?(?:\d+\.?\d*|\.\d+)(?:[EeDd][-+]?\d+)?)', 1), 'D', 'E'), 'd', 'E') AS DOUBLE) END AS ediff
+  FROM l
+), g AS (
+  SELECT run_id,
+    arg_max(version, (is_out::INTEGER, line_no)) FILTER (WHERE version IS NOT NULL) AS version,
+    arg_max(fermi, line_no) FILTER (WHERE fermi IS NOT NULL AND NOT isnan(fermi) AND NOT isinf(fermi)) AS fermi,
+    arg_max(nbands, line_no) FILTER (WHERE nbands IS NOT NULL) AS nbands,
+    arg_max(n_atoms, line_no) FILTER (WHERE n_atoms IS NOT NULL) AS n_atoms,
+    arg_max(ediff, line_no) FILTER (WHERE ediff IS NOT NULL AND NOT isnan(ediff) AND NOT isinf(ediff)) AS ediff
+  FROM v GROUP BY run_id
+), runs AS (SELECT DISTINCT run_id FROM run_files WHERE kind IN ('outcar', 'stdout'))
+SELECT r.run_id, g.version, TRY_CAST(split_part(g.version, '.', 1) AS INTEGER) AS major, g.fermi, g.nbands,
+       g.n_atoms, g.ediff
+FROM runs r LEFT JOIN g USING (run_id)"""
