@@ -313,3 +313,23 @@ RUN_PROPERTIES_SQL = CURRENT_LINES_SQL_CTE + r"""
 SELECT r.run_id, g.version, TRY_CAST(split_part(g.version, '.', 1) AS INTEGER) AS major, g.fermi, g.nbands,
        g.n_atoms, g.ediff
 FROM runs r LEFT JOIN g USING (run_id)"""
+
+RESULT_ORIGIN_SQL = CURRENT_LINES_SQL_CTE + r"""
+, l AS (SELECT * FROM numbered WHERE terminated)
+, inc AS (
+  SELECT run_id, line_no, regexp_replace(line, '[!#].*$', '') AS body FROM l WHERE kind = 'incar'
+), kv AS (
+  SELECT run_id, line_no, lower(trim(split_part(body, '=', 1))) AS key,
+         trim(substr(body, instr(body, '=') + 1)) AS value
+  FROM inc WHERE contains(body, '=')
+), ml AS (
+  SELECT run_id, upper(replace(trim(arg_max(value, line_no)), '.', '')) IN ('T', 'TRUE') AS mlff_on
+  FROM kv WHERE key = 'ml_lmlff' GROUP BY run_id
+), e AS (
+  SELECT run_id, arg_max(starts_with(ltrim(line), 'ML'), line_no) AS last_ml
+  FROM l WHERE kind = 'outcar' AND (contains(line, 'energy without entropy') OR contains(line, 'energy  without entropy'))
+  GROUP BY run_id
+), runs AS (SELECT DISTINCT run_id FROM run_files WHERE kind = 'outcar')
+SELECT r.run_id, coalesce(ml.mlff_on, false) AS mlff_on, e.last_ml,
+       NOT (coalesce(ml.mlff_on, false) AND coalesce(e.last_ml, false)) AS is_dft
+FROM runs r LEFT JOIN ml USING (run_id) LEFT JOIN e USING (run_id)"""
