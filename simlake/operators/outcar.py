@@ -333,3 +333,20 @@ RESULT_ORIGIN_SQL = CURRENT_LINES_SQL_CTE + r"""
 SELECT r.run_id, coalesce(ml.mlff_on, false) AS mlff_on, e.last_ml,
        NOT (coalesce(ml.mlff_on, false) AND coalesce(e.last_ml, false)) AS is_dft
 FROM runs r LEFT JOIN ml USING (run_id) LEFT JOIN e USING (run_id)"""
+
+
+def _sql_text(x: str) -> str:
+    return "'" + x.replace("'", "''") + "'"
+
+
+def _normalized_line_sql() -> str:
+    expr = "line"
+    for pattern, replacement in ML_LABELS:
+        expr = f"regexp_replace({expr}, {_sql_text(pattern)}, {_sql_text(replacement)}, 'g')"
+    return expr
+
+
+NORMALIZE_ML_LINES_SQL = CURRENT_LINES_SQL_CTE + f"""
+SELECT run_id, line_no, {_normalized_line_sql()} AS line,
+       ({" OR ".join(f"regexp_matches(line, {_sql_text(p)})" for p, _ in ML_LABELS)}) AS is_ml
+FROM numbered WHERE kind = 'outcar' AND terminated"""
