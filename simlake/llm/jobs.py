@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlake.io import read_table
-from simlake.llm import byte_bpe, licenses, sharding, url_filter, vector_search
+from simlake.llm import byte_bpe, licenses, near_duplicates, packing, quality_rules, quality_votes, sharding, url_filter, vector_search
 
 N_SHARDS = 40
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 # Words that mark a host as advertising or spam when they stand alone in its name.
 BAD_HOST_WORDS = "ads adult bets casino pills porn spam"
+# Documents of a lower quality score count as bad.
+MIN_QUALITY = 0.3
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
 
@@ -61,3 +63,38 @@ def scan_document_licenses(spark: SparkSession, root: str) -> DataFrame:
     return found.select(
         "doc_id", "found.n_words", "found.n_base", "found.first_word", "found.last_word",
         F.array_join("found.base_labels", ",").alias("base_labels"), F.array_join("found.labels", ",").alias("labels"), "found.score")
+
+
+def apply_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Word, symbol and repeat counts of every document, and whether it is kept."""
+    judged = quality_rules.judge(read_table(spark, root, "documents").select("doc_id", "text", "lang"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_perplexity")
+
+
+def pack_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document lies in the packed training sequences."""
+    docs = read_table(spark, root, "documents").select("doc_id", "source", F.char_length("text").alias("length"), F.xxhash64("text").alias("copies"))
+    packed = packing.pack(docs, F.col("length"), F.col("source"), F.col("copies"))
+    return packed.select("doc_id", "source", "sequence", "offset", "start", "size")
+
+
+def held_out(doc_id: Column) -> Column:
+    """One document in five is never learnt from."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def fit_quality_model(spark: SparkSession, root: str) -> quality_votes.VotingModel:
+    labels = read_table(spark, root, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
+    return quality_votes.fit(labels, read_table(spark, root, "documents"))
+
+
+def score_document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document from the labelled documents most like it."""
+    score = quality_votes.quality_score(F.col("text"), fit_quality_model(spark, root))
+    scored = read_table(spark, root, "documents").select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY).cast("int"))
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and whether it is the one kept."""
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents").select("doc_id", "text"))
