@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlake.io import read_table
-from simlake.llm import byte_bpe, licenses, near_duplicates, packing, quality_rules, quality_votes, sharding, url_filter, vector_search
+from simlake.llm import byte_bpe, licenses, near_duplicates, packing, quality_rules, quality_votes, repeated_text, sharding, url_filter, vector_search
 
 N_SHARDS = 40
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -98,3 +98,10 @@ def score_document_quality(spark: SparkSession, root: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to, and whether it is the one kept."""
     return near_duplicates.near_duplicates(read_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def remove_repeated_text(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document also occurs elsewhere, and a digest of what remains."""
+    cut = repeated_text.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
+    return cut.select(
+        "doc_id", (F.octet_length("rest") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans", F.sha2("rest", 256).alias("kept_sha256"))
