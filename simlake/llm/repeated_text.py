@@ -176,7 +176,7 @@ def _sorted_runs(n_buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         return pa.RecordBatch.from_pylist(rows, schema=schema)
 
     for batch in batches:
-        for key, size, text, places in zip(*(batch[c].to_pylist() for c in ("text_key", "n_bytes", "text", "places")), strict=True):
+        for key, size, text, places in zip(*(c.to_pylist() for c in (batch["text_key"], batch["n_bytes"], batch["row"].field("text"), batch["places"])), strict=True):
             if (key, size) in whole:  # a copy of a text seen before
                 spans.append((key, size, 0, size))
                 continue
@@ -259,7 +259,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     n_buckets = 64 + found.count() // ANCHORS_PER_BUCKET
     again = found.groupBy("beginning").agg(F.count("*").alias("times")).where("times > 1").select("beginning")
     places = found.join(again, "beginning").groupBy("text_key", "n_bytes").agg(F.collect_set("place").alias("places"))
-    runs = texts.join(places, ["text_key", "n_bytes"]).mapInArrow(lambda batches: _sorted_runs(n_buckets, batches), RUN)
+    # Whole rows are joined here as well as at the end, so both joins read one shuffle of the texts.
+    runs = rows.join(places, ["text_key", "n_bytes"]).mapInArrow(lambda batches: _sorted_runs(n_buckets, batches), RUN)
     spans = runs.groupBy("bucket").applyInArrow(_merge_bucket, SPAN)
     spans = spans.groupBy("text_key", "n_bytes").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
