@@ -23,7 +23,7 @@ def drop_bad_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 def drop_rule_breakers(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are short, repeat themselves or read unlike their language."""
-    return quality_rules.judge(docs).where("kept").select(docs.columns)
+    return quality_rules.judge(materialize(quality_rules.measure(docs))).where("kept").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -35,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that occur more than once; a document may be left without text."""
     text = repeated_text.rest_text(F.col("rest"))
-    return repeated_text.remove_repeats(docs).withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    return repeated_text.remove_repeats(docs.drop("n_chars")).withColumn("text", text).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

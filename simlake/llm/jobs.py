@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simlake.io import read_table
+from simlake.io import materialize, read_table
 from simlake.llm import byte_bpe, licenses, near_duplicates, packing, quality_rules, quality_votes, repeated_text, sharding, url_filter, vector_search
 
 N_SHARDS = 40
@@ -67,8 +67,8 @@ def scan_document_licenses(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Word, symbol and repeat counts of every document, and whether it is kept."""
-    judged = quality_rules.judge(read_table(spark, root, "documents").select("doc_id", "text", "lang"))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "log_perplexity")
+    measured = quality_rules.measure(read_table(spark, root, "documents").select("doc_id", "text", "lang"))
+    return quality_rules.judge(materialize(measured.drop("text"))).drop("lang")
 
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 # Half width of a language's band: so many median deviations of log perplexity, at least
 # MIN_WIDTH. Perplexity scatters more in short texts, so their band is wider: by the factor
-# sqrt(1 + SCATTER / bytes).
+# sqrt(1 + SCATTER / characters).
 DEVIATIONS, MIN_WIDTH, SCATTER = 4.5, 0.04, 5000
 # Kinds of bytes: 1 to 26 lower-case letters, 27 upper case, 28 digits, 29 white space,
 # 30 other ASCII, 31 non-ASCII; 0 stands before a text's first character.
@@ -130,34 +130,42 @@ def text_counts(text: str) -> tuple[int, int, int, int, int]:
 
 
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_perplexity double"
+NAMES = [part.split()[0] for part in COUNTS.split(", ")]
 
 
-def judge(documents: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
-    """Add the counts, ``base_failed``, ``log_perplexity`` and ``kept`` to ``documents``.
+def measure(documents: DataFrame) -> DataFrame:
+    """Add the counts, ``log_perplexity`` under the model of all these documents, and
+    ``base_failed``: under 20 words, or over 30 % of the words in repeated windows.
 
-    Needs ``text`` and ``lang``. ``base_failed``: under 20 words, or over 30 % of the words
-    in repeated windows. ``kept``: not failed, and the log perplexity inside the language's
-    band around the median of its documents that don't fail. Null
-    texts have no words; a null language is one of its own. Columns of the added names are
-    replaced.
+    Needs ``text``; null texts have no words. Columns of the added names are replaced.
     """
     counts = count_sequences(F.col("text"), documents).toPandas()
     model = KneserNey(counts["sequence"].to_numpy(np.int64), counts["n"].to_numpy()) if len(counts) else None
 
     @F.pandas_udf(COUNTS)
-    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        names = [part.split()[0] for part in COUNTS.split(", ")]
+    def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            yield pd.DataFrame([(*text_counts(t or ""), model.log_perplexity(t or "")) for t in texts], columns=names)
-
-    added = [part.split()[0] for part in COUNTS.split(", ")] + ["base_failed", "kept"]
-    documents = documents.drop(*added)
-    measured = documents.select(F.struct("*").alias("row"), F.coalesce("lang", F.lit("")).alias("language"), measure("text").alias("found"))
-    measured = materialize(measured.withColumn("failed", (F.col("found.n_words") < 20) | (100 * F.col("found.n_repeat_words") > 30 * F.col("found.n_words"))))
-    passed = measured.where("not failed").select("language", F.col("found.log_perplexity").alias("value"))
-    middle = passed.groupBy("language").agg(F.percentile_approx("value", 0.5, 10_000).alias("middle"))
-    width = passed.join(middle, "language").groupBy("language", "middle").agg(F.percentile_approx(F.abs(F.col("value") - F.col("middle")), 0.5, 10_000).alias("width"))
-    width = width.withColumn("width", F.greatest(F.col("width") * deviations, F.lit(MIN_WIDTH)))
-    scatter = F.sqrt(1 + SCATTER / F.greatest(F.octet_length("row.text"), F.lit(1)))
-    within = F.abs(F.col("found.log_perplexity") - F.col("middle")) <= F.col("width") * scatter
-    return measured.join(width, "language", "left").select("row.*", "found.*", F.col("failed").alias("base_failed"), (~F.col("failed") & F.coalesce(within, F.lit(False))).alias("kept"))
+            yield pd.DataFrame([(*text_counts(t or ""), model.log_perplexity(t) if t else 0.0) for t in texts], columns=NAMES)
+
+    measured = documents.drop(*NAMES, "base_failed").select(F.struct("*").alias("row"), find("text").alias("found")).select("row.*", "found.*")
+    return measured.withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
+
+
+def judge(measured: DataFrame, deviations: float = DEVIATIONS) -> DataFrame:
+    """Add ``kept`` to the result of ``measure``: not failed, and the log perplexity inside
+    the band of the document's language, around the median of its documents that pass.
+
+    ``measured`` is read several times and is best a stored table; it needs no texts, only
+    ``lang`` and what was measured. A null language is one of its own.
+    """
+    language = F.coalesce("lang", F.lit(""))
+    passed = measured.where("not base_failed").select(language.alias("language"), F.col("log_perplexity").alias("value"))
+    middle = materialize(passed.groupBy("language").agg(F.percentile_approx("value", 0.5, 10_000).alias("middle")))
+    off = passed.join(middle, "language").select("language", "middle", F.abs(F.col("value") - F.col("middle")).alias("off"))
+    width = F.greatest(F.percentile_approx("off", 0.5, 10_000) * deviations, F.lit(MIN_WIDTH))
+    # Stored, so that Spark knows the size of this small table and need not shuffle the documents.
+    bands = materialize(off.groupBy("language", "middle").agg(width.alias("width")))
+    scatter = F.sqrt(1 + SCATTER / F.greatest("word_chars", F.lit(1)))
+    within = F.abs(F.col("log_perplexity") - F.col("band.middle")) <= F.col("band.width") * scatter
+    rows = measured.drop("kept").alias("m").join(bands.select("language", F.struct("middle", "width").alias("band")), F.coalesce("m.lang", F.lit("")) == F.col("language"), "left")
+    return rows.select("m.*", (~F.col("base_failed") & F.coalesce(within, F.lit(False))).alias("kept"))
