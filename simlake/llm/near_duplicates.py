@@ -3,10 +3,10 @@
 A document is its set of five-word shingles. Many universal hash functions give the minima
 of that set; bands of four minima are the keys under which similar documents meet. In each
 meeting one document, the one that most others resemble, is compared with the rest:
-first by signature, then exactly. Links join documents into components by alternating
-large-star and small-star steps. Documents of different components that still share a
-band are then compared directly, so a link doesn't depend on which document stood for its
-band.
+first by signature, then exactly. Documents also meet under two bands together, where
+crowds that merely share a passage fall apart, so a close pair finds each other inside a
+crowd as well, and no meeting ever compares all its pairs. Links join documents into
+components by alternating large-star and small-star steps.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from simlake.io import materialize
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 4
+# Each band is also combined with so many of the bands after it.
+COMBINED = 4
 SIMILARITY_PERCENT = 75
 # Of 128 minima two texts of similarity 0.75 share 96 on average; fewer than 68 is over
 # five standard deviations away.
@@ -49,16 +51,29 @@ def minima(hashes: np.ndarray) -> np.ndarray:
     low = np.full(BANDS * ROWS, (1 << 32) - 1, np.uint64)
     for start in range(0, len(hashes), 4096):
         low = np.minimum(low, ((FACTORS * hashes[start : start + 4096] + OFFSETS) >> np.uint64(32)).min(axis=1))
-    return low.astype(np.uint32).view(np.int32)
+    return low
+
+
+def band_keys(low: np.ndarray) -> np.ndarray:
+    """One 64-bit key for each band of minima."""
+    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
+    for row in low.reshape(BANDS, ROWS).T.astype(np.uint64):
+        keys = (keys ^ row) * MIX
+        keys ^= keys >> np.uint64(29)
+    return keys.view(np.int64)
 
 
 def fingerprint(text: Column) -> Column:
-    """Set size, a 128-bit digest of the whole set, and its minima."""
-    @F.pandas_udf("n_shingles long, set_key binary, minima array<int>")
+    """Set size, a 128-bit digest of the whole set, its band keys, and as its signature the
+    lowest byte of each minimum."""
+    @F.pandas_udf("n_shingles long, set_key binary, bands array<long>, signature array<byte>")
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
             sets = [shingles(t) for t in texts]
-            yield pd.DataFrame({"n_shingles": [len(s) for s in sets], "set_key": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], "minima": [minima(s) for s in sets]})
+            lows = [minima(s) for s in sets]
+            yield pd.DataFrame({
+                "n_shingles": [len(s) for s in sets], "set_key": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
+                "bands": [band_keys(low) for low in lows], "signature": [low.astype(np.uint8).view(np.int8) for low in lows]})
 
     return find(text)
 
@@ -120,40 +135,31 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     prints = materialize(documents.select("doc_id", fingerprint(F.col("text")).alias("p")).select("doc_id", "p.*"))
     # Texts with equal sets stand together behind the smallest id among them.
-    classes = prints.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min(F.struct("doc_id", "minima")).alias("first"))
-    classes = materialize(classes.select("set_key", F.col("first.doc_id").alias("id"), "first.minima"))
-    signatures = classes.select("id", "minima")
+    classes = prints.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min(F.struct("doc_id", "bands", "signature")).alias("first"))
+    classes = materialize(classes.select("set_key", F.col("first.doc_id").alias("id"), "first.bands", "first.signature"))
 
-    keys = F.array(*[F.xxhash64(F.lit(b), *[F.get("minima", F.lit(b * ROWS + r)) for r in range(ROWS)]) for b in range(BANDS)])
-    bands = signatures.select("id", F.explode(keys).alias("band"))
+    bands = classes.select("id", F.posexplode("bands").alias("place", "band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
-    bands = materialize(bands.join(shared, "band"))
-    resembled = bands.groupBy("id").agg(F.sum("members").alias("resembled"))
-    bands = bands.select("band", "id")
-    texts = documents.select(F.col("doc_id").alias("id"), "text")
-
-    def links(pairs: DataFrame) -> DataFrame:
-        """Those of the pairs (a, b) that are similar: by signature, then on full sets."""
-        equal = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda same: same))
-        near = pairs.distinct().join(signatures.select(F.col("id").alias("a"), F.col("minima").alias("x")), "a").join(signatures.select(F.col("id").alias("b"), F.col("minima").alias("y")), "b")
-        near = near.where(equal >= MIN_SHARED).select("a", "b")
-        wanted = texts.join(near.select(F.col("a").alias("id")).unionByName(near.select(F.col("b").alias("id"))).distinct(), "id", "left_semi").dropDuplicates(["id"])
-        both = near.join(wanted.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(wanted.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        return materialize(both.where(similar(F.col("text_a"), F.col("text_b"))).select("a", "b"))
-
-    ranked = bands.join(resembled, "id")
-    centre = ranked.groupBy("band").agg(F.max(F.struct("resembled", (-F.col("id")).alias("order"))).alias("top")).select("band", (-F.col("top.order")).alias("a"))
-    found = links(bands.join(centre, "band").select("a", F.col("id").alias("b")).where("a <> b"))
-    grouped = materialize(components(found))
-
-    # Bands in which several components meet: compare their documents across components.
-    member = bands.join(grouped.select(F.col("node").alias("id"), "component"), "id", "left").select("band", "id", F.coalesce("component", "id").alias("component"))
-    mixed = member.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    open_ends = materialize(member.join(mixed, "band"))
-    across = open_ends.select("band", F.col("id").alias("a"), F.col("component").alias("of_a")).join(open_ends.select("band", F.col("id").alias("b"), F.col("component").alias("of_b")), "band").where("of_a < of_b")
-    more = links(across.select("a", "b"))
-    if not more.isEmpty():
-        grouped = components(found.unionByName(more))
+    bands = bands.join(shared, "band")
+    # A document's shared bands (null where it is alone), and how many others it meets in them.
+    met = materialize(bands.groupBy("id").agg(F.sum("members").alias("meets"), F.map_from_entries(F.collect_list(F.struct("place", "band"))).alias("bands")))
+    alone = [F.get("keys", F.lit(b)) for b in range(BANDS)]
+    pairs = [F.xxhash64(alone[b], alone[(b + k) % BANDS]) for b in range(BANDS) for k in range(1, COMBINED + 1)]
+    both = [F.when(alone[b].isNotNull() & alone[(b + k) % BANDS].isNotNull(), pairs[b * COMBINED + k - 1]) for b in range(BANDS) for k in range(1, COMBINED + 1)]
+    keys = met.withColumn("keys", F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.try_element_at("bands", b)))
+    meetings = keys.select("id", "meets", F.explode(F.array_compact(F.array(*alone, *both))).alias("key"))
+    centre = meetings.groupBy("key").agg(F.max(F.struct("meets", (-F.col("id")).alias("order"))).alias("top"), F.count("*").alias("members")).where("members > 1")
+    candidates = meetings.join(centre.select("key", (-F.col("top.order")).alias("a")), "key").select("a", F.col("id").alias("b")).where("a <> b").distinct()
+
+    signatures = classes.select("id", "signature")
+    equal = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda same: same))
+    near = candidates.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("x")), "a").join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("y")), "b")
+    near = materialize(near.where(equal >= MIN_SHARED).select("a", "b"))
+    ends = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = documents.select(F.col("doc_id").alias("id"), "text").join(ends, "id").dropDuplicates(["id"])
+    compared = near.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    links = compared.where(similar(F.col("text_a"), F.col("text_b"))).select("a", "b")
+    grouped = components(links)
 
     by_set = classes.select("set_key", "id").join(grouped.select(F.col("node").alias("id"), "component"), "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     own = F.when(F.col("n_shingles") > 0, F.col("component"))
