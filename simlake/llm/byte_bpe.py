@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 # How public byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 # One visible character for each byte.
 LETTERS = {b: chr(0x100 + b) for b in range(256)}
 
