@@ -156,7 +156,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     near = candidates.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("x")), "a").join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("y")), "b")
     near = materialize(near.where(equal >= MIN_SHARED).select("a", "b"))
     ends = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = documents.select(F.col("doc_id").alias("id"), "text").join(ends, "id").dropDuplicates(["id"])
+    # Always by a shuffle: the ids grow with the corpus, so a broadcast only suits small ones.
+    texts = documents.select(F.col("doc_id").alias("id"), "text").join(ends.hint("merge"), "id").dropDuplicates(["id"])
     compared = near.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
     links = compared.where(similar(F.col("text_a"), F.col("text_b"))).select("a", "b")
     grouped = components(links)
