@@ -5,7 +5,8 @@ of that set; bands of four minima are the keys under which similar documents mee
 meeting one document, the one that most others resemble, is compared with the rest:
 first by signature, then exactly. Documents also meet under two bands together, where
 crowds that merely share a passage fall apart, so a close pair finds each other inside a
-crowd as well, and no meeting ever compares all its pairs. Links join documents into
+crowd as well. A second round compares more central documents with those that are still
+apart from them; no meeting ever compares all its pairs. Links join documents into
 components by alternating large-star and small-star steps.
 """
 
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from simlake.io import materialize
@@ -25,6 +26,8 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 32, 4
 # Each band is also combined with so many of the bands after it.
 COMBINED = 4
+# So many central documents of a meeting are compared with those not yet linked to them.
+CENTRES = 8
 SIMILARITY_PERCENT = 75
 # Of 128 minima two texts of similarity 0.75 share 96 on average; fewer than 68 is over
 # five standard deviations away.
@@ -148,19 +151,29 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     both = [F.when(alone[b].isNotNull() & alone[(b + k) % BANDS].isNotNull(), pairs[b * COMBINED + k - 1]) for b in range(BANDS) for k in range(1, COMBINED + 1)]
     keys = met.withColumn("keys", F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda b: F.try_element_at("bands", b)))
     meetings = keys.select("id", "meets", F.explode(F.array_compact(F.array(*alone, *both))).alias("key"))
-    centre = meetings.groupBy("key").agg(F.max(F.struct("meets", (-F.col("id")).alias("order"))).alias("top"), F.count("*").alias("members")).where("members > 1")
-    candidates = meetings.join(centre.select("key", (-F.col("top.order")).alias("a")), "key").select("a", F.col("id").alias("b")).where("a <> b").distinct()
-
     signatures = classes.select("id", "signature")
-    equal = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda same: same))
-    near = candidates.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("x")), "a").join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("y")), "b")
-    near = materialize(near.where(equal >= MIN_SHARED).select("a", "b"))
-    ends = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    # Always by a shuffle: the ids grow with the corpus, so a broadcast only suits small ones.
-    texts = documents.select(F.col("doc_id").alias("id"), "text").join(ends.hint("merge"), "id").dropDuplicates(["id"])
-    compared = near.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-    links = compared.where(similar(F.col("text_a"), F.col("text_b"))).select("a", "b")
-    grouped = components(links)
+
+    def links(candidates: DataFrame) -> DataFrame:
+        """Those of the pairs (a, b) that are similar: by signature, then on full sets."""
+        equal = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda same: same))
+        near = candidates.distinct().join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("x")), "a").join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("y")), "b")
+        near = materialize(near.where(equal >= MIN_SHARED).select("a", "b"))
+        ends = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        # Always by a shuffle: the ids grow with the corpus, so a broadcast only suits small ones.
+        texts = documents.select(F.col("doc_id").alias("id"), "text").join(ends.hint("merge"), "id").dropDuplicates(["id"])
+        compared = near.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+        return materialize(compared.where(similar(F.col("text_a"), F.col("text_b"))).select("a", "b"))
+
+    centre = meetings.groupBy("key").agg(F.max(F.struct("meets", (-F.col("id")).alias("order"))).alias("top"), F.count("*").alias("members")).where("members > 1")
+    first = links(meetings.join(centre.select("key", (-F.col("top.order")).alias("a")), "key").select("a", F.col("id").alias("b")).where("a <> b"))
+
+    # Where several components meet, more of the central documents are compared with the others.
+    grouped = materialize(components(first))
+    meetings = meetings.join(grouped.select(F.col("node").alias("id"), "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("meets"), "id"))
+    centres = meetings.withColumn("rank", rank).where(F.col("rank") <= CENTRES).select("key", F.col("id").alias("a"), F.col("component").alias("other"))
+    second = links(meetings.join(centres, "key").where("component <> other").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")))
+    grouped = components(first.unionByName(second))
 
     by_set = classes.select("set_key", "id").join(grouped.select(F.col("node").alias("id"), "component"), "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     own = F.when(F.col("n_shingles") > 0, F.col("component"))
