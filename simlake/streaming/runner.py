@@ -141,75 +141,92 @@ def live_table(spark: SparkSession, store: str, name: str) -> DataFrame:
 
 EVENT_SCHEMA = ("run_id string, session int, event string, line_no bigint, event_time timestamp, "
                 "exit_code int")
-STATUS_STATE = ("session int, n_energy int, last_line bigint, last_time timestamp, last_is_exit boolean, "
-                "stalled boolean")
+# The lines of a run that make events (as parallel arrays), and its last line.
+STATUS_STATE = ("version int, line_nos array<bigint>, kinds array<int>, codes array<int>, times array<bigint>, "
+                "last_line bigint, last_time bigint, last_is_exit boolean")
+BANNER, ENERGY, EXIT = 0, 1, 2
+# Lines that come later than this may be dropped; the delay doesn't postpone stall reports.
+STATUS_LATENESS = "1000 days"
+
+
+def _events_of_run(markers: dict, nsw: int) -> list[tuple]:
+    """Events of one run from its marker lines {(line_no, kind): (exit code, time)}."""
+    out, session, n_energy = [], 0, 0
+    for (line_no, kind), (code, time) in sorted(markers.items()):
+        if kind == BANNER:
+            session, n_energy = session + 1, 0
+            out.append((session, "started" if session == 1 else "restarted", line_no, time, None))
+        elif kind == ENERGY:
+            n_energy += 1
+            if n_energy == nsw:
+                out.append((max(session, 1), "step_limit_reached", line_no, time, None))
+        else:
+            out.append((max(session, 1), "failed" if code else "finished", line_no, time, code))
+    return out
 
 
 def _status_events(nsw: int, idle_ms: int, delay_ms: int, time_zone: str):
     energy_re, exit_re = T.ENERGY_RE, T.EXIT_RE
 
     def run(key, pdfs, state):
-        run_id = key[0]
+        version, markers, last = 0, {}, (-1, 0, False)
         if state.exists:
-            session, n_energy, last_line, last_time, last_is_exit, stalled = state.get
-        else:
-            session, n_energy, last_line, last_time, last_is_exit, stalled = 0, 0, -1, None, False, False
-        out = []
-        if state.hasTimedOut:
-            if not last_is_exit and not stalled and last_time is not None:
-                out.append((run_id, max(session, 1), "stalled", last_line, last_time, None))
-                stalled = True
-        else:
-            parts = [p[["line_no", "line", "event_time"]] for p in pdfs]
-            pdf = pd.concat(parts) if parts else pd.DataFrame(columns=["line_no", "line", "event_time"])
-            pdf = pdf.drop_duplicates("line_no").sort_values("line_no")
-            pdf = pdf[pdf.line_no > last_line]
-            for line_no, line, t in pdf.itertuples(index=False):
-                text = line.strip()
+            version, line_nos, kinds, codes, times, *last = state.get
+            markers = {(n, k): (c, t) for n, k, c, t in zip(line_nos, kinds, codes, times, strict=True)}
+        for pdf in pdfs:
+            # Pandas sees timestamps as wall-clock times of the session time zone.
+            micros = pdf["event_time"].astype("datetime64[us]").astype("int64")
+            for line_no, line, t in zip(pdf["line_no"].tolist(), pdf["line"], micros.tolist(), strict=True):
+                text, left = line.strip(), exit_re.search(line)
                 if text.startswith("vasp."):
-                    session += 1
-                    n_energy = 0
-                    out.append((run_id, session, "started" if session == 1 else "restarted", line_no, t, None))
-                s = max(session, 1)
+                    markers[line_no, BANNER] = (0, t)
                 if energy_re.match(text):
-                    n_energy += 1
-                    if n_energy == nsw:
-                        out.append((run_id, s, "step_limit_reached", line_no, t, None))
-                m = exit_re.search(line)
-                if m:
-                    code = int(m.group(1))
-                    out.append((run_id, s, "finished" if code == 0 else "failed", line_no, t, code))
-                last_line, last_time, last_is_exit = int(line_no), pd.Timestamp(t).to_pydatetime(), m is not None
-                stalled = False
-            if last_time is not None:
-                # Pandas sees timestamps as wall-clock times of the session time zone.
-                ts = pd.Timestamp(last_time).tz_localize(time_zone)
-                state.setTimeoutTimestamp(int(ts.value // 1_000_000) + idle_ms - delay_ms - 1)
-        state.update((session, n_energy, last_line, last_time, last_is_exit, stalled))
-        cols = ["run_id", "session", "event", "line_no", "event_time", "exit_code"]
-        yield pd.DataFrame(out, columns=cols).astype({"exit_code": "Int64", "session": "int32"})
+                    markers[line_no, ENERGY] = (0, t)
+                if left:
+                    markers[line_no, EXIT] = (int(left.group(1)), t)
+                last = max(tuple(last), (line_no, t, left is not None))
+        events = _events_of_run(markers, nsw)
+        last_line, last_time, last_is_exit = last
+        if not last_is_exit:
+            due = int(pd.Timestamp(last_time, unit="us").tz_localize(time_zone).value // 1_000_000) + idle_ms - delay_ms - 1
+            if state.hasTimedOut or due < state.getCurrentWatermarkMs():
+                session = max(1, sum(kind == BANNER for _, kind in markers))
+                events.append((session, "stalled", last_line, last_time, None))
+            else:
+                state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
+        version += 1
+        columns = [list(c) for c in zip(*((n, k, c, t) for (n, k), (c, t) in markers.items()), strict=True)] or [[], [], [], []]
+        state.update((version, *columns, last_line, last_time, last_is_exit))
+        # A row without an event stands for the version itself, which may have no event.
+        rows = [(key[0], version, *e) for e in [(None, None, None, None, None), *events]]
+        out = pd.DataFrame(rows, columns=["run_id", "version", "session", "event", "line_no", "event_time", "exit_code"])
+        out["event_time"] = pd.to_datetime(out["event_time"].astype("Int64"), unit="us")
+        yield out.astype({"exit_code": "Int64", "session": "Int32", "line_no": "Int64", "version": "int32"})
     return run
 
 
 def stream_run_status(spark: SparkSession, source: str, store: str, nsw: int = live.DEFAULT_NSW,
-                      idle_timeout_s: float = live.DEFAULT_IDLE_TIMEOUT_S, lateness: str = "0 seconds",
+                      idle_timeout_s: float = live.DEFAULT_IDLE_TIMEOUT_S, lateness: str = STATUS_LATENESS,
                       max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
     """Lifecycle events of live runs with per-run state and an event-time timeout.
 
-    The watermark follows event_time; a run whose last line is not an exit line times
-    out once the stream's latest event_time is ``idle_timeout_s`` past it, and is then
-    reported as stalled.
+    The state holds the lines that make events, so lines may come in any order: whenever a
+    run gets lines, all its events are written again as its next version, and the latest
+    version counts. A run whose last line is not an exit line is reported as stalled once
+    the stream's latest event_time is ``idle_timeout_s`` past it, until it goes on.
     """
     delay_ms = int(pd.Timedelta(lateness).total_seconds() * 1000)
     s = read_stream(spark, source, LOG_SCHEMA, max_files).withWatermark("event_time", lateness)
+    schema = EVENT_SCHEMA.replace("run_id string,", "run_id string, version int,")
     events = s.groupBy("run_id").applyInPandasWithState(
         _status_events(nsw, int(idle_timeout_s * 1000), delay_ms, spark.conf.get("spark.sql.session.timeZone")),
-        EVENT_SCHEMA, STATUS_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    out = f"{store}/events"
+        schema, STATUS_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    out = f"{store}/event_versions"
     writer = events.writeStream.format("parquet").option("path", out).outputMode("append")
     _run_available(writer, f"{store}/_checkpoint")
-    return stored(spark, out, StructType.fromDDL(EVENT_SCHEMA))
+    versions_ = stored(spark, out, StructType.fromDDL(schema))
+    latest = versions_.groupBy("run_id").agg(F.max("version").alias("version"))
+    return versions_.join(latest, ["run_id", "version"]).filter("event IS NOT NULL").drop("version")
 
 
 # ---------------------------------------------------------------- structure feed with per-series anchors

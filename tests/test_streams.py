@@ -3,7 +3,9 @@
 import os
 import tempfile
 
+import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
@@ -53,6 +55,21 @@ def test_status_stream_equals_batch_events(spark, data_dir):
     assert got.filter(F.col("event") == "stalled").count() >= 1
 
 
+@pytest.mark.parametrize("n_files", [2, 7])
+def test_status_stream_takes_lines_in_any_order_and_resumes(spark, data_dir, n_files):
+    t = pq.read_table(os.path.join(data_dir, "sf0.001", "log_lines.parquet"))
+    shuffled = t.take(np.random.default_rng(n_files).permutation(t.num_rows))
+    src, store = tempfile.mkdtemp(prefix="status-random-"), tempfile.mkdtemp(prefix="status-store-")
+    step = (t.num_rows + n_files - 1) // n_files
+    for k in range(n_files):
+        pq.write_table(shuffled.slice(k * step, step), os.path.join(src, f"part-{k:03d}.parquet"))
+        if k == n_files // 2:
+            runner.stream_run_status(spark, src, store, nsw=5, idle_timeout_s=600, max_files=1)
+    got = runner.stream_run_status(spark, src, store, nsw=5, idle_timeout_s=600, max_files=1)
+    lines = live.dedupe_lines(spark.read.parquet(os.path.join(data_dir, "sf0.001", "log_lines.parquet")))
+    assert_same_rows(got, live.run_status_events(lines, nsw=5, idle_timeout_s=600).toPandas(), ["run_id", "line_no", "event"])
+
+
 def test_structure_stream_equals_batch_after_restart(spark, data_dir):
     src, _ = _chunks(data_dir, "geometries", 3)
     later = sorted(os.listdir(src))[-1]
@@ -69,7 +86,6 @@ def test_structure_stream_equals_batch_after_restart(spark, data_dir):
 
 def test_live_tables_equal_batch_when_lines_arrive_in_random_order(spark, data_dir):
     t = pq.read_table(os.path.join(data_dir, "sf0.001", "log_lines.parquet"))
-    import numpy as np
     order = np.random.default_rng(11).permutation(t.num_rows)
     shuffled = t.take(order)
     src = tempfile.mkdtemp(prefix="stream-random-")
