@@ -39,6 +39,11 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c: str | Column) -> Column:
+    """Remove white space of any kind from both ends."""
+    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+
+
 def to_double(c: str | Column) -> Column:
     """Parse a Fortran-style number; anything unreadable, NaN or infinite becomes NULL."""
     x = F.regexp_replace(F.trim(col(c)), "[dD]", "E").try_cast("double")

@@ -121,7 +121,7 @@ def outcar_frames(lines: DataFrame) -> DataFrame:
         _first_after_fe(F.col("totens")).alias("free_energy"),
         _first_after_fe(F.col("sigmas")).alias("energy"),
         stress_voigt(F.col("kb")).alias("stress"),
-        "_cell", "_atoms", "_r2", "dlv",
+        "_cell", "_atoms", "_r1", "_r2", "dlv",
     )
     g = g.withColumn("cell", F.when(F.size("_cell") > 0, F.col("_cell")))
     g = g.withColumn("positions", F.transform("_atoms", lambda v: F.slice(v, 1, 3)))
@@ -129,7 +129,9 @@ def outcar_frames(lines: DataFrame) -> DataFrame:
     complete = (F.col("step").isNotNull() & F.col("free_energy").isNotNull() & F.col("energy").isNotNull()
                 & F.coalesce(F.forall("stress", lambda x: x.isNotNull()), F.lit(False))
                 & (F.size("_cell") == 3) & _all_rows_full(F.col("_cell"), 3)
-                & F.col("_r2").isNotNull() & (F.size("_atoms") > 0) & _all_rows_full(F.col("_atoms"), 6))
+                & F.col("_r2").isNotNull() & (F.size("_atoms") > 0)
+                # every line of the table must have been readable
+                & (F.size("_atoms") == F.col("_r2") - F.col("_r1") - 1) & _all_rows_full(F.col("_atoms"), 6))
     g = g.withColumn("complete", complete)
     block = F.row_number().over(Window.partitionBy("run_id", "step").orderBy("fc_line"))
     return g.select("run_id", "step", block.cast("int").alias("block"), "origin", "free_energy", "energy",

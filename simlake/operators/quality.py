@@ -16,7 +16,7 @@ OUTCAR_MIN_MARKER_LINES = 5
 # Settings the interactive calculator needs, and the defaults it starts from.
 MANDATORY = {"potim": "0", "ibrion": "-1", "iwavpr": "11", "interactive": "true", "ediffg": "0", "isif": "3"}
 DEFAULTS = {"nsw": "2000", "isym": "0"}
-LAYERS = ["default", "incar", "kpoints", "saved_params", "overrides", "mandatory"]
+LAYERS = ["defaults", "incar", "kpoints", "saved_params", "overrides", "mandatory"]
 
 GRADES = ["incompatible", "minimal_support", "partial_pass", "all_pass"]
 
@@ -108,7 +108,7 @@ def settings_layers(run_files: DataFrame, files: DataFrame, inputs: DataFrame) -
     inp = (inputs.filter(F.col("layer").isin("incar", "kpoints"))
            .select("run_id", "key", "value", "layer",
                    F.when(F.col("layer") == "incar", 1).otherwise(2).alias("rank"), F.lit(0).alias("sub")))
-    return (const(DEFAULTS, "default").unionByName(inp)
+    return (const(DEFAULTS, "defaults").unionByName(inp)
             .unionByName(_json_layer(files, "saved_params", 3))
             .unionByName(_json_layer(files, "overrides", 4))
             .unionByName(const(MANDATORY, "mandatory")))
@@ -133,7 +133,12 @@ def validate_params(layers: DataFrame, overwrite: bool = True) -> DataFrame:
     below = (layers.filter(F.col("layer") != "mandatory").groupBy("run_id", "key")
              .agg(F.max_by("value", F.struct("rank", "sub")).alias("found")))
     merged = merge_params(layers)
-    mand = (merged.filter("conflict").join(below, ["run_id", "key"], "left")
+    # The highest lower layer whose value differs from the mandatory one.
+    wrong = (layers.filter(F.col("layer") != "mandatory")
+             .join(merged.filter("conflict").select("run_id", "key", F.col("value").alias("needed")), ["run_id", "key"])
+             .filter(_typed(F.col("value")) != _typed(F.col("needed")))
+             .groupBy("run_id", "key").agg(F.max_by("value", F.struct("rank", "sub")).alias("found")))
+    mand = (merged.filter("conflict").join(wrong, ["run_id", "key"], "left")
             .select("run_id", F.lit("mandatory").alias("rule"), "key", "found",
                     F.col("value").alias("effective_value"),
                     F.lit("warning" if overwrite else "error").alias("severity")))

@@ -20,6 +20,7 @@ from simlake.operators.stdout import stdout_frames, stdout_lines
 from simlake.operators.xml import xml_frames
 
 SOURCES = ["xml", "outcar", "stdout"]
+NOT_CHOSEN = 9
 _CANDIDATE = ["run_id", "step", "priority", "source", "origin", "free_energy", "energy", "forces", "stress",
               "complete", "evidence_line"]
 
@@ -35,12 +36,12 @@ def frame_candidates(lines: DataFrame, files: DataFrame, inputs: DataFrame) -> D
     """All frames of all three sources in one shape, with a priority (1 xml, 2 outcar, 3 stdout).
 
     Stdout frames are taken from the run's last session only, since OUTCAR and XML are
-    rewritten by every restart. XML is left out for runs with the ML force field on.
+    rewritten by every restart. XML frames of runs with the ML force field on are listed
+    with priority ``NOT_CHOSEN``: they show the file's progress but are never a result.
     """
     ml = mlff_flags(inputs)
     x = (xml_frames(files).join(ml, "run_id", "left")
-         .filter(~F.coalesce(F.col("mlff_on"), F.lit(False)))
-         .select("run_id", "step", F.lit(1).alias("priority"), F.lit("xml").alias("source"),
+         .select("run_id", "step", F.when(F.col("mlff_on"), NOT_CHOSEN).otherwise(1).alias("priority"), F.lit("xml").alias("source"),
                  F.lit("dft").alias("origin"), "free_energy", "energy", "forces", "stress",
                  (F.col("free_energy").isNotNull() & F.col("energy").isNotNull()
                   & (F.coalesce(F.size("forces"), F.lit(0)) > 0)).alias("complete"),
@@ -78,7 +79,7 @@ def reconcile_step_results(candidates: DataFrame) -> tuple[DataFrame, DataFrame]
     stress = F.min_by(F.struct("stress", "source"),
                       F.when(F.col("complete") & (F.col("priority") <= 2) & F.col("stress").isNotNull(),
                              F.col("priority")))
-    g = candidates.groupBy("run_id", "step").agg(
+    g = candidates.filter(F.col("priority") < NOT_CHOSEN).groupBy("run_id", "step").agg(
         best.alias("b"), stress.alias("s"),
         F.min_by(F.struct("source", "evidence_line"), "priority").alias("seen"))
     results = (g.filter(F.col("b").isNotNull())

@@ -77,6 +77,7 @@ def cpu_usage(captures: DataFrame, samples: DataFrame, names: list[str] | None =
     kept snapshot and every name, NULL where no process of that exact name was seen."""
     names = names or DEFAULT_NAMES
     snaps = (capture_lines(captures).select("capture_id", "n_snapshots").distinct()
+             .filter("n_snapshots >= 2")  # the last snapshot is never complete
              .select("capture_id", F.explode(F.sequence(F.lit(0), F.col("n_snapshots") - 2)).alias("snapshot")))
     name_df = captures.sparkSession.createDataFrame([(n,) for n in names], "name string")
     grid = pair_with(snaps, name_df, ["capture_id", "snapshot"])

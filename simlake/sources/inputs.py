@@ -21,8 +21,8 @@ def read_run_inputs(lines: DataFrame) -> DataFrame:
     incar = l.filter(F.col("kind") == "incar").withColumn("_body", F.regexp_replace("line", r"[!#].*$", ""))
     incar = (incar.filter(F.col("_body").contains("="))
              .select("run_id", "line_no",
-                     F.lower(F.trim(F.substring_index("_body", "=", 1))).alias("key"),
-                     F.trim(F.expr("substr(_body, instr(_body, '=') + 1)")).alias("value"))
+                     F.lower(T.strip(F.substring_index("_body", "=", 1))).alias("key"),
+                     T.strip(F.expr("substr(_body, instr(_body, '=') + 1)")).alias("value"))
              .filter(F.col("key") != ""))
     incar = (incar.groupBy("run_id", "key").agg(F.max_by("value", "line_no").alias("value"))
              .select("run_id", F.lit("incar").alias("layer"), "key", F.lit(None).cast("int").alias("file_idx"),

@@ -2,10 +2,11 @@
 
 from pyspark.sql import functions as F
 
-from fixtures import outcar_block, outcar_text, run_files, stdout_text
-from simlake.operators import outcar, reconcile, stdout
+from fixtures import T0, outcar_block, outcar_text, run_files, stdout_text
+from simlake.operators import outcar, quality, reconcile, stdout, telemetry
 from simlake.plans.archive import Archive
 from simlake.sources import archive as src
+from simlake.sources import inputs
 
 F1 = [(0.1, -0.2, 0.3), (-0.4, 0.5, -0.6)]
 F2 = [(0.01, -0.02, 0.03), (-0.04, 0.05, -0.06)]
@@ -140,3 +141,30 @@ def test_quality_trend_counts_runs_by_day_of_last_change(spark):
     rows = {str(r.day): r for r in quality.run_quality_trend(rf, grades).collect()}
     assert (rows["2026-01-05"].n_incompatible, rows["2026-01-05"].n_runs) == (1, 1)
     assert (rows["2026-01-06"].n_all_pass, rows["2026-01-06"].n_partial_pass, rows["2026-01-06"].all_pass_share) == (1, 1, 0.5)
+
+
+def test_only_one_carriage_return_is_dropped_and_tabs_are_trimmed(spark):
+    a = Archive(run_files(spark, [("r1", "incar", "ENCUT\t=\t400\t\r\r\nNSW = 2\r\n")]))
+    assert [r.line for r in a.lines.orderBy("line_no").collect()] == ["ENCUT\t=\t400\t\r", "NSW = 2"]
+    assert {r.key: r.value for r in inputs.read_run_inputs(a.lines).collect()} == {"encut": "400", "nsw": "2"}
+
+
+def test_outcar_frame_with_an_unreadable_atom_is_incomplete(spark):
+    good = outcar_text([outcar_block(1, POS, F1, -10.0, -11.0)])
+    cut = good.replace("0.100000", "********")
+    rows = outcar.outcar_frames(Archive(run_files(spark, [("r1", "outcar", good), ("r2", "outcar", cut)])).lines).collect()
+    assert {r.run_id: r.complete for r in rows} == {"r1": True, "r2": False}
+
+
+def test_violation_shows_the_lower_value_that_differs(spark):
+    layers = spark.createDataFrame(
+        [("r1", "ibrion", "2", "incar", 1, 0), ("r1", "ibrion", "-1", "overrides", 4, 0), ("r1", "ibrion", "-1", "mandatory", 5, 0)],
+        "run_id string, key string, value string, layer string, rank int, sub int")
+    assert [(r.rule, r.found, r.effective_value) for r in quality.validate_params(layers).collect()] == [("mandatory", "2", "-1")]
+
+
+def test_captures_with_fewer_than_two_snapshots_have_no_usage(spark):
+    text = "top - 12:00:00\n  PID USER %CPU COMMAND\n"
+    captures = spark.createDataFrame([(1, "h", T0, 0.1, text), (2, "h", T0, 0.1, "")], "capture_id long, host string, started_at timestamp, interval_s double, text string")
+    samples, _ = telemetry.cpu_usage(captures)
+    assert telemetry.cpu_usage(captures, samples).count() == 0
