@@ -166,5 +166,5 @@ def test_violation_shows_the_lower_value_that_differs(spark):
 def test_captures_with_fewer_than_two_snapshots_have_no_usage(spark):
     text = "top - 12:00:00\n  PID USER %CPU COMMAND\n"
     captures = spark.createDataFrame([(1, "h", T0, 0.1, text), (2, "h", T0, 0.1, "")], "capture_id long, host string, started_at timestamp, interval_s double, text string")
-    samples, _ = telemetry.cpu_usage(captures)
+    samples, _ = telemetry.cpu_readings(captures)
     assert telemetry.cpu_usage(captures, samples).count() == 0
