@@ -61,7 +61,7 @@ def test_nearest_vectors_equal_brute_force(spark):
         assert np.allclose([d for d, _ in got[q]], [d for d, _ in want])
 
 
-def test_tokens_equal_the_reference_encoder_and_decode_back(spark, texts):
+def test_tokens_equal_tiktoken_and_decode_back(spark, texts):
     tokens = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], jobs.VOCABULARY))
     encoder = tiktoken.Encoding("test", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
     rows = ODD + [(20, "a\u00a0b  \n\n c 12345 ''s <|endoftext|> \U0001f600 漢字 \x00"), (21, "x" * 5000)]
