@@ -259,6 +259,13 @@ def union_results(spark: SparkSession, root: str) -> DataFrame:
     return sweeps.union_results(read_table(spark, root, "sweep_results"), _archive(spark, root).summary())
 
 
+def sweep_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Every combination of the log's systems, sizes, samples and methods, with a stable key."""
+    sweep = read_table(spark, root, "sweep_results")
+    dimensions = ["system", "n_atoms", "sample", "method"]
+    return sweeps.sweep_grid(*[sweep.select(d).distinct() for d in dimensions]).select("task_key", *dimensions)
+
+
 def pending_work(spark: SparkSession, root: str) -> DataFrame:
     """Every sweep task marked cached or still to do."""
     return sweeps.pending_work(read_table(spark, root, "sweep_results"))

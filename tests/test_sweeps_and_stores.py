@@ -1,5 +1,6 @@
 """Sweep jobs, resumable stores and incremental archive ingest."""
 
+import itertools
 import datetime as dt
 import os
 import tempfile
@@ -12,6 +13,7 @@ from simlake.operators import reconcile, sweeps
 from simlake.plans.archive import Archive
 from simlake.sinks import append_new
 from simlake.streaming import runner
+from simlake.plans import jobs
 
 SWEEP_DDL = ("result_id bigint, system string, sample int, method string, run_id string, n_atoms int, "
              "energy double, n_steps int, n_scf int, wall_s double, error string, finished_at timestamp")
@@ -99,3 +101,13 @@ def test_a_live_lock_of_another_writer_refuses_and_a_stale_one_does_not(spark):
     os.utime(other, (old, old))
     assert append_new(spark, df, store, sweeps.KEY, "method").count() == 6
     assert os.path.exists(other)
+
+
+def test_sweep_grid_has_every_combination_once_with_its_own_key(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    log = spark.read.parquet(os.path.join(folder, "sweep_results.parquet")).toPandas()
+    names = ["system", "n_atoms", "sample", "method"]
+    grid = jobs.sweep_grid(spark, folder).toPandas()
+    want = set(itertools.product(*[log[n].unique().tolist() for n in names]))
+    assert set(grid[names].itertuples(index=False, name=None)) == want
+    assert len(grid) == len(want) == grid["task_key"].nunique()
