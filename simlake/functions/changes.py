@@ -48,9 +48,9 @@ def _same_shape_close(a: np.ndarray | None, b: np.ndarray | None, within: float,
 class ChangeTracker:
     """Anchor of one series and the change test against it."""
 
-    def __init__(self, cell_tolerance: float = DEFAULT_CELL_TOLERANCE, anchor: dict | None = None):
+    def __init__(self, cell_tolerance: float = DEFAULT_CELL_TOLERANCE):
         self.cell_tolerance = cell_tolerance
-        self.anchor = anchor
+        self.anchor: dict | None = None
 
     def observe(self, structure_id, symbols, cell, pbc, positions) -> tuple[str, list[str], int | None]:
         """Classify one structure; returns (action, changed fields, anchor id compared with)."""
@@ -78,22 +78,5 @@ class ChangeTracker:
         self.anchor = {"id": structure_id, "symbols": symbols, "cell": cel, "pbc": pbc, "positions": pos}
         return RECOMPUTE, changed, anchor_id
 
-    def state(self) -> tuple:
-        """The anchor as plain values, for keyed streaming state."""
-        a = self.anchor
-        if a is None:
-            return (None, None, None, None, None)
-        mat = (lambda m: None if m is None else m.tolist())
-        return (a["id"], a["symbols"], mat(a["cell"]), a["pbc"], mat(a["positions"]))
-
-    @classmethod
-    def from_state(cls, values: tuple, cell_tolerance: float = DEFAULT_CELL_TOLERANCE) -> "ChangeTracker":
-        sid, symbols, cell, pbc, positions = values
-        if sid is None:
-            return cls(cell_tolerance)
-        anchor = {"id": sid, "symbols": list(symbols), "cell": _matrix(cell),
-                  "pbc": None if pbc is None else list(pbc), "positions": _matrix(positions)}
-        return cls(cell_tolerance, anchor)
-
 
 ship_with_tasks(__name__)

@@ -35,16 +35,36 @@ def work_dir(spark: SparkSession) -> str:
     return d
 
 
-def store_path(spark: SparkSession, job: str, source_root: str) -> str:
+def store_path(spark: SparkSession, job: str, source_root: str, *settings: object) -> str:
     """Folder for the stored tables of ``job`` run over the input at ``source_root``.
 
-    Each input location gets its own folder, so rerunning a job over the same input
-    resumes from what it stored before.
+    Each input location, with each choice of the job's ``settings``, gets its own folder,
+    so rerunning a job over the same input resumes from what it stored before.
     """
-    tag = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
+    identity = repr((os.path.abspath(source_root), *settings))
+    tag = hashlib.sha1(identity.encode()).hexdigest()[:12]
     return f"{work_dir(spark)}/simlake/{job}/{tag}"
 
 
+def _status(spark: SparkSession, path: str):
+    """File status of ``path``, None if nothing is there."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p) if fs.exists(p) else None
+
+
+def stream_store(spark: SparkSession, job: str, root: str, name: str, *settings: object) -> str:
+    """Folder for the stored tables of a streaming ``job`` over table ``name`` under ``root``.
+
+    A landing folder grows, and the job goes on where it stopped. A table stored as one
+    file is another input once the file is replaced, and starts anew.
+    """
+    found = _status(spark, os.path.join(root, f"{name}.parquet"))
+    one_file = found is not None and not found.isDirectory()
+    version = (found.getLen(), found.getModificationTime()) if one_file else ()
+    return store_path(spark, job, root, *version, *settings)
+
+
 def stream_source(spark: SparkSession, root: str, name: str) -> str:
     """Path to read table ``name`` under ``root`` as a file stream.
 
@@ -54,10 +74,8 @@ def stream_source(spark: SparkSession, root: str, name: str) -> str:
     """
     use_safe_settings(spark)
     path = os.path.join(root, f"{name}.parquet")
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(p) and fs.getFileStatus(p).isDirectory():
+    found = _status(spark, path)
+    if found is not None and found.isDirectory():
         return path
     return path[:-1] + "[" + path[-1] + "]"
 

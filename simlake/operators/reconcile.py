@@ -135,6 +135,16 @@ def first_converged_step(stats: DataFrame, scf_steps: DataFrame, fmax: float = 0
                     .alias("scf_to_reach")))
 
 
+def in_user_order(values: str, resort: str = "resort") -> tuple[F.Column, F.Column]:
+    """A per-atom array put from file order into the user's order, user[j] = file[resort[j]],
+    and whether ``resort`` fits the array; if it doesn't, the order stays."""
+    n = F.size(values)
+    fits = (F.col(resort).isNotNull() & (F.size(resort) == n)
+            & F.forall(resort, lambda i: i.isNotNull() & (i >= 0) & (i < n)))
+    fits = F.coalesce(fits, F.lit(False))
+    return F.when(fits, F.transform(resort, lambda i: F.get(F.col(values), i))).otherwise(F.col(values)), fits
+
+
 def restore_atom_order(results: DataFrame, sorts: DataFrame) -> DataFrame:
     """Per-atom forces in the user's atom order: user[j] = file[resort[j]].
 
@@ -142,12 +152,8 @@ def restore_atom_order(results: DataFrame, sorts: DataFrame) -> DataFrame:
     keep file order and report permuted = false.
     """
     r = results.select("run_id", "step", "forces").join(sorts, "run_id", "left")
-    n = F.size("forces")
-    usable = (F.col("resort").isNotNull() & (F.size("resort") == n)
-              & F.forall("resort", lambda i: i.isNotNull() & (i >= 0) & (i < n)))
-    r = r.withColumn("permuted", F.coalesce(usable, F.lit(False)))
-    user = F.when(F.col("permuted"), F.transform("resort", lambda i: F.col("forces")[i])).otherwise(F.col("forces"))
-    r = r.select("run_id", "step", "permuted", F.posexplode(user).alias("atom_idx", "f"))
+    user, permuted = in_user_order("forces")
+    r = r.select("run_id", "step", permuted.alias("permuted"), F.posexplode(user).alias("atom_idx", "f"))
     return r.select("run_id", "step", F.col("atom_idx").cast("int"), F.col("f")[0].alias("fx"),
                     F.col("f")[1].alias("fy"), F.col("f")[2].alias("fz"), "permuted")
 

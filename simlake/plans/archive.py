@@ -46,7 +46,7 @@ class Archive:
 
     @cached_property
     def structures_and_rejects(self) -> tuple[DataFrame, DataFrame]:
-        return read_structures(self.lines)
+        return read_structures(self.lines, self.files)
 
     @cached_property
     def xml(self) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from simlake.io import materialize, read_table, store_path, stream_source
+from simlake.io import materialize, read_table, store_path, stream_source, stream_store
 from simlake.operators import exports, outcar, quality, reconcile, scoring, stdout, structures, sweeps, telemetry
 from simlake.plans.archive import Archive, write_archive, write_table
 from simlake.sinks import append_new
@@ -22,6 +22,13 @@ def _archive(spark: SparkSession, root: str) -> Archive:
     return Archive(read_table(spark, root, "run_files"))
 
 
+def _keep_rejects(spark: SparkSession, root: str, job: str, found: tuple[DataFrame, DataFrame]) -> DataFrame:
+    """Store the rejects of a job's (rows, rejects) and return the rows."""
+    rows, rejects = found
+    write_table(spark, rejects, f"{store_path(spark, job, root)}/rejects", by_run=False)
+    return rows
+
+
 # ---------------------------------------------------------------- archive: files and lines
 
 def run_file_catalog(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +84,7 @@ def run_timings(spark: SparkSession, root: str) -> DataFrame:
 
 def read_structures(spark: SparkSession, root: str) -> DataFrame:
     """The structure of every archived POSCAR, atoms in file order."""
-    return _archive(spark, root).structures_and_rejects[0]
+    return _keep_rejects(spark, root, "read_structures", _archive(spark, root).structures_and_rejects)
 
 
 def read_run_inputs(spark: SparkSession, root: str) -> DataFrame:
@@ -291,7 +298,7 @@ def sweep_benchmark_report(spark: SparkSession, root: str, baseline: str = sweep
 def cpu_samples(spark: SparkSession, root: str, names: list[str] | None = None,
                 discard_pids: list[int] | None = None) -> DataFrame:
     """Per-process CPU readings of the chosen programs from every capture."""
-    return telemetry.cpu_readings(read_table(spark, root, "top_captures"), names, discard_pids)[0]
+    return _keep_rejects(spark, root, "cpu_samples", telemetry.cpu_readings(read_table(spark, root, "top_captures"), names, discard_pids))
 
 
 def cpu_usage(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
@@ -315,7 +322,7 @@ def window_cpu_report(spark: SparkSession, root: str, names: list[str] | None =
 
 def parse_status_reports(spark: SparkSession, root: str) -> DataFrame:
     """Platform test reports as (platform, version, third-party flag, state) rows."""
-    return telemetry.parse_status_reports(read_table(spark, root, "status_reports"))[0]
+    return _keep_rejects(spark, root, "parse_status_reports", telemetry.parse_status_reports(read_table(spark, root, "status_reports")))
 
 
 def status_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -332,7 +339,7 @@ def _geo(spark: SparkSession, root: str) -> DataFrame:
 
 def to_fractional(spark: SparkSession, root: str) -> DataFrame:
     """Fractional coordinates of every structure with a usable cell, wrapped into [0, 1)."""
-    return structures.to_fractional(_geo(spark, root))[0]
+    return _keep_rejects(spark, root, "to_fractional", structures.to_fractional(_geo(spark, root)))
 
 
 def species_order(spark: SparkSession, root: str) -> DataFrame:
@@ -352,7 +359,7 @@ def measure_geometry(spark: SparkSession, root: str) -> DataFrame:
 
 def interpolate_images(spark: SparkSession, root: str) -> DataFrame:
     """Evenly spaced images between the two ends of every path."""
-    return structures.interpolate_images(read_table(spark, root, "image_pairs"), _geo(spark, root))[0]
+    return _keep_rejects(spark, root, "interpolate_images", structures.interpolate_images(read_table(spark, root, "image_pairs"), _geo(spark, root)))
 
 
 def augment_structures(spark: SparkSession, root: str, n: int = 5, stdev: float = 0.1,
@@ -375,7 +382,7 @@ def series_reuse_savings(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- live logs and streams
 
 def _live(spark: SparkSession, root: str, job: str, tables: list[str]) -> str:
-    store = store_path(spark, job, root)
+    store = stream_store(spark, job, root, "log_lines")
     runner.live_pipeline(spark, stream_source(spark, root, "log_lines"), store, tables)
     return store
 
@@ -409,20 +416,21 @@ def stream_run_status(spark: SparkSession, root: str, nsw: int = live.DEFAULT_NS
                       idle_timeout_s: float = live.DEFAULT_IDLE_TIMEOUT_S) -> DataFrame:
     """Lifecycle events of live runs: started, restarted, step limit, finished, failed, stalled."""
     return runner.stream_run_status(spark, stream_source(spark, root, "log_lines"),
-                                    store_path(spark, "stream_run_status", root), nsw, idle_timeout_s)
+                                    stream_store(spark, "stream_run_status", root, "log_lines", nsw, idle_timeout_s),
+                                    nsw, idle_timeout_s)
 
 
 def stream_changed_structures(spark: SparkSession, root: str,
                               cell_tolerance: float = structures.DEFAULT_CELL_TOLERANCE) -> DataFrame:
     """Structures of a structure feed that differ from their series' anchor, or are invalid."""
-    return runner.stream_changed_structures(spark, stream_source(spark, root, "geometries"),
-                                            store_path(spark, "stream_changed_structures", root), cell_tolerance)
+    store = stream_store(spark, "stream_changed_structures", root, "geometries", cell_tolerance)
+    return runner.stream_changed_structures(spark, stream_source(spark, root, "geometries"), store, cell_tolerance)
 
 
 def incremental_archive_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Keep lines, results and final results current as run files land; report finals."""
     t = runner.incremental_archive(spark, stream_source(spark, root, "run_files"),
-                                   store_path(spark, "incremental_archive_ingest", root))
+                                   stream_store(spark, "incremental_archive_ingest", root, "run_files"))
     return reconcile.archive_final_results(t["final"])
 
 
@@ -452,35 +460,25 @@ def export_inputs(spark: SparkSession, root: str) -> DataFrame:
     return exports.export_inputs(structs, params, f"{store_path(spark, 'export_inputs', root)}/inputs")[0]
 
 
-def prepare_remote_inputs(spark: SparkSession, root: str, overwrite: bool = True) -> DataFrame:
-    """Per archived run: recover the structure and merged settings, validate them, and
-    write species-ordered inputs for runs without errors; report what was prepared."""
+def prepare_remote_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """The input files a remote driver needs to go on with every archived run: its merged
+    settings, k-point mesh, species-ordered structure and atom permutation.
+
+    Atoms are put into the user's order first. Settings violations and runs without a
+    usable structure are stored beside the files; a violation doesn't hold a run back.
+    """
     a = _archive(spark, root)
-    structs = materialize(a.structures_and_rejects[0])
-    merged = materialize(quality.merge_params(a.layers))
-    violations = quality.validate_params(a.layers, overwrite)
-    counts = violations.groupBy("run_id").agg(F.count_if(F.col("severity") == "warning").alias("n_warnings"),
-                                              F.count_if(F.col("severity") == "error").alias("n_errors"))
-    runs = a.run_files.select("run_id").distinct()
-    status = (runs.join(structs.select("run_id", F.size("symbols").alias("n_atoms")), "run_id", "left")
-              .join(merged.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_settings")), "run_id", "left")
-              .join(counts, "run_id", "left"))
-    status = status.select("run_id", F.col("n_atoms").cast("int"),
-                           F.coalesce("n_settings", F.lit(0)).alias("n_settings"),
-                           F.coalesce("n_warnings", F.lit(0)).alias("n_warnings"),
-                           F.coalesce("n_errors", F.lit(0)).alias("n_errors"))
-    status = materialize(status.withColumn("ready", F.col("n_atoms").isNotNull() & (F.col("n_errors") == 0)))
-    ready = status.filter("ready").select("run_id")
-    stored, rejects = exports.export_inputs(structs.join(ready, "run_id", "left_semi"),
-                                            merged.select("run_id", "key", "value"),
-                                            f"{store_path(spark, 'prepare_remote_inputs', root)}/inputs")
-    written = stored.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_files"))
-    return (status.join(written, "run_id", "left").join(rejects, "run_id", "left")
-            .select("run_id", "n_atoms", "n_settings", "n_warnings", "n_errors",
-                    (F.col("ready") & F.col("reason").isNull()).alias("ready"),
-                    F.coalesce("n_files", F.lit(0)).alias("n_files"),
-                    F.coalesce("reason", F.when(F.col("n_atoms").isNull(), "no_structure")
-                               .when(F.col("n_errors") > 0, "invalid_settings")).alias("reason")))
+    store = store_path(spark, "prepare_remote_inputs", root)
+    write_table(spark, quality.validate_params(a.layers), f"{store}/violations", by_run=False)
+    atoms = a.structures_and_rejects[0].join(a.sorts.select("run_id", "resort"), "run_id", "left")
+    symbols, positions = (reconcile.in_user_order(c)[0].alias(c) for c in ("symbols", "positions"))
+    structs = materialize(atoms.select("run_id", "cell", symbols, positions))
+    files, rejects = exports.export_inputs(
+        structs, quality.merge_params(a.layers).select("run_id", "key", "value"), f"{store}/inputs")
+    missing = a.run_files.select("run_id").distinct().join(structs, "run_id", "left_anti")
+    write_table(spark, rejects.unionByName(missing.withColumn("reason", F.lit("no_structure"))),
+                f"{store}/rejects", by_run=False)
+    return files
 
 
 def score_structures(spark: SparkSession, root: str, model_factory=scoring.pair_potential,

@@ -42,11 +42,12 @@ def read_run_inputs(lines: DataFrame) -> DataFrame:
     return incar.unionByName(kp).unionByName(srt)
 
 
-def read_structures(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_structures(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse every current POSCAR into (run_id, cell, pbc, symbols, positions) in file order.
 
-    Returns the structures and the rejects of malformed files (too few atom lines or
-    unreadable numbers).
+    Returns the structures and the rejects of malformed files: each readable file of
+    ``files`` that gives no structure, be it empty, short of atom lines or without
+    readable numbers.
     """
     p = complete_lines(lines, "poscar")
     ln = F.col("line_no")
@@ -81,11 +82,11 @@ def read_structures(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
           & (F.size("_xyz") == F.col("n_atoms"))
           & F.forall("_xyz", lambda v: (F.size(v) == 3) & F.forall(v, lambda x: x.isNotNull()))
           & F.col("mode").isNotNull())
-    g = g.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    good = g.filter("_ok").select("run_id", "cell", F.array(F.lit(True), F.lit(True), F.lit(True)).alias("pbc"),
-                                  symbols.alias("symbols"), positions.alias("positions"))
-    bad = g.filter(~F.col("_ok")).select("run_id", F.lit("poscar").alias("kind"), F.lit(0).alias("line_no"),
-                                         F.lit("malformed").alias("reason"))
+    good = g.filter(ok).select("run_id", "cell", F.array(F.lit(True), F.lit(True), F.lit(True)).alias("pbc"),
+                                symbols.alias("symbols"), positions.alias("positions"))
+    readable = files.filter((F.col("kind") == "poscar") & F.col("text").isNotNull()).select("run_id")
+    bad = readable.join(good, "run_id", "left_anti").select(
+        "run_id", F.lit("poscar").alias("kind"), F.lit(0).alias("line_no"), F.lit("malformed").alias("reason"))
     return good, bad
 
 

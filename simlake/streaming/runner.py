@@ -18,9 +18,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from simlake.functions import text as T
 from simlake.io import materialize
-from simlake.functions.changes import DEFAULT_CELL_TOLERANCE, INVALID, RECOMPUTE, ChangeTracker
+from simlake.functions.changes import INVALID, RECOMPUTE
 from simlake.plans.archive import Archive
-from simlake.operators import reconcile
+from simlake.operators import reconcile, structures
 from simlake.session import ship_with_tasks
 from simlake.sinks import stored
 from simlake.streaming import live
@@ -46,6 +46,7 @@ LIVE_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 SESSION_TABLES = ("sessions", "steps")
 TOUCHED_SESSIONS = "touched_sessions"
+ARRIVAL_SCHEMA = StructType([STORED_LINE_SCHEMA[c] for c in (*live.LINE_KEY, "first_arrival")])
 BANNER_SCHEMA = StructType([StructField("run_id", StringType()), StructField("line_no", LongType())])
 
 
@@ -59,21 +60,34 @@ def _run_available(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def stored_lines(spark: SparkSession, store: str) -> DataFrame:
-    """The deduplicated line store: one row per (run_id, line_no)."""
+def landed_lines(spark: SparkSession, store: str) -> DataFrame:
+    """One row per (run_id, line_no) as the first batch that held the line stored it."""
     return versions(spark, f"{store}/lines", STORED_LINE_SCHEMA).drop("batch_id")
 
 
+def stored_lines(spark: SparkSession, store: str) -> DataFrame:
+    """The deduplicated line store: one row per (run_id, line_no), with the earliest
+    arrival among all copies, also those delivered by later batches."""
+    again = (versions(spark, f"{store}/arrivals", ARRIVAL_SCHEMA).groupBy(*live.LINE_KEY)
+             .agg(F.min("first_arrival").alias("_again")))
+    return (landed_lines(spark, store).join(again, live.LINE_KEY, "left")
+            .withColumn("first_arrival", F.least("first_arrival", "_again"))
+            .select(*STORED_LINE_SCHEMA.fieldNames()))
+
+
 def _land(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> DataFrame:
     """Store the batch's lines whose key no earlier batch stored, and their banner lines;
-    return the first new line of every run that got new lines."""
+    of known lines store the arrival alone. Return the first new line of every run that
+    got new lines."""
     new = live.dedupe_lines(batch).withColumn("_b", run_bucket()).cache()
     buckets = [r[0] for r in new.select("_b").distinct().collect()]
     have = (versions(spark, f"{store}/lines", STORED_LINE_SCHEMA, keep_bucket=True)
             .filter((F.col("batch_id") < batch_id) & F.col("run_bucket").isin(buckets))
             .select(*live.LINE_KEY))
     fresh = new.join(have, live.LINE_KEY, "left_anti").drop("_b").cache()
-    write_version(fresh.select(*STORED_LINE_SCHEMA.fieldNames()), f"{store}/lines", batch_id, by_run=True)
+    write_version(fresh.select(*STORED_LINE_SCHEMA.fieldNames()), f"{store}/lines", batch_id, by="run_id")
+    write_version(new.join(have, live.LINE_KEY, "left_semi").select(*ARRIVAL_SCHEMA.fieldNames()),
+                  f"{store}/arrivals", batch_id)
     write_version(fresh.filter(live.is_banner(F.col("line"))).select("run_id", "line_no"),
                   f"{store}/banners", batch_id)
     firsts = materialize(fresh.groupBy("run_id").agg(F.min("line_no").alias("_first")))
@@ -98,7 +112,7 @@ def _from_earliest_session(spark: SparkSession, store: str, firsts: DataFrame) -
     start = start.select("run_id", (F.col("_s") - 1).cast("int").alias(live.SESSION_OFFSET),
                          F.when(F.col("_s") > 1, F.element_at("_banners", F.col("_s"))).otherwise(F.lit(0))
                          .cast("bigint").alias("_start"))
-    return (stored_lines(spark, store).join(start, "run_id")
+    return (landed_lines(spark, store).join(start, "run_id")
             .filter(F.col("line_no") >= F.col("_start")).drop("_start"))
 
 
@@ -122,7 +136,7 @@ def live_pipeline(spark: SparkSession, source: str, store: str, tables: list[str
             steps = live_table(spark, store, "steps").join(firsts, "run_id", "left_semi")
             write_version(live.latest_results(steps), f"{store}/latest", batch_id)
         if "cycles" in wanted:
-            lines = stored_lines(spark, store).join(firsts, "run_id", "left_semi")
+            lines = landed_lines(spark, store).join(firsts, "run_id", "left_semi")
             write_version(live.live_scf_cycles(lines), f"{store}/cycles", batch_id)
 
     writer = read_stream(spark, source, LOG_SCHEMA, max_files).writeStream.foreachBatch(process)
@@ -229,54 +243,57 @@ def stream_run_status(spark: SparkSession, source: str, store: str, nsw: int = l
     return versions_.join(latest, ["run_id", "version"]).filter("event IS NOT NULL").drop("version")
 
 
-# ---------------------------------------------------------------- structure feed with per-series anchors
+# ---------------------------------------------------------------- structure feed
 
-CHANGE_SCHEMA = ("structure_id long, series_id string, seq int, action string, changed array<string>, "
-                 "anchor_id long")
-ANCHOR_STATE = ("last_seq int, anchor_id long, symbols array<string>, cell array<array<double>>, "
-                "pbc array<boolean>, positions array<array<double>>")
 GEO_SCHEMA = ("structure_id long, series_id string, seq int, source string, captured_at timestamp, "
               "cell array<array<double>>, pbc array<boolean>, symbols array<string>, "
               "positions array<array<double>>")
+FEED_COLUMNS = ("structure_id", "series_id", "seq", "cell", "pbc", "symbols", "positions")
 
 
-def _changed_structures(cell_tolerance: float):
-    def run(key, pdfs, state):
-        if state.exists:
-            last_seq, *anchor = state.get
-        else:
-            last_seq, anchor = None, (None, None, None, None, None)
-        tracker = ChangeTracker.from_state(tuple(anchor), cell_tolerance)
-        parts = list(pdfs)
-        pdf = pd.concat(parts) if parts else None
-        out = []
-        if pdf is not None and len(pdf):
-            pdf = pdf.drop_duplicates("structure_id").sort_values("seq")
-            for r in pdf.itertuples(index=False):
-                if last_seq is not None and r.seq <= last_seq:
-                    continue
-                action, changed, anchor_id = tracker.observe(r.structure_id, r.symbols, r.cell, r.pbc, r.positions)
-                last_seq = int(r.seq)
-                if action in (RECOMPUTE, INVALID):
-                    out.append((r.structure_id, r.series_id, r.seq, action, changed, anchor_id))
-        state.update((last_seq, *tracker.state()))
-        cols = ["structure_id", "series_id", "seq", "action", "changed", "anchor_id"]
-        yield pd.DataFrame(out, columns=cols).astype({"anchor_id": "Int64", "seq": "int32"})
-    return run
+def _latest_decisions(rows: DataFrame) -> DataFrame:
+    """The decision on every structure by the last batch that took one."""
+    newest = F.max_by(F.struct(*[c for c in rows.columns if c != "batch_id"]), "batch_id")
+    return rows.groupBy("structure_id").agg(newest.alias("d")).select("d.*")
 
 
 def stream_changed_structures(spark: SparkSession, source: str, store: str,
-                              cell_tolerance: float = DEFAULT_CELL_TOLERANCE,
+                              cell_tolerance: float = structures.DEFAULT_CELL_TOLERANCE,
                               max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
-    """Structures that differ from their series' anchor (recompute) or are invalid,
-    with one anchor per series kept in checkpointed state."""
-    s = read_stream(spark, source, GEO_SCHEMA, max_files)
-    out_df = s.groupBy("series_id").applyInPandasWithState(
-        _changed_structures(cell_tolerance), CHANGE_SCHEMA, ANCHOR_STATE, "append", GroupStateTimeout.NoTimeout)
-    out = f"{store}/changed"
-    writer = out_df.writeStream.format("parquet").option("path", out).outputMode("append")
+    """Structures that differ from their series' anchor (recompute) or are invalid.
+
+    Structures may arrive in any order and more than once. Each batch decides again on a
+    series from its earliest new structure on, starting from the anchor that held just
+    before it, so structures that arrive in order cost one comparison each.
+    """
+    feed_schema = StructType([f for f in StructType.fromDDL(GEO_SCHEMA) if f.name in FEED_COLUMNS])
+    decision_schema = StructType.fromDDL(structures.CHANGE_SCHEMA)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        buckets = [r[0] for r in batch.select(run_bucket("series_id")).distinct().collect()]
+
+        def before(table: str, schema: StructType) -> DataFrame:
+            return versions(spark, f"{store}/{table}", schema, keep_bucket=True).filter(
+                (F.col("batch_id") < batch_id) & F.col("run_bucket").isin(buckets)).drop("run_bucket")
+
+        known = before("structures", feed_schema).drop("batch_id")
+        new = materialize(batch.select(*FEED_COLUMNS).dropDuplicates(["structure_id"])
+                          .join(known, "structure_id", "left_anti"))
+        write_version(new, f"{store}/structures", batch_id, by="series_id")
+        first = new.groupBy("series_id").agg(F.min("seq").alias("first"))
+        anchors = (_latest_decisions(before("decisions", decision_schema)).join(first, "series_id")
+                   .filter((F.col("action") == RECOMPUTE) & (F.col("seq") < F.col("first")))
+                   .groupBy("series_id").agg(F.max_by("structure_id", "seq").alias("anchor")))
+        start = materialize(first.join(anchors, "series_id", "left"))
+        rows = known.unionByName(new).join(start, "series_id").filter("seq >= first OR structure_id = anchor")
+        decisions = structures.detect_changes(rows, cell_tolerance).join(
+            start.select(F.col("anchor").alias("structure_id")), "structure_id", "left_anti")
+        write_version(decisions, f"{store}/decisions", batch_id, by="series_id")
+
+    writer = read_stream(spark, source, GEO_SCHEMA, max_files).writeStream.foreachBatch(process)
     _run_available(writer, f"{store}/_checkpoint")
-    return stored(spark, out, StructType.fromDDL(CHANGE_SCHEMA))
+    decided = _latest_decisions(versions(spark, f"{store}/decisions", decision_schema))
+    return decided.filter(F.col("action").isin(RECOMPUTE, INVALID))
 
 
 # ---------------------------------------------------------------- run files landing in batches
@@ -293,13 +310,15 @@ def incremental_archive(spark: SparkSession, source: str, store: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("run_id").distinct().cache()
-        before = (current(spark, store, "files", file_schema, below=batch_id)
+        buckets = [r[0] for r in touched.select(run_bucket()).distinct().collect()]
+        before = (current(spark, store, "files", file_schema, below=batch_id, buckets=buckets)
                   .join(touched, "run_id", "left_semi"))
         files = Archive(before.unionByName(batch.select(*file_schema.fieldNames()))).files
-        write_version(files, f"{store}/files", batch_id, by_run=True)
+        write_version(files, f"{store}/files", batch_id, by="run_id")
         mark_touched(touched, store, batch_id)
-        a = Archive(current(spark, store, "files", file_schema).join(touched, "run_id", "left_semi"))
-        write_version(a.lines, f"{store}/lines", batch_id, by_run=True)
+        a = Archive(current(spark, store, "files", file_schema, buckets=buckets).join(touched, "run_id", "left_semi"))
+        write_version(a.lines.drop("n_lines"), f"{store}/lines", batch_id, by="run_id")
+        write_version(a.unreadable, f"{store}/rejects", batch_id)
         write_version(a.results, f"{store}/results", batch_id)
         write_version(reconcile.final_results(a.results), f"{store}/final", batch_id)
         touched.unpersist()
@@ -308,7 +327,8 @@ def incremental_archive(spark: SparkSession, source: str, store: str,
     _run_available(writer, f"{store}/_checkpoint")
     empty = Archive(spark.createDataFrame([], file_schema))
     return {name: current(spark, store, name, df.schema)
-            for name, df in (("files", empty.files), ("lines", empty.lines), ("results", empty.results),
+            for name, df in (("files", empty.files), ("lines", empty.lines.drop("n_lines")), ("rejects", empty.unreadable),
+                             ("results", empty.results),
                              ("final", reconcile.final_results(empty.results)))}
 
 

@@ -19,20 +19,20 @@ RUN_BUCKETS = 64
 TOUCHED = "touched"
 
 
-def run_bucket() -> F.Column:
-    return F.pmod(F.xxhash64("run_id"), F.lit(RUN_BUCKETS)).cast("int")
+def run_bucket(key: str = "run_id") -> F.Column:
+    return F.pmod(F.xxhash64(key), F.lit(RUN_BUCKETS)).cast("int")
 
 
-def write_version(df: DataFrame, table: str, batch_id: int, by_run: bool = False) -> None:
-    """Write ``df`` (with a run_id column) as version ``batch_id`` of ``table``.
+def write_version(df: DataFrame, table: str, batch_id: int, by: str | None = None) -> None:
+    """Write ``df`` as version ``batch_id`` of ``table``.
 
-    ``by_run`` splits the version into folders by a fixed hash bucket of run_id, so
-    readers that look up given runs read only their buckets; small derived tables are
+    ``by`` splits the version into folders by a fixed hash bucket of that key column, so
+    readers that look up given keys read only their buckets; small derived tables are
     written as they come.
     """
     path = f"{table}/batch_id={batch_id}"
-    if by_run:
-        (df.withColumn("run_bucket", run_bucket()).repartition("run_bucket")
+    if by:
+        (df.withColumn("run_bucket", run_bucket(by)).repartition("run_bucket")
          .write.mode("overwrite").partitionBy("run_bucket").parquet(path))
     else:
         df.write.mode("overwrite").parquet(path)
@@ -54,12 +54,15 @@ def versions(spark: SparkSession, table: str, schema: StructType, keep_bucket: b
 
 
 def current(spark: SparkSession, store: str, table: str, schema: StructType, below: int | None = None,
-            keys: tuple[str, ...] = ("run_id",), touched: str = TOUCHED) -> DataFrame:
+            keys: tuple[str, ...] = ("run_id",), touched: str = TOUCHED, buckets: list[int] | None = None) -> DataFrame:
     """Rows of ``table`` from the last batch that touched each key (a run, or a run's
-    session), counting only batches before ``below`` when it is given."""
+    session), counting only batches before ``below`` and reading only the ``buckets``
+    when they are given."""
     key_schema = StructType([StructField(k, schema[k].dataType) for k in keys])
     marks = versions(spark, f"{store}/{touched}", key_schema)
-    rows = versions(spark, f"{store}/{table}", schema)
+    rows = versions(spark, f"{store}/{table}", schema, keep_bucket=buckets is not None)
+    if buckets is not None:
+        rows = rows.filter(F.col("run_bucket").isin(buckets)).drop("run_bucket")
     if below is not None:
         marks = marks.filter(F.col("batch_id") < below)
         rows = rows.filter(F.col("batch_id") < below)

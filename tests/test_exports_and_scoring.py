@@ -17,12 +17,15 @@ def test_export_then_read_returns_the_structure_in_a_skewed_cell(spark):
     s = spark.createDataFrame(
         [("r1", SKEWED, ["O", "H", "H", "O"], [[0.5, 0.5, 0.5], [1.0, 1.2, 0.3], [3.0, 2.0, 2.0], [2.0, 1.0, 4.0]])],
         "run_id string, cell array<array<double>>, symbols array<string>, positions array<array<double>>")
-    params = spark.createDataFrame([("r1", "encut", "400"), ("r1", "ibrion", "-1")], "run_id string, key string, value string")
+    params = spark.createDataFrame([("r1", "encut", "400"), ("r1", "ibrion", "-1"), ("r1", "interactive", "true"),
+                                    ("r1", "kpts", "[4, 1, 2]"), ("r1", "log", "run.log")], "run_id string, key string, value string")
     stored, rejects = exports.export_inputs(s, params, os.path.join(tempfile.mkdtemp(), "inputs"))
     assert rejects.count() == 0
     texts = {r.kind: r.text for r in stored.collect()}
-    assert texts["incar"] == "ENCUT = 400\nIBRION = -1\n"
-    back = Archive(run_files(spark, [("r1", "poscar", texts["poscar"]), ("r1", "sort", texts["sort"])]))
+    assert texts["incar"] == "ENCUT = 400\nIBRION = -1\nINTERACTIVE = .TRUE.\n"
+    back = Archive(run_files(spark, [("r1", "poscar", texts["poscar"]), ("r1", "sort", texts["sort"]),
+                                     ("r1", "kpoints", texts["kpoints"])]))
+    assert back.inputs.filter("key = 'kpts'").collect()[0].value == "4,1,2"
     got = back.structures_and_rejects[0].collect()[0]
     assert got.symbols == ["O", "O", "H", "H"]
     order = sort_arrays(back.inputs).collect()[0]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows
 from simlake.operators import structures as S
+from simlake.io import stream_store
 from simlake.streaming import live, runner
 
 
@@ -84,6 +85,46 @@ def test_structure_stream_equals_batch_after_restart(spark, data_dir):
     assert_same_rows(got, want.toPandas(), ["structure_id"])
 
 
+def test_structure_stream_takes_structures_in_any_order_and_resumes(spark, data_dir):
+    t = pq.read_table(os.path.join(data_dir, "sf0.001", "geometries.parquet"))
+    shuffled = t.take(np.random.default_rng(3).permutation(t.num_rows))
+    src, store = tempfile.mkdtemp(prefix="geo-random-"), tempfile.mkdtemp(prefix="geo-store-")
+    step = (t.num_rows + 3) // 4
+    for k in range(4):
+        # Every file but the first also repeats the last structure of the file before.
+        pq.write_table(shuffled.slice(max(0, k * step - 1), step + 1), os.path.join(src, f"part-{k:03d}.parquet"))
+        if k == 1:
+            runner.stream_changed_structures(spark, src, store, max_files=1)
+    got = runner.stream_changed_structures(spark, src, store, max_files=1)
+    want = S.detect_changes(spark.read.parquet(os.path.join(data_dir, "sf0.001", "geometries.parquet")))
+    assert_same_rows(got, want.filter(F.col("action").isin("recompute", "invalid")).toPandas(), ["structure_id"])
+
+
+def test_line_store_keeps_the_earliest_arrival_of_later_copies(spark):
+    src, store = tempfile.mkdtemp(prefix="copies-"), tempfile.mkdtemp(prefix="copies-store-")
+    for hour in (14, 13, 15):  # made-up log lines
+        day = "TIMESTAMP'2026-01-05 {:02d}:00:00'"
+        spark.sql(f"SELECT 'r1' run_id, 'h' host, 1L line_no, 'x' line, {day.format(12)} event_time, {day.format(hour)} arrived_at") \
+            .coalesce(1).write.mode("append").parquet(src)
+        runner.live_pipeline(spark, src, store, [], max_files=1)
+    assert [(r.line_no, r.first_arrival.hour) for r in runner.stored_lines(spark, store).collect()] == [(1, 13)]
+
+
+def test_a_replaced_file_or_another_setting_gets_its_own_store(spark, tmp_path):
+    def store(*settings):
+        return stream_store(spark, "job", str(tmp_path), "feed", *settings)
+
+    (tmp_path / "feed.parquet").write_text("old")
+    first = store(5)
+    assert store(5) == first != store(6)
+    (tmp_path / "feed.parquet").write_text("newer")
+    assert store(5) != first
+    (tmp_path / "landing.parquet").mkdir()
+    before = stream_store(spark, "job", str(tmp_path), "landing")
+    (tmp_path / "landing.parquet" / "part-0").write_text("x")
+    assert stream_store(spark, "job", str(tmp_path), "landing") == before
+
+
 def test_live_tables_equal_batch_when_lines_arrive_in_random_order(spark, data_dir):
     t = pq.read_table(os.path.join(data_dir, "sf0.001", "log_lines.parquet"))
     order = np.random.default_rng(11).permutation(t.num_rows)
