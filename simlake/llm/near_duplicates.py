@@ -173,7 +173,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("meets"), "id"))
     centres = meetings.withColumn("rank", rank).where(F.col("rank") <= CENTRES).select("key", F.col("id").alias("a"), F.col("component").alias("other"))
     second = links(meetings.join(centres, "key").where("component <> other").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")))
-    grouped = components(first.unionByName(second))
+    # The components found so far stand for their links, which leaves few steps to take.
+    grouped = components(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(second))
 
     by_set = classes.select("set_key", "id").join(grouped.select(F.col("node").alias("id"), "component"), "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     own = F.when(F.col("n_shingles") > 0, F.col("component"))
