@@ -139,8 +139,8 @@ def measure(documents: DataFrame) -> DataFrame:
 
     Needs ``text``; null texts have no words. Columns of the added names are replaced.
     """
-    counts = count_sequences(F.col("text"), documents).toPandas()
-    model = KneserNey(counts["sequence"].to_numpy(np.int64), counts["n"].to_numpy()) if len(counts) else None
+    counts = count_sequences(F.col("text"), documents).toArrow()
+    model = KneserNey(counts["sequence"].to_numpy().astype(np.int64), counts["n"].to_numpy()) if len(counts) else None
 
     @F.pandas_udf(COUNTS)
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -74,14 +74,15 @@ def fit(labelled: DataFrame, documents: DataFrame, sample_per_label: int = SAMPL
     picks = [labelled.where(F.col("label") == label).select("doc_id", "label").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_per_label) for label in (0, 1)]
     sample = documents.select("doc_id", "text").join(F.broadcast(picks[0].unionByName(picks[1])), "doc_id")
 
-    @F.pandas_udf("array<float>")
+    @F.pandas_udf("binary")
     def terms(texts: pd.Series) -> pd.Series:
-        return texts.map(term_counts)
+        return texts.map(lambda t: term_counts(t).tobytes())
 
-    rows = sample.select("doc_id", "label", terms("text").alias("terms")).toPandas().sort_values(["doc_id", "label"])
-    if rows.empty:
+    rows = sample.select("doc_id", "label", terms("text").alias("terms")).toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    if not len(rows):
         raise ValueError("no labelled document has a text to learn from")
-    return VotingModel(np.stack(rows["terms"].to_numpy()), rows["label"].to_numpy())
+    counts = np.stack([np.frombuffer(t.as_py(), np.float32) for t in rows["terms"]])
+    return VotingModel(counts, rows["label"].to_numpy())
 
 
 def quality_score(text: Column, model: VotingModel) -> Column:
