@@ -6,8 +6,10 @@ meeting one document, the one that most others resemble, is compared with the re
 first by signature, then exactly. Documents also meet under two bands together, where
 crowds that merely share a passage fall apart, so a close pair finds each other inside a
 crowd as well. A second round compares more central documents with those that are still
-apart from them; no meeting ever compares all its pairs. Links join documents into
-components by alternating large-star and small-star steps.
+apart from them. Where a larger meeting then still holds several components, every pair
+across them is tested, in tiles of two blocks of members that return only the links that
+join components. Links join documents into components by alternating large-star and
+small-star steps.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,6 +31,8 @@ BANDS, ROWS = 32, 4
 COMBINED = 4
 # So many central documents of a meeting are compared with those not yet linked to them.
 CENTRES = 8
+# Blocks of larger meetings have about so many members, and so many shingles, at most.
+BLOCK, BLOCK_SHINGLES = 256, 2_000_000
 SIMILARITY_PERCENT = 75
 # Of 128 minima two texts of similarity 0.75 share 96 on average; fewer than 68 is over
 # five standard deviations away.
@@ -99,6 +104,55 @@ def similar(left: Column, right: Column) -> Column:
     return confirm(left, right)
 
 
+def possible_pairs(tile: pa.Table, component: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Members of the tile's row of blocks, each with those of its column that may be similar
+    by signature and are in another component.
+
+    ``component`` may change between the pairs. Pairs that also meet in an earlier band are
+    left to that meeting.
+    """
+    row, column, place = (tile[name][0].as_py() for name in ("row", "column", "place"))
+    block = tile["block"].to_numpy()
+    signature, bands = (tile[name].combine_chunks().flatten().to_numpy().reshape(len(block), -1) for name in ("signature", "bands"))
+    bands = bands[:, :place]
+    for i in np.flatnonzero(block == row):
+        others = np.flatnonzero((block == column) & (component != component[i]))
+        if row == column:
+            others = others[others > i]
+        others = others[np.count_nonzero(signature[others] == signature[i], axis=1) >= MIN_SHARED]
+        others = others[~(bands[others] == bands[i]).any(axis=1)]
+        if len(others):
+            yield i, others
+
+
+def possible_members(tile: pa.Table) -> pa.Table:
+    """The tile's rows that stand in any possible pair."""
+    found = np.zeros(len(tile), bool)
+    for i, others in possible_pairs(tile, tile["component"].to_numpy()):
+        found[i] = found[others] = True
+    return tile.filter(pa.array(found))
+
+
+def joining_links(tile: pa.Table) -> pa.Table:
+    """Similar pairs by full shingle sets, without those whose components others already join."""
+    ids, component = tile["id"].to_numpy(), tile["component"].to_numpy().copy()
+    sets = [shingles(t) for t in tile["text"].to_pylist()]
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    different, ranks = np.unique(np.concatenate(sets), return_inverse=True)
+    ranks = np.split(ranks, np.cumsum(sizes)[:-1])
+    known, links = np.zeros(len(different), bool), []
+    for i, others in possible_pairs(tile, component):
+        known[ranks[i]] = True
+        both = np.array([np.count_nonzero(known[ranks[j]]) for j in others])
+        known[ranks[i]] = False
+        for j in others[100 * both >= SIMILARITY_PERCENT * (sizes[i] + sizes[others] - both)]:
+            if component[j] != component[i]:
+                links.append((ids[i], ids[j]))
+                component[component == component[j]] = component[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest member reachable from each node of ``links`` (columns ``a``, ``b``):
     ``node`` and ``component``, for every node that has a link.
@@ -138,8 +192,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     """
     prints = materialize(documents.select("doc_id", fingerprint(F.col("text")).alias("p")).select("doc_id", "p.*"))
     # Texts with equal sets stand together behind the smallest id among them.
-    classes = prints.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min(F.struct("doc_id", "bands", "signature")).alias("first"))
-    classes = materialize(classes.select("set_key", F.col("first.doc_id").alias("id"), "first.bands", "first.signature"))
+    classes = prints.where("n_shingles > 0 and doc_id is not null").groupBy("set_key").agg(F.min(F.struct("doc_id", "bands", "signature", "n_shingles")).alias("first"))
+    classes = materialize(classes.select("set_key", F.col("first.doc_id").alias("id"), "first.bands", "first.signature", "first.n_shingles"))
 
     bands = classes.select("id", F.posexplode("bands").alias("place", "band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("members")).where("members > 1")
@@ -153,14 +207,16 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     meetings = keys.select("id", "meets", F.explode(F.array_compact(F.array(*alone, *both))).alias("key"))
     signatures = classes.select("id", "signature")
 
+    def texts_of(ids: DataFrame) -> DataFrame:
+        # Always by a shuffle: the ids grow with the corpus, so a broadcast only suits small ones.
+        return documents.select(F.col("doc_id").alias("id"), "text").join(ids.distinct().hint("merge"), "id").dropDuplicates(["id"])
+
     def links(candidates: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that are similar: by signature, then on full sets."""
         equal = F.size(F.filter(F.zip_with("x", "y", lambda x, y: x == y), lambda same: same))
         near = candidates.distinct().join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("x")), "a").join(signatures.select(F.col("id").alias("b"), F.col("signature").alias("y")), "b")
         near = materialize(near.where(equal >= MIN_SHARED).select("a", "b"))
-        ends = near.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        # Always by a shuffle: the ids grow with the corpus, so a broadcast only suits small ones.
-        texts = documents.select(F.col("doc_id").alias("id"), "text").join(ends.hint("merge"), "id").dropDuplicates(["id"])
+        texts = texts_of(near.select(F.explode(F.array("a", "b")).alias("id")))
         compared = near.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b").join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         return materialize(compared.where(similar(F.col("text_a"), F.col("text_b"))).select("a", "b"))
 
@@ -174,7 +230,24 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     centres = meetings.withColumn("rank", rank).where(F.col("rank") <= CENTRES).select("key", F.col("id").alias("a"), F.col("component").alias("other"))
     second = links(meetings.join(centres, "key").where("component <> other").select(F.least("a", "id").alias("a"), F.greatest("a", "id").alias("b")))
     # The components found so far stand for their links, which leaves few steps to take.
-    grouped = components(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(second))
+    grouped = materialize(components(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(second)))
+
+    # All pairs of meetings of up to CENTRES + 1 members are compared by now. In larger ones that
+    # still hold several components, each pair of blocks is a tile.
+    members = met.select("id", F.explode("bands").alias("place", "band")).join(grouped.select(F.col("node").alias("id"), "component"), "id", "left")
+    members = members.withColumn("component", F.coalesce("component", "id")).join(classes.select("id", "n_shingles"), "id")
+    crowds = members.groupBy("band").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("size"), F.min("component").alias("least"), F.max("component").alias("most"))
+    crowds = crowds.where((F.col("members") > CENTRES + 1) & (F.col("least") < F.col("most")))
+    n_blocks = F.ceil(F.greatest(F.col("members") / BLOCK, F.col("size") / BLOCK_SHINGLES))
+    placed = members.join(crowds.select("band", n_blocks.alias("n_blocks")), "band").withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks"))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)))
+    placed = placed.select("id", "component", "place", "band", "block", F.least("block", "other").alias("row"), F.greatest("block", "other").alias("column"))
+    tiles = placed.join(classes.select("id", "bands", "signature"), "id")
+    # Only members with a possible partner need their texts.
+    tiles = materialize(tiles.groupBy("band", "row", "column").applyInArrow(possible_members, tiles.schema))
+    third = materialize(tiles.join(texts_of(tiles.select("id")), "id").groupBy("band", "row", "column").applyInArrow(joining_links, "a long, b long"))
+    if not third.isEmpty():
+        grouped = components(grouped.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(third))
 
     by_set = classes.select("set_key", "id").join(grouped.select(F.col("node").alias("id"), "component"), "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     own = F.when(F.col("n_shingles") > 0, F.col("component"))

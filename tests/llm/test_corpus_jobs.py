@@ -138,6 +138,22 @@ def test_near_duplicates_equal_brute_force(spark, texts):
     assert all((x.n_shingles, x.component_id, x.kept) == (len(sets[x.doc_id]), group[x.doc_id], group[x.doc_id] == x.doc_id) for x in got if x.doc_id is not None)
 
 
+def test_near_duplicates_in_a_crowd_at_the_threshold(spark, texts):
+    r, base, n = random.Random(8), [f"b{k}" for k in range(400)], 1500
+    rows, intact = [], np.ones((n, 396), np.float32)
+    for i in range(n):  # copies of one text with eight changed words: few pairs reach the similarity
+        words = list(base)
+        for k in r.sample(range(400), 8):
+            words[k] = f"w{i}"
+            intact[i, max(0, k - 4) : k + 1] = 0
+        rows.append((i, " ".join(words)))
+    both = intact @ intact.T
+    group = np.arange(n)
+    for a, b in np.argwhere(np.triu(100 * both >= 75 * (2 * 396 - both), 1)):
+        group[np.isin(group, group[[a, b]])] = group[[a, b]].min()
+    assert {x.doc_id: x.component_id for x in near_duplicates.near_duplicates(texts(rows)).collect()} == dict(enumerate(group.tolist()))
+
+
 def test_license_phrases_and_approximate_notices(spark, texts):
     rows = [(1, "x CC-BY y cc by, All Rights Reserved"), (2, "Relaesed under the MIT-License!"), (3, None), (4, "mit")]
     got = {r.doc_id: r.f for r in texts(rows).select("doc_id", licenses.scan_licenses(F.col("text")).alias("f")).collect()}
