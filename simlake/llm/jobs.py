@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from simlake.io import materialize, read_table
-from simlake.llm import byte_bpe, licenses, near_duplicates, packing, quality_rules, quality_votes, repeated_text, sharding, url_filter, vector_search
+from simlake.llm import byte_bpe, collocations, lexical_search, licenses, mixing, near_duplicates, packing, quality_rules, quality_votes, repeated_text, sharding, url_filter, vector_search
 
 N_SHARDS = 40
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -17,6 +17,8 @@ BAD_HOST_WORDS = "ads adult bets casino pills porn spam"
 # Documents of a lower quality score count as bad.
 MIN_QUALITY = 0.3
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+WORD = r"[^\x20\x09-\x0D]+"
+SOURCE_WEIGHTS = [5, 2, 1]
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -105,3 +107,28 @@ def remove_repeated_text(spark: SparkSession, root: str) -> DataFrame:
     cut = repeated_text.remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
     return cut.select(
         "doc_id", (F.octet_length("rest") + F.col("n_removed")).alias("n_bytes"), "n_removed", "n_spans", F.sha2("rest", 256).alias("kept_sha256"))
+
+
+def mix_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a mix of all sources reads of every document.
+
+    Sources weigh 5, 2 and 1 by turns in the order of their names. The mix has half as many
+    words again as the documents, and reads none of them more than twice.
+    """
+    docs = materialize(read_table(spark, root, "documents").select("doc_id", "source", F.regexp_count("text", F.lit(WORD)).cast("long").alias("size")).fillna(0, "size"))
+    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source")))
+    weights = docs.select("source").distinct().select("source", F.get(F.array(*map(F.lit, SOURCE_WEIGHTS)), (place - 1) % len(SOURCE_WEIGHTS)).alias("weight"))
+    mixed = mixing.mix_sources(docs, F.col("doc_id"), F.col("size"), F.col("source"), weights, share=1.5, max_epochs=2)
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def search_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that share most with each benchmark item, by ranked words."""
+    index = lexical_search.build_index(read_table(spark, root, "documents"), F.col("doc_id"), F.col("text"))
+    found = lexical_search.search(index, read_table(spark, root, "benchmark"), F.col("item_id"), F.col("text"))
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def mine_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each lang whose words belong together most."""
+    return collocations.collocations(read_table(spark, root, "documents"), F.col("lang"), F.col("text"))
