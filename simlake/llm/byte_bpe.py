@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import struct
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 # How public byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_WORDS = 200_000
+PORTION_CHARS = 1 << 20
 # One visible character for each byte.
 LETTERS = {b: chr(0x100 + b) for b in range(256)}
 
@@ -69,23 +71,33 @@ class ByteBpe:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
+        """Encode unknown words in one call, as each call has a cost of its own."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         new = [w for w in words if w not in self.known]
-        shown = [w.encode().decode("latin-1").translate(LETTERS) for w in new]
-        for word, ids in zip(new, self.model.encode(shown, num_threads=1), strict=True):
-            self.known[word] = np.array(ids, np.int32).tobytes()
-
-    def encode(self, text: str) -> np.ndarray:
-        words = self.split(text)
-        try:
-            return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
-        except KeyError:
-            distinct = set(words)
-            self._learn(distinct)
-            if not distinct <= self.known.keys():  # the cache was emptied just now
-                self._learn(distinct)
-            return np.frombuffer(b"".join(map(self.known.__getitem__, words)), np.int32)
+        # UTF-8 has no byte 255, so it can part the words while all are rewritten at once.
+        shown = b"\xff".join(map(str.encode, new)).decode("latin-1").translate(LETTERS).split(LETTERS[255]) if new else []
+        ids = self.model.encode(shown, num_threads=1)
+        self.known.update(zip(new, (array("i", i).tobytes() for i in ids), strict=True))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Token ids of each text."""
+        words = [self.split(t) for t in texts]
+        self._learn(set().union(*words))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), np.int32) for w in words]
+
+
+def _portions(texts: pa.Array) -> Iterator[list[str]]:
+    """Texts by turns, null as empty, in lists of bounded length (but for single long texts)."""
+    held, length = [], 0
+    for t in texts:
+        held.append(t.as_py() or "")
+        length += len(held[-1])
+        if length > PORTION_CHARS:
+            yield held
+            held, length = [], 0
+    if held:
+        yield held
 
 
 def encode_text(text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> Column:
@@ -94,7 +106,7 @@ def encode_text(text: Column, tokens: list[bytes], pattern: str = SPLIT_PATTERN)
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = ByteBpe(tokens, pattern)
         for texts in batches:
-            ids = [bpe.encode(t.as_py() or "") for t in texts]
+            ids = [i for portion in _portions(texts) for i in bpe.encode(portion)]
             ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
             yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
 
