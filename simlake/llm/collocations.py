@@ -29,10 +29,13 @@ SAMPLED = 1 / 16
 # A phrase seen this often in the sample is proposed.
 SAMPLE_COUNT = 2
 MAX_FILTER_BITS = 1 << 28
-# Words whose phrases are counted together before they leave a task.
-CHUNK_WORDS = 4_000_000
-ENDS, BLANK = b".,;:!?\n\x0b\x0c\r", b"\t"
-MARKS = bytes(10 if b in ENDS else 32 if b in BLANK else b for b in range(256))
+# Bytes of text whose phrases are counted together before they leave a task.
+CHUNK_BYTES = 8 << 20
+# Rows that leave a task at a time; each batch is copied outside the heap.
+BATCH_ROWS = 1 << 16
+# Lower-cases A-Z, turns what ends a piece of text into line ends, and tabs into spaces.
+END, SPACE = b"\n "
+LETTERS = np.frombuffer(bytes(range(256)).lower().translate(bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")), np.uint8)
 COUNTS = "lang string, phrase string, n_words int, f long"
 SEED = 42  # of Spark's xxhash64
 
@@ -66,41 +69,73 @@ class PhraseFilter:
         return held.astype(bool)
 
 
-def _phrases(lang: str, ids: np.ndarray, words: list[bytes], allowed: PhraseFilter | None, counted: list[PhraseFilter], max_words: int) -> Iterator[pa.RecordBatch]:
-    """Counts of the phrases in ``ids``, places in ``words`` with 1 between two pieces."""
-    names = pa.array(words, pa.binary()).cast(pa.string())
+def _words(texts: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The words of all texts as places in an array of distinct words, that array, and
+    whether each word but the last stands in the same piece of text as the next."""
+    texts = pc.binary_join_element_wise(texts, "", "\n")
+    first, last = np.frombuffer(texts.buffers()[1], np.int32)[[texts.offset, texts.offset + len(texts)]]
+    text = LETTERS[np.frombuffer(texts.buffers()[2], np.uint8)[first:last]]
+    inside = (text != SPACE) & (text != END)
+    edges = np.flatnonzero(np.diff(inside, prepend=False))
+    starts, ends = edges[::2], edges[1::2]
+    offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(text[inside])).dictionary_encode()
+    together = np.diff(np.searchsorted(np.flatnonzero(text == END), starts)) == 0
+    return words.indices.to_numpy().astype(np.int64), words.dictionary, together
+
+
+def _phrases(lang: str, texts: pa.Array, allowed: PhraseFilter | None, counted: list[PhraseFilter], max_words: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the phrases of all texts."""
+    ids, names, together = _words(texts)
 
     def rows(phrases: pa.Array, n: int, f: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array([lang]).take(pa.array(np.zeros(len(f), np.int8))), phrases, pa.array(np.full(len(f), n, np.int32)), pa.array(f.astype(np.int64))], ["lang", "phrase", "n_words", "f"])
 
-    inside = ids > 1
     if not counted:
-        f = np.bincount(ids, minlength=len(words))[2:]
-        yield rows(names[2:].filter(pa.array(f > 0)), 1, f[f > 0])
-        yield rows(pa.array([""]), 0, inside.sum(keepdims=True))
+        yield rows(names, 1, np.bincount(ids, minlength=len(names)))
+        yield rows(pa.array([""]), 0, np.array([len(ids)]))
     seed = xxhash.xxh64_intdigest(lang.encode(), SEED)
-    hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words), np.uint64, len(words))[ids]
-    key, code = hashes, ids
+    hashes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in names.to_pylist()), np.uint64, len(names))
+    # Where phrases of n - 1 words start that each filter holds, `allowed` being the first.
+    held = [(f.has(hashes) if f else np.ones(len(names), bool))[ids] for f in (allowed, *counted)]
     for n in range(2, max_words + 1):
-        # `key` and `code` belong to the phrases of n - 1 words that start at each place.
-        inside = inside[:-1] & (ids[n - 1 :] > 1)
-        fits = [inside & (held := f.has(key))[:-1] & held[1:] for f in counted]
-        new = inside if allowed is None else inside & (held := allowed.has(key))[:-1] & held[1:]
-        at = np.flatnonzero(new & ~reduce(np.logical_or, fits, np.zeros(len(new), bool)))
-        place, f = _count(ids, at, n, len(words))
-        yield rows(pc.binary_join_element_wise(*[names.take(pa.array(ids[place + i])) for i in range(n)], " "), n, f)
-        key = key[:-1] ^ _turn(hashes[n - 1 :], 21 * (n - 1) % 64)
-
-
-def _count(ids: np.ndarray, at: np.ndarray, n: int, n_ids: int) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each distinct phrase of ``n`` words that starts at ``at``, and its count."""
-    code = ids[at]
-    for i in range(1, n):
-        if len(code) and int(code.max()) >= 2**62 // n_ids:
-            code = np.unique(code, return_inverse=True)[1]
-        code = code * n_ids + ids[at + i]
+        fits = [h[:-1] & h[1:] & together[: max(0, len(h) - 1)] for h in held]
+        at = np.flatnonzero(fits[0] & ~reduce(np.logical_or, fits[1:], np.zeros(len(fits[0]), bool)))
+        phrases, f = _count([ids[at + i] for i in range(n)], len(names))
+        yield rows(pc.binary_join_element_wise(*[names.take(pa.array(w)) for w in phrases], " "), n, f)
+        if n < max_words:
+            held = [_longer(h, fit, ids, hashes, n) for h, fit in zip((allowed, *counted), fits, strict=True)]
+
+
+def _longer(phrases: PhraseFilter | None, fits: np.ndarray, ids: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
+    """Where a phrase of ``n`` words starts that ``phrases`` holds, looking at places that fit."""
+    if phrases is None:
+        return fits
+    at = np.flatnonzero(fits)
+    key = reduce(np.bitwise_xor, [_turn(hashes[ids[at + i]], 21 * i % 64) for i in range(n)])
+    held = np.zeros(len(fits), bool)
+    held[at[phrases.has(key)]] = True
+    return held
+
+
+def _count(words: list[np.ndarray], n_ids: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct phrases among phrases given as a list of first words, of second words and
+    so on, and the count of each."""
+    if n_ids ** len(words) < 2**63:
+        code, f = np.unique(reduce(lambda code, word: code * n_ids + word, words), return_counts=True)
+        return [code // n_ids**i % n_ids for i in reversed(range(len(words)))], f
+    code = np.zeros(len(words[0]), np.int64)
+    for word in words:
+        code = np.unique(code * n_ids + word, return_inverse=True)[1]
     _, first, f = np.unique(code, return_index=True, return_counts=True)
-    return at[first], f
+    return [word[first] for word in words], f
+
+
+def _spans(texts: pa.Array, n_bytes: int) -> Iterator[tuple[int, int]]:
+    """Runs of texts of about ``n_bytes`` each."""
+    share = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // n_bytes
+    ends = [*(np.flatnonzero(np.diff(share)) + 1).tolist(), len(texts)]
+    return zip([0, *ends[:-1]], ends, strict=True)
 
 
 def count_phrases(texts: DataFrame, allowed: PhraseFilter | None, counted: list[PhraseFilter], max_words: int) -> DataFrame:
@@ -111,26 +146,25 @@ def count_phrases(texts: DataFrame, allowed: PhraseFilter | None, counted: list[
     all single words and, as the empty phrase, their sum.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def vocabulary() -> defaultdict[bytes, int]:
-            ids = defaultdict(None, {b"": 0, b"\n": 1})
-            ids.default_factory = ids.__len__
-            return ids
+        for rows in chunks(batches):
+            for start in range(0, len(rows), BATCH_ROWS):
+                yield rows.slice(start, BATCH_ROWS)
 
-        known, held, total = defaultdict(vocabulary), defaultdict(list), 0
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = defaultdict(list), 0
         for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"], strict=True):
-                words = text.as_py().encode().lower().translate(MARKS).replace(b"\n", b" \n ").split(b" ")
-                ids = np.fromiter(map(known[lang].__getitem__, [*words, b"\n"]), np.int64, len(words) + 1)
-                held[lang].append(ids[ids > 0])
-                total += len(ids)
-                if total >= CHUNK_WORDS:
-                    for own, parts in held.items():
-                        yield from _phrases(own, np.concatenate(parts), list(known[own]), allowed, counted, max_words)
-                    known.clear()
-                    held.clear()
-                    total = 0
-        for own, parts in held.items():
-            yield from _phrases(own, np.concatenate(parts), list(known[own]), allowed, counted, max_words)
+            for lang in pc.unique(batch["lang"]):
+                own = batch["text"].filter(pc.equal(batch["lang"], lang))
+                for start, end in _spans(own, CHUNK_BYTES):
+                    held[lang.as_py()].append(own.slice(start, end - start))
+                    size += held[lang.as_py()][-1].nbytes
+                    if size >= CHUNK_BYTES:
+                        for name, parts in held.items():
+                            yield from _phrases(name, pa.concat_arrays(parts), allowed, counted, max_words)
+                        held.clear()
+                        size = 0
+        for name, parts in held.items():
+            yield from _phrases(name, pa.concat_arrays(parts), allowed, counted, max_words)
 
     return texts.mapInArrow(count, COUNTS).groupBy("lang", "phrase", "n_words").agg(F.sum("f").alias("f"))
 

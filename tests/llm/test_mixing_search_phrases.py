@@ -112,7 +112,7 @@ def plain_collocations(rows: list, min_count: int, top: int) -> list:
 
 
 def test_collocations_equal_plain_counts(spark, monkeypatch):
-    monkeypatch.setattr(collocations, "CHUNK_WORDS", 5000)
+    monkeypatch.setattr(collocations, "CHUNK_BYTES", 20_000)
     rows = [(("en", "de", None)[i % 3], t) for i, t in ODD] + [("en" if i % 4 else None, prose(i, 200, 12)) for i in range(60)]
     docs = spark.createDataFrame([(lang, t, "x") for lang, t in rows], "lang string, text string, phrase string")
     found = collocations.collocations(docs, F.col("lang"), F.col("text"), min_count=10, top=150).collect()
@@ -122,6 +122,7 @@ def test_collocations_equal_plain_counts(spark, monkeypatch):
 
 def test_phrases_are_told_apart_in_any_vocabulary():
     ids = np.array([5, 6, 7, 5, 6, 7, 5, 6, 8])
+    want = Counter(zip(ids.tolist(), ids[1:].tolist(), ids[2:].tolist(), strict=False))
     for n_ids in (9, 2**40):
-        place, f = collocations._count(ids, np.arange(7), 3, n_ids)
-        assert Counter({tuple(ids[p : p + 3].tolist()): c for p, c in zip(place, f.tolist(), strict=True)}) == Counter(tuple(ids[i : i + 3].tolist()) for i in range(7))
+        phrases, f = collocations._count([ids[:-2], ids[1:-1], ids[2:]], n_ids)
+        assert dict(zip(zip(*(w.tolist() for w in phrases), strict=True), f.tolist(), strict=True)) == want
