@@ -25,7 +25,8 @@ def audit_outputs(run_files: DataFrame, files: DataFrame, lines: DataFrame, xml:
                   candidates: DataFrame) -> DataFrame:
     """Which of each run's three outputs is usable and how far each lags the best one.
 
-    ``candidates`` are the frame candidates of all sources (last stdout session only).
+    ``candidates`` are the frame candidates of all sources (last stdout session only). All
+    complete frames count, so a step with a DFT and an ML frame counts twice.
     """
     runs = run_files.select("run_id").distinct()
     c = complete_lines(lines)
@@ -45,9 +46,8 @@ def audit_outputs(run_files: DataFrame, files: DataFrame, lines: DataFrame, xml:
                    .agg(F.max(F.col("line").contains("ERROR") & (F.col("line_no") > F.col("_prompt")))
                         .alias("_err")))
     xml_ok = xml.groupBy("run_id").agg(F.lit(True).alias("xml_ok"))
-    steps = (candidates.filter("complete").select("run_id", "source", "step").distinct()
-             .groupBy("run_id")
-             .agg(*[F.count_if(F.col("source") == src).cast("int").alias(f"{src}_steps")
+    steps = (candidates.filter("complete").groupBy("run_id")
+             .agg(*[F.sum(F.when(F.col("source") == src, F.col("n_frames"))).cast("int").alias(f"{src}_steps")
                     for src in ("xml", "outcar", "stdout")]))
     a = (runs.join(xml_ok, "run_id", "left").join(outcar_ok, "run_id", "left")
          .join(stdout_ok, "run_id", "left").join(lattice_err, "run_id", "left").join(steps, "run_id", "left"))

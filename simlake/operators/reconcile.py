@@ -21,8 +21,9 @@ from simlake.operators.xml import xml_frames
 
 SOURCES = ["xml", "outcar", "stdout"]
 NOT_CHOSEN = 9
+GEOMETRY = ["cell", "positions"]
 _CANDIDATE = ["run_id", "step", "priority", "source", "origin", "free_energy", "energy", "forces", "stress",
-              "complete", "evidence_line"]
+              "complete", "evidence_line", "n_frames"]
 
 
 def last_sessions(lines: DataFrame) -> DataFrame:
@@ -32,49 +33,56 @@ def last_sessions(lines: DataFrame) -> DataFrame:
             .agg(F.greatest(F.lit(1), F.count_if(T.is_banner("line"))).cast("int").alias("last_session")))
 
 
-def frame_candidates(lines: DataFrame, files: DataFrame, inputs: DataFrame) -> DataFrame:
+def frame_candidates(lines: DataFrame, files: DataFrame, inputs: DataFrame, geometry: bool = False) -> DataFrame:
     """All frames of all three sources in one shape, with a priority (1 xml, 2 outcar, 3 stdout).
+    A step has one candidate for each source; ``n_frames`` counts the frames it stands for.
+    With ``geometry`` they carry their cell and positions, which stdout doesn't print.
 
     Stdout frames are taken from the run's last session only, since OUTCAR and XML are
     rewritten by every restart. XML frames of runs with the ML force field on are listed
     with priority ``NOT_CHOSEN``: they show the file's progress but are never a result.
     """
     ml = mlff_flags(inputs)
+    shape = GEOMETRY if geometry else []
+    candidate = _CANDIDATE + shape
     x = (xml_frames(files).join(ml, "run_id", "left")
          .select("run_id", "step", F.when(F.col("mlff_on"), NOT_CHOSEN).otherwise(1).alias("priority"), F.lit("xml").alias("source"),
                  F.lit("dft").alias("origin"), "free_energy", "energy", "forces", "stress",
                  (F.col("free_energy").isNotNull() & F.col("energy").isNotNull()
                   & (F.coalesce(F.size("forces"), F.lit(0)) > 0)).alias("complete"),
-                 F.lit(0).alias("evidence_line")))
+                 F.lit(0).alias("evidence_line"), F.lit(1).alias("n_frames"), *shape))
     o = (outcar_frames(lines)
          .select("run_id", "step", F.lit(2).alias("priority"), F.lit("outcar").alias("source"),
                  "origin", "free_energy", "energy", "forces", "stress", "complete",
-                 F.col("fc_line").alias("evidence_line"),
+                 F.col("fc_line").alias("evidence_line"), F.lit(1).alias("n_frames"), *shape,
                  (F.col("origin") == "dft").alias("_dft"), "block"))
     # Per step: the last complete DFT block, else the last complete ML block; a step
     # without a complete block keeps its first block, as evidence for the rejects.
     o = (o.groupBy("run_id", "step")
-         .agg(F.max_by(F.struct(*_CANDIDATE[2:]), F.when(F.col("complete"), F.struct("_dft", "block"))).alias("c"),
-              F.min_by(F.struct(*_CANDIDATE[2:]), "block").alias("first"))
-         .select("run_id", "step", F.coalesce("c", "first").alias("c"))
-         .select("run_id", "step", "c.*"))
+         .agg(F.max_by(F.struct(*candidate[2:]), F.when(F.col("complete"), F.struct("_dft", "block"))).alias("c"),
+              F.min_by(F.struct(*candidate[2:]), "block").alias("first"),
+              F.count_if("complete").cast("int").alias("n_complete"))
+         .select("run_id", "step", F.coalesce("c", "first").alias("c"), "n_complete")
+         .select("run_id", "step", "c.*", "n_complete")
+         .withColumn("n_frames", F.greatest("n_complete", "n_frames")).drop("n_complete"))
     s = (stdout_frames(lines).join(last_sessions(lines), "run_id")
          .filter(F.col("session") == F.col("last_session"))
          .select("run_id", "step", F.lit(3).alias("priority"), F.lit("stdout").alias("source"),
                  F.lit("dft").alias("origin"), "free_energy", "energy", "forces",
                  F.lit(None).cast("array<double>").alias("stress"), "complete",
-                 F.col("line_no").alias("evidence_line")))
-    return x.unionByName(o.select(*_CANDIDATE)).unionByName(s)
+                 F.col("line_no").alias("evidence_line"), F.lit(1).alias("n_frames"), *[F.lit(None).cast("array<array<double>>").alias(c) for c in shape]))
+    return x.unionByName(o.select(*candidate)).unionByName(s)
 
 
 def reconcile_step_results(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Best complete frame per (run_id, step): XML, then OUTCAR, then stdout.
 
-    Energies and forces come together from the chosen source; stress comes from XML,
-    else from the OUTCAR frame of the same step. Steps without any complete frame go to
-    the rejects.
+    Energies and forces come together from the chosen source, and so do cell and positions
+    if the candidates carry them; stress comes from XML, else from the OUTCAR frame of the
+    same step. Steps without any complete frame go to the rejects.
     """
-    best = F.min_by(F.struct("source", "origin", "free_energy", "energy", "forces"),
+    geometry = [c for c in GEOMETRY if c in candidates.columns]
+    best = F.min_by(F.struct("source", "origin", "free_energy", "energy", "forces", *geometry),
                     F.when(F.col("complete"), F.col("priority")))
     stress = F.min_by(F.struct("stress", "source"),
                       F.when(F.col("complete") & (F.col("priority") <= 2) & F.col("stress").isNotNull(),
@@ -84,7 +92,7 @@ def reconcile_step_results(candidates: DataFrame) -> tuple[DataFrame, DataFrame]
         F.min_by(F.struct("source", "evidence_line"), "priority").alias("seen"))
     results = (g.filter(F.col("b").isNotNull())
                .select("run_id", "step", "b.source", "b.origin", "b.free_energy", "b.energy", "b.forces",
-                       F.col("s.stress").alias("stress"), F.col("s.source").alias("stress_source")))
+                       F.col("s.stress").alias("stress"), F.col("s.source").alias("stress_source"), *[f"b.{c}" for c in geometry]))
     rejects = (g.filter(F.col("b").isNull())
                .select("run_id", F.col("seen.source").alias("kind"),
                        F.col("seen.evidence_line").cast("int").alias("line_no"),
@@ -137,9 +145,9 @@ def first_converged_step(stats: DataFrame, scf_steps: DataFrame, fmax: float = 0
 
 def in_user_order(values: str, resort: str = "resort") -> tuple[F.Column, F.Column]:
     """A per-atom array put from file order into the user's order, user[j] = file[resort[j]],
-    and whether ``resort`` fits the array; if it doesn't, the order stays."""
+    and whether ``resort`` is a permutation of the array's places; if not, the order stays."""
     n = F.size(values)
-    fits = (F.col(resort).isNotNull() & (F.size(resort) == n)
+    fits = (F.col(resort).isNotNull() & (F.size(resort) == n) & (F.size(F.array_distinct(resort)) == n)
             & F.forall(resort, lambda i: i.isNotNull() & (i >= 0) & (i < n)))
     fits = F.coalesce(fits, F.lit(False))
     return F.when(fits, F.transform(resort, lambda i: F.get(F.col(values), i))).otherwise(F.col(values)), fits
@@ -148,8 +156,8 @@ def in_user_order(values: str, resort: str = "resort") -> tuple[F.Column, F.Colu
 def restore_atom_order(results: DataFrame, sorts: DataFrame) -> DataFrame:
     """Per-atom forces in the user's atom order: user[j] = file[resort[j]].
 
-    Runs without a sort file, or with one whose length differs from the atom count,
-    keep file order and report permuted = false.
+    Runs without a sort file, or with one that is no permutation of the atoms, keep file
+    order and report permuted = false.
     """
     r = results.select("run_id", "step", "forces").join(sorts, "run_id", "left")
     user, permuted = in_user_order("forces")

@@ -15,6 +15,8 @@ from simlake.functions import text as T
 from simlake.functions.grid import pair_with
 
 DEFAULT_NAMES = ["vasp_std"]
+# Seconds of a capture that meet the same windows.
+SLOT_S = 1.0
 
 # Program versions recognised in build names, in the order they are tried.
 VERSIONS = ["5.4", "6.1", "6.2", "6.3"]
@@ -27,19 +29,22 @@ def _strip(c: F.Column) -> F.Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
-def _numbered_lines(df: DataFrame, id_col: str, text_col: str = "text") -> DataFrame:
-    return df.select("*", F.posexplode(F.split(F.col(text_col), "\n")).alias("_pos", "line")).drop(text_col)
+def capture_snapshots(captures: DataFrame) -> DataFrame:
+    """Every capture with its snapshots as one array, built inside the capture's own row:
+    the place of the 'top' line that opens a snapshot, and the snapshot's lines."""
+    lines = captures.select("capture_id", "interval_s", F.split("text", "\n").alias("lines"))
+    tops = F.filter(F.transform("lines", lambda line, i: F.when(line.startswith("top"), i)), lambda i: i.isNotNull())
+    lines = lines.withColumn("tops", tops).withColumn("ends", F.concat(F.slice("tops", 2, F.size("tops")), F.array(F.size("lines"))))
+    return lines.select("capture_id", "interval_s", F.zip_with("tops", "ends", lambda top, end: F.struct(
+        top.alias("top"), F.slice("lines", top + 1, end - top).alias("lines"))).alias("snapshots")).where("size(snapshots) > 0")
 
 
 def capture_lines(captures: DataFrame) -> DataFrame:
-    """Lines of every capture with the snapshot they belong to (-1 before the first
-    'top' line) and the capture's snapshot count."""
-    l = _numbered_lines(captures.select("capture_id", "interval_s", "text"), "capture_id")
-    l = l.withColumn("_top", F.col("line").startswith("top"))
-    w = Window.partitionBy("capture_id").orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    l = l.withColumn("snapshot", (F.sum(F.col("_top").cast("int")).over(w) - 1).cast("int"))
-    n = l.groupBy("capture_id").agg(F.count_if("_top").cast("int").alias("n_snapshots"))
-    return l.join(n, "capture_id")
+    """Lines of every complete snapshot (the last one is cut off), with their place."""
+    s = capture_snapshots(captures)
+    s = s.select("capture_id", "interval_s", F.posexplode(F.slice("snapshots", 1, F.size("snapshots") - 1)).alias("snapshot", "s"))
+    return s.select("capture_id", "interval_s", "snapshot", F.col("s.top").alias("top"), F.posexplode("s.lines").alias("_i", "line")).select(
+        "capture_id", "interval_s", "snapshot", (F.col("top") + F.col("_i")).alias("_pos"), "line")
 
 
 def cpu_readings(captures: DataFrame, names: list[str] | None = None,
@@ -52,7 +57,6 @@ def cpu_readings(captures: DataFrame, names: list[str] | None = None,
     """
     names = names or DEFAULT_NAMES
     l = capture_lines(captures)
-    l = l.filter((F.col("snapshot") >= 0) & (F.col("snapshot") < F.col("n_snapshots") - 1))
     match = F.lit(False)
     for n in names:
         match = match | F.col("line").contains(n)
@@ -76,7 +80,7 @@ def cpu_usage(captures: DataFrame, samples: DataFrame, names: list[str] | None =
     """Mean and population deviation of CPU per (capture, snapshot, name), for every
     kept snapshot and every name, NULL where no process of that exact name was seen."""
     names = names or DEFAULT_NAMES
-    snaps = (capture_lines(captures).select("capture_id", "n_snapshots").distinct()
+    snaps = (capture_snapshots(captures).select("capture_id", F.size("snapshots").alias("n_snapshots"))
              .filter("n_snapshots >= 2")  # the last snapshot is never complete
              .select("capture_id", F.explode(F.sequence(F.lit(0), F.col("n_snapshots") - 2)).alias("snapshot")))
     name_df = captures.sparkSession.createDataFrame([(n,) for n in names], "name string")
@@ -90,12 +94,23 @@ def cpu_usage(captures: DataFrame, samples: DataFrame, names: list[str] | None =
 
 def slice_time_ranges(samples: DataFrame, windows: DataFrame) -> DataFrame:
     """Samples strictly inside each labelled window, with time restarted at the window's
-    first sample."""
-    j = samples.join(windows.select("window_id", "capture_id", "lo_s", "hi_s"), "capture_id")
-    j = j.filter((F.col("t") > F.col("lo_s")) & (F.col("t") < F.col("hi_s")))
-    start = j.groupBy("window_id").agg(F.min("t").alias("_t0"))
-    return j.join(start, "window_id").select(
-        "window_id", "capture_id", "snapshot", "pid", "name", "cpu", (F.col("t") - F.col("_t0")).alias("t_rel"))
+    first sample.
+
+    Samples and windows meet by capture and slot of ``SLOT_S`` seconds, so a sample is
+    compared only with the windows around it, not with all of its capture. ``samples`` are
+    read twice; the first time only for each capture's span, which bounds long windows.
+    """
+    def slot(t: F.Column) -> F.Column:
+        return F.floor(t / SLOT_S)
+
+    spans = samples.groupBy("capture_id").agg(F.min("t").alias("first"), F.max("t").alias("last"))
+    low, high = F.greatest("lo_s", "first"), F.least("hi_s", "last")
+    slots = (windows.select("window_id", "capture_id", "lo_s", "hi_s").join(spans, "capture_id").where((low <= high) & (F.col("lo_s") < F.col("hi_s")))
+             .select("window_id", "capture_id", "lo_s", "hi_s", F.explode(F.sequence(slot(low), slot(high))).alias("slot")))
+    inside = (samples.withColumn("slot", slot(F.col("t"))).join(slots, ["capture_id", "slot"])
+              .where((F.col("t") > F.col("lo_s")) & (F.col("t") < F.col("hi_s"))))
+    first = F.min("t").over(Window.partitionBy("window_id"))
+    return inside.select("window_id", "capture_id", "snapshot", "pid", "name", "cpu", (F.col("t") - first).alias("t_rel"))
 
 
 def window_cpu_report(sliced: DataFrame, windows: DataFrame) -> DataFrame:

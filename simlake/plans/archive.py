@@ -14,13 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlake.io import materialize
-from simlake.operators import outcar, quality, reconcile, stdout
+from simlake.operators import outcar, quality, reconcile, stdout, trajectories
 from simlake.operators.xml import xml_frames
 from simlake.sources import archive as src
 from simlake.sources.inputs import read_run_inputs, read_structures, sort_arrays
 
 
-
 class Archive:
     """Derived tables of a run-file archive, built lazily from ``run_files``."""
 
@@ -68,6 +67,13 @@ class Archive:
     def results(self) -> DataFrame:
         return self.reconciled[0]
 
+    @cached_property
+    def trajectories(self) -> DataFrame:
+        """Reconciled steps with their structures, in the user's atom order."""
+        candidates = reconcile.frame_candidates(self.lines, self.files, self.inputs, geometry=True)
+        results = reconcile.reconcile_step_results(candidates)[0]
+        return trajectories.run_trajectories(results, self.structures_and_rejects[0], self.sorts)
+
     @cached_property
     def final(self) -> DataFrame:
         return reconcile.final_results(self.results)

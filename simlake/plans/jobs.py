@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from simlake.io import materialize, read_table, store_path, stream_source, stream_store
-from simlake.operators import exports, outcar, quality, reconcile, scoring, stdout, structures, sweeps, telemetry
+from simlake.operators import exports, magnetism, outcar, quality, reconcile, scoring, stdout, structures, sweeps, telemetry, trajectories
 from simlake.plans.archive import Archive, write_archive, write_table
 from simlake.sinks import append_new
 from simlake.sources import archive as src
+from simlake.sources import extxyz
 from simlake.streaming import live, runner
 
 
@@ -149,6 +150,57 @@ def ml_frame_counts(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.ml_frame_counts(a.lines, a.outcar_frames, a.results, a.runs_with("outcar"))
 
 
+# ---------------------------------------------------------------- archive: trajectories
+
+def read_extxyz(spark: SparkSession, root: str) -> DataFrame:
+    """Frames of every trajectory file: cell, atoms, energy and forces."""
+    return _keep_rejects(spark, root, "read_extxyz", extxyz.read_extxyz(read_table(spark, root, "xyz_files")))
+
+
+def magnetic_moments(spark: SparkSession, root: str) -> DataFrame:
+    """Total and per-atom magnetic moments and dipole of every step of spin-polarised runs."""
+    return magnetism.magnetic_moments(read_table(spark, root, "spin_outcars"))
+
+
+def _stored_trajectories(spark: SparkSession, a: Archive, root: str, job: str) -> DataFrame:
+    return write_table(spark, a.trajectories, f"{store_path(spark, job, root)}/trajectories")
+
+
+def run_trajectories(spark: SparkSession, root: str) -> DataFrame:
+    """Store every run's trajectory: structure, energies and forces of each recovered step."""
+    return _stored_trajectories(spark, _archive(spark, root), root, "run_trajectories")
+
+
+def restart_plan(spark: SparkSession, root: str, fmax: float = trajectories.CONVERGED_FORCE) -> DataFrame:
+    """Whether each run is done, failed or can be restarted, and from which structure.
+
+    A POSCAR text for every run to restart is stored beside the plan, atoms grouped by species.
+    """
+    a = _archive(spark, root)
+    store = store_path(spark, "restart_plan", root, fmax)
+    steps = write_table(spark, a.trajectories, f"{store}/trajectories")
+    plan = trajectories.restart_plan(a.run_files, reconcile.force_stats(steps.withColumn("stress", F.lit(None).cast("array<double>"))), a.sessions,
+                                     steps, a.structures_and_rejects[0], a.sorts, fmax)
+    plan = write_table(spark, plan, f"{store}/plan")
+    texts, rejects = exports.structure_texts(plan.where("action = 'restart' and positions is not null"))
+    write_table(spark, texts, f"{store}/inputs")
+    write_table(spark, rejects, f"{store}/rejects", by_run=False)
+    return plan
+
+
+def trajectory_end_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each driver's newest trajectory file ends as the run's own output does."""
+    files = read_table(spark, root, "xyz_files")
+    steps = _stored_trajectories(spark, _archive(spark, root), root, "trajectory_end_check")
+    return trajectories.trajectory_end_check(files, extxyz.read_extxyz(files)[0], steps)
+
+
+def ml_force_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Error of the ML force field's forces against DFT for each element."""
+    a = _archive(spark, root)
+    return trajectories.ml_force_errors(a.outcar_frames, a.structures_and_rejects[0])
+
+
 # ---------------------------------------------------------------- archive: SCF, sessions, cost
 
 def scf_per_step(spark: SparkSession, root: str) -> DataFrame:
@@ -228,7 +280,6 @@ def validate_params(spark: SparkSession, root: str) -> DataFrame:
     return quality.validate_params(_archive(spark, root).layers)
 
 
-
 # ---------------------------------------------------------------- sweeps
 
 def _latest(spark: SparkSession, root: str) -> DataFrame:
@@ -309,14 +360,14 @@ def cpu_usage(spark: SparkSession, root: str, names: list[str] | None = None) ->
 
 def slice_time_ranges(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
     """CPU samples inside every labelled window, time restarted at its first sample."""
-    samples = telemetry.cpu_readings(read_table(spark, root, "top_captures"), names)[0]
+    samples = materialize(telemetry.cpu_readings(read_table(spark, root, "top_captures"), names)[0])
     return telemetry.slice_time_ranges(samples, read_table(spark, root, "capture_windows"))
 
 
 def window_cpu_report(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
     """CPU load of every program in every labelled window."""
     windows = read_table(spark, root, "capture_windows")
-    samples = telemetry.cpu_readings(read_table(spark, root, "top_captures"), names)[0]
+    samples = materialize(telemetry.cpu_readings(read_table(spark, root, "top_captures"), names)[0])
     return telemetry.window_cpu_report(telemetry.slice_time_ranges(samples, windows), windows)
 
 

@@ -7,14 +7,16 @@ writer out while one is appending.
 
 from __future__ import annotations
 
+import threading
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 LOCK_PREFIX = "_writer-"
-# A lock older than this is taken to belong to a writer that died; it no longer blocks.
-LOCK_TTL_S = 6 * 3600
+# A writer renews its lock several times in this span. A lock that is older belongs to a
+# writer that died, and no longer blocks.
+LOCK_TTL_S = 600
 
 
 def _fs(spark: SparkSession, path: str):
@@ -27,8 +29,9 @@ def _fs(spark: SparkSession, path: str):
 def single_writer(spark: SparkSession, path: str, ttl_s: float = LOCK_TTL_S):
     """Hold an exclusive lock file under ``path`` for the duration of a write.
 
-    Each application writes its own lock file; a live lock of another application
-    refuses the write, one older than ``ttl_s`` is ignored (and left in place).
+    Each application writes its own lock file and renews its time as long as the write
+    lasts; a live lock of another application refuses the write, one older than ``ttl_s``
+    is ignored (and left in place).
     """
     fs, root, jvm = _fs(spark, path)
     fs.mkdirs(root)
@@ -49,9 +52,19 @@ def single_writer(spark: SparkSession, path: str, ttl_s: float = LOCK_TTL_S):
         # Two writers started together; both step back rather than write at once.
         fs.delete(lock, False)
         raise RuntimeError(f"another writer started on {path}")
+    done = threading.Event()
+
+    def renew():
+        while not done.wait(ttl_s / 4):
+            fs.setTimes(lock, jvm.java.lang.System.currentTimeMillis(), -1)
+
+    renewal = threading.Thread(target=renew, daemon=True)
+    renewal.start()
     try:
         yield
     finally:
+        done.set()
+        renewal.join()
         fs.delete(lock, False)
 
 

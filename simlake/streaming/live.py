@@ -155,7 +155,7 @@ def live_steps(lines: DataFrame) -> DataFrame:
         .alias("_close"),
         F.max_by("event_time", "line_no").alias("_last_time"))
     g = g.join(forces, key, "left")
-    g = g.filter((F.col("n_scf") > 0) | F.col("_energy_line").isNotNull() | F.col("forces").isNotNull())
+    g = g.filter((F.col("n_scf") > 0) | F.col("_energy_line").isNotNull() | F.col("_has_block"))
     step = F.row_number().over(Window.partitionBy("run_id", "session").orderBy("seg"))
     closed_by = F.coalesce(F.col("_close.closed_by"), F.lit("timeout"))
     return g.select(

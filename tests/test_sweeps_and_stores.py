@@ -103,6 +103,18 @@ def test_a_live_lock_of_another_writer_refuses_and_a_stale_one_does_not(spark):
     assert os.path.exists(other)
 
 
+def test_a_slow_writer_keeps_its_lock(spark):
+    import time
+
+    from simlake import sinks
+    store = tempfile.mkdtemp(prefix="lock-")
+    with sinks.single_writer(spark, store, ttl_s=1):
+        time.sleep(2.5)
+        (lock,) = [os.path.join(store, f) for f in os.listdir(store) if f.startswith(sinks.LOCK_PREFIX)]
+        assert time.time() - os.path.getmtime(lock) < 1
+    assert not os.listdir(store) or all(not f.startswith(sinks.LOCK_PREFIX) for f in os.listdir(store))
+
+
 def test_sweep_grid_has_every_combination_once_with_its_own_key(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     log = spark.read.parquet(os.path.join(folder, "sweep_results.parquet")).toPandas()
