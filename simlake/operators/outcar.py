@@ -191,6 +191,27 @@ def run_timings(lines: DataFrame, runs: DataFrame | None = None) -> DataFrame:
             .select("run_id", "loop_no", "loop_s", "loop_cpu_s", "cpu_s", "wall_s"))
 
 
+def core_scaling(lines: DataFrame, properties: DataFrame) -> DataFrame:
+    """Time per SCF iteration by major program version, atom count and number of cores.
+
+    A loop counts with the iterations printed since the loop before it; loops without any
+    (ML steps) or without a readable time don't count, nor do runs whose version, size or
+    cores are unknown. ``s_per_scf`` is a ratio of sums, so long loops weigh more.
+    """
+    cores = r"running on\s+(\d+)\s+total cores"
+    line = F.col("line")
+    o = outcar_lines(lines).filter(line.contains("LOOP+:") | line.contains("Iteration") | line.contains("total cores"))
+    o = o.withColumn("_scf", F.sum(line.rlike(_ITERATION).cast("long")).over(_upto()))
+    used = o.groupBy("run_id").agg(F.max_by(T.extract_int("line", cores), F.when(line.rlike(cores), F.col("line_no"))).alias("cores"))
+    loops = o.filter(line.contains("LOOP+:")).select(
+        "run_id", (F.col("_scf") - F.lag("_scf", 1, 0).over(_run())).alias("n_scf"), T.extract_double("line", rf"real time\s*({T.NUM})").alias("loop_s"))
+    per_run = (loops.filter("n_scf > 0 AND loop_s IS NOT NULL").groupBy("run_id")
+               .agg(F.count("*").alias("n_loops"), F.sum("n_scf").alias("n_scf"), F.sum("loop_s").alias("loop_s")))
+    known = per_run.join(used, "run_id").join(properties.select("run_id", "major", "n_atoms"), "run_id").dropna(subset=["major", "n_atoms", "cores"])
+    return known.groupBy("major", "n_atoms", "cores").agg(
+        F.count("*").alias("n_runs"), *[F.sum(c).alias(c) for c in ("n_loops", "n_scf", "loop_s")], (F.sum("loop_s") / F.sum("n_scf")).alias("s_per_scf"))
+
+
 def run_properties(lines: DataFrame, runs: DataFrame | None = None) -> DataFrame:
     """Version, major version, Fermi level, bands, ions and EDIFF of every run with an
     OUTCAR or stdout; the last matching line wins and OUTCAR wins over stdout."""

@@ -12,7 +12,8 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from simlake.session import ship_with_tasks
 
@@ -91,4 +92,26 @@ def score_structures(structures: DataFrame, model_factory: Callable[[], Callable
     return s.groupBy(by).applyInPandas(run_group, SCORE_SCHEMA)
 
 
+def path_barriers(images: DataFrame, scores: DataFrame) -> DataFrame:
+    """Energy barrier of every path from the scores of its images, in eV.
+
+    ``images`` has structure_id, pair_id and image (from 0). The barrier is how far the
+    highest image lies above the start, ``reverse_barrier`` above the end. Images that the
+    model could not score are counted; if there are any, the energies are NULL, as the
+    highest image may be among them.
+    """
+    scored = images.select("structure_id", "pair_id", "image").join(scores.select("structure_id", "energy"), "structure_id")
+    path = scored.groupBy("pair_id").agg(
+        F.count("*").alias("n_images"), F.count_if(F.col("energy").isNull()).alias("n_failed"),
+        F.min_by("energy", "image").alias("start"), F.max_by("energy", "image").alias("end"),
+        F.max("energy").alias("top"), F.max_by("image", F.struct("energy", -F.col("image"))).alias("top_image"))
+
+    def whole(value: Column) -> Column:
+        return F.when(F.col("n_failed") == 0, value)
+
+    return path.select(
+        "pair_id", "n_images", "n_failed", whole(F.col("top_image")).alias("top_image"), whole(F.col("top") - F.col("start")).alias("barrier"),
+        whole(F.col("top") - F.col("end")).alias("reverse_barrier"), whole(F.col("end") - F.col("start")).alias("reaction_energy"))
+
+
 ship_with_tasks(__name__)

@@ -244,6 +244,12 @@ def time_overhead(spark: SparkSession, root: str) -> DataFrame:
     return quality.time_overhead(_archive(spark, root).timings)
 
 
+def core_scaling(spark: SparkSession, root: str) -> DataFrame:
+    """Time per SCF iteration by program version, atom count and number of cores."""
+    a = _archive(spark, root)
+    return outcar.core_scaling(a.lines, a.properties)
+
+
 # ---------------------------------------------------------------- archive: quality and settings
 
 def audit_outputs(spark: SparkSession, root: str) -> DataFrame:
@@ -410,7 +416,7 @@ def measure_geometry(spark: SparkSession, root: str) -> DataFrame:
 
 def interpolate_images(spark: SparkSession, root: str) -> DataFrame:
     """Evenly spaced images between the two ends of every path."""
-    return _keep_rejects(spark, root, "interpolate_images", structures.interpolate_images(read_table(spark, root, "image_pairs"), _geo(spark, root)))
+    return _keep_rejects(spark, root, "interpolate_images", structures.interpolate_images(read_table(spark, root, "image_pairs"), _geo(spark, root))).drop("pbc")
 
 
 def augment_structures(spark: SparkSession, root: str, n: int = 5, stdev: float = 0.1,
@@ -448,6 +454,11 @@ def live_sessions(spark: SparkSession, root: str) -> DataFrame:
     return runner.live_table(spark, _live(spark, root, "live_sessions", ["sessions"]), "sessions")
 
 
+def live_throughput(spark: SparkSession, root: str) -> DataFrame:
+    """SCF iterations and ionic steps finished per host and hour, kept current from the stream."""
+    return runner.live_throughput(spark, _live(spark, root, "live_throughput", [runner.THROUGHPUT]))
+
+
 def live_scf_cycles(spark: SparkSession, root: str) -> DataFrame:
     """SCF cycles of every live run, kept current from the stream."""
     return runner.live_table(spark, _live(spark, root, "live_scf_cycles", ["cycles"]), "cycles")
@@ -538,6 +549,13 @@ def score_structures(spark: SparkSession, root: str, model_factory=scoring.pair_
     return scoring.score_structures(_geo(spark, root), model_factory, by)
 
 
+def path_barriers(spark: SparkSession, root: str, model_factory=scoring.pair_potential) -> DataFrame:
+    """Energy barrier of every path, from the user's model on its evenly spaced images."""
+    images = structures.interpolate_images(read_table(spark, root, "image_pairs"), _geo(spark, root))[0]
+    images = materialize(images.withColumn("structure_id", F.monotonically_increasing_id()))
+    return scoring.path_barriers(images, scoring.score_structures(images, model_factory))
+
+
 def scf_warm_start(spark: SparkSession, root: str) -> DataFrame:
     """SCF iterations of each run's first ionic step against its later steps."""
     return quality.scf_warm_start(_archive(spark, root).scf_steps)

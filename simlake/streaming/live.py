@@ -55,8 +55,9 @@ def base(lines: DataFrame, *cols: str) -> DataFrame:
     return lines.select(*cols, *extra)
 
 
-def with_sessions(lines: DataFrame) -> DataFrame:
-    """Add ``session``: banners up to and including the line, at least 1.
+def with_sessions(lines: DataFrame, banner: F.Column | None = None) -> DataFrame:
+    """Add ``session``: banners up to and including the line, at least 1. ``banner`` tells
+    which rows are banners, by default from their ``line``.
 
     Each run's banner line numbers are gathered into one sorted array (one entry per
     process start) and joined back by run, so no task has to sort a whole run. Lines
@@ -65,7 +66,7 @@ def with_sessions(lines: DataFrame) -> DataFrame:
     """
     if "session" in lines.columns:
         return lines
-    banners = (lines.filter(is_banner(F.col("line")))
+    banners = (lines.filter(is_banner(F.col("line")) if banner is None else banner)
                .groupBy("run_id").agg(F.array_sort(F.collect_list("line_no")).alias("_banners")))
     l = lines.join(banners, "run_id", "left")
     n = F.size(F.filter(F.coalesce(F.col("_banners"), F.array().cast("array<bigint>")),
@@ -167,6 +168,20 @@ def live_steps(lines: DataFrame) -> DataFrame:
         F.coalesce(F.col("_close.event_time"), F.col("_last_time")).alias("closed_at"))
 
 
+def throughput_parts(lines: DataFrame) -> DataFrame:
+    """SCF iterations and energy lines by host, hour (UTC) and run. Parts of different lines
+    add up, so each batch only has to count its own."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("event_time") / 3600) * 3600)
+    return lines.groupBy("host", hour.alias("hour_start"), "run_id").agg(
+        F.count_if(F.col("line").startswith("DAV:")).alias("n_scf"), F.count_if(is_energy(F.col("line"))).alias("n_steps"))
+
+
+def throughput(parts: DataFrame) -> DataFrame:
+    """Runs, SCF iterations and ionic steps of every host and hour with at least one line."""
+    runs = parts.groupBy("host", "hour_start", "run_id").agg(F.sum("n_scf").alias("n_scf"), F.sum("n_steps").alias("n_steps"))
+    return runs.groupBy("host", "hour_start").agg(F.count("*").alias("n_runs"), F.sum("n_scf").alias("n_scf"), F.sum("n_steps").alias("n_steps"))
+
+
 def latest_results(steps: DataFrame) -> DataFrame:
     """Per run: the complete step with the largest (session, step), its largest force
     component, and the number of complete steps."""

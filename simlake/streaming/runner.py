@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
@@ -46,6 +46,7 @@ LIVE_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 SESSION_TABLES = ("sessions", "steps")
 TOUCHED_SESSIONS = "touched_sessions"
+THROUGHPUT = "throughput"
 ARRIVAL_SCHEMA = StructType([STORED_LINE_SCHEMA[c] for c in (*live.LINE_KEY, "first_arrival")])
 BANNER_SCHEMA = StructType([StructField("run_id", StringType()), StructField("line_no", LongType())])
 
@@ -60,9 +61,13 @@ def _run_available(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def landed_lines(spark: SparkSession, store: str) -> DataFrame:
-    """One row per (run_id, line_no) as the first batch that held the line stored it."""
-    return versions(spark, f"{store}/lines", STORED_LINE_SCHEMA).drop("batch_id")
+def landed_lines(spark: SparkSession, store: str, runs: DataFrame | None = None) -> DataFrame:
+    """One row per (run_id, line_no) as the first batch that held the line stored it; with
+    ``runs``, only from the folders that hold lines of these runs."""
+    lines = versions(spark, f"{store}/lines", STORED_LINE_SCHEMA, keep_bucket=True)
+    if runs is not None:
+        lines = lines.filter(F.col("run_bucket").isin([r[0] for r in runs.select(run_bucket()).distinct().collect()]))
+    return lines.drop("batch_id", "run_bucket")
 
 
 def stored_lines(spark: SparkSession, store: str) -> DataFrame:
@@ -112,7 +117,7 @@ def _from_earliest_session(spark: SparkSession, store: str, firsts: DataFrame) -
     start = start.select("run_id", (F.col("_s") - 1).cast("int").alias(live.SESSION_OFFSET),
                          F.when(F.col("_s") > 1, F.element_at("_banners", F.col("_s"))).otherwise(F.lit(0))
                          .cast("bigint").alias("_start"))
-    return (landed_lines(spark, store).join(start, "run_id")
+    return (landed_lines(spark, store, firsts).join(start, "run_id")
             .filter(F.col("line_no") >= F.col("_start")).drop("_start"))
 
 
@@ -125,6 +130,9 @@ def live_pipeline(spark: SparkSession, source: str, store: str, tables: list[str
 
     def process(batch: DataFrame, batch_id: int) -> None:
         firsts = _land(spark, batch, batch_id, store)
+        if THROUGHPUT in wanted:
+            new = versions(spark, f"{store}/lines", STORED_LINE_SCHEMA).filter(F.col("batch_id") == batch_id)
+            write_version(live.throughput_parts(new), f"{store}/{THROUGHPUT}", batch_id)
         if wanted & set(SESSION_TABLES):
             recent = live.with_sessions(_from_earliest_session(spark, store, firsts)).cache()
             for name in SESSION_TABLES:
@@ -136,13 +144,19 @@ def live_pipeline(spark: SparkSession, source: str, store: str, tables: list[str
             steps = live_table(spark, store, "steps").join(firsts, "run_id", "left_semi")
             write_version(live.latest_results(steps), f"{store}/latest", batch_id)
         if "cycles" in wanted:
-            lines = landed_lines(spark, store).join(firsts, "run_id", "left_semi")
+            lines = landed_lines(spark, store, firsts).join(firsts, "run_id", "left_semi")
             write_version(live.live_scf_cycles(lines), f"{store}/cycles", batch_id)
 
     writer = read_stream(spark, source, LOG_SCHEMA, max_files).writeStream.foreachBatch(process)
     _run_available(writer, f"{store}/_checkpoint")
 
 
+def live_throughput(spark: SparkSession, store: str) -> DataFrame:
+    """Work done per host and hour, from the counts that each batch stored of its new lines."""
+    schema = live.throughput_parts(spark.createDataFrame([], STORED_LINE_SCHEMA)).schema
+    return live.throughput(versions(spark, f"{store}/{THROUGHPUT}", schema))
+
+
 def live_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     """Current rows of a live table kept by :func:`live_pipeline`."""
     sample = LIVE_TABLES[name](spark.createDataFrame([], STORED_LINE_SCHEMA))
@@ -153,94 +167,86 @@ def live_table(spark: SparkSession, store: str, name: str) -> DataFrame:
 
 # ---------------------------------------------------------------- run lifecycle events with keyed state
 
-EVENT_SCHEMA = ("run_id string, session int, event string, line_no bigint, event_time timestamp, "
-                "exit_code int")
-# The lines of a run that make events (as parallel arrays), and its last line.
-STATUS_STATE = ("version int, line_nos array<bigint>, kinds array<int>, codes array<int>, times array<bigint>, "
-                "last_line bigint, last_time bigint, last_is_exit boolean")
-BANNER, ENERGY, EXIT = 0, 1, 2
+# A line that makes an event, the last line of a run so far, or a run found stalled there.
+MARKER_SCHEMA = "run_id string, line_no bigint, kind int, exit_code int, event_time timestamp"
+BANNER, ENERGY, EXIT, LAST, STALLED = range(5)
+STATUS_STATE = "last_line bigint, last_time bigint, last_is_exit boolean"
 # Lines that come later than this may be dropped; the delay doesn't postpone stall reports.
 STATUS_LATENESS = "1000 days"
 
 
-def _events_of_run(markers: dict, nsw: int) -> list[tuple]:
-    """Events of one run from its marker lines {(line_no, kind): (exit code, time)}."""
-    out, session, n_energy = [], 0, 0
-    for (line_no, kind), (code, time) in sorted(markers.items()):
-        if kind == BANNER:
-            session, n_energy = session + 1, 0
-            out.append((session, "started" if session == 1 else "restarted", line_no, time, None))
-        elif kind == ENERGY:
-            n_energy += 1
-            if n_energy == nsw:
-                out.append((max(session, 1), "step_limit_reached", line_no, time, None))
-        else:
-            out.append((max(session, 1), "failed" if code else "finished", line_no, time, code))
-    return out
-
-
-def _status_events(nsw: int, idle_ms: int, delay_ms: int, time_zone: str):
+def _line_markers(idle_ms: int, delay_ms: int, time_zone: str):
+    """Markers of a run's new lines. The state holds the run's last line alone, so a batch
+    costs what its own lines cost, however long the run."""
     energy_re, exit_re = T.ENERGY_RE, T.EXIT_RE
 
     def run(key, pdfs, state):
-        version, markers, last = 0, {}, (-1, 0, False)
-        if state.exists:
-            version, line_nos, kinds, codes, times, *last = state.get
-            markers = {(n, k): (c, t) for n, k, c, t in zip(line_nos, kinds, codes, times, strict=True)}
+        before = last = tuple(state.get) if state.exists else (-1, 0, False)
+        markers = []
         for pdf in pdfs:
             # Pandas sees timestamps as wall-clock times of the session time zone.
             micros = pdf["event_time"].astype("datetime64[us]").astype("int64")
             for line_no, line, t in zip(pdf["line_no"].tolist(), pdf["line"], micros.tolist(), strict=True):
                 text, left = line.strip(), exit_re.search(line)
                 if text.startswith("vasp."):
-                    markers[line_no, BANNER] = (0, t)
+                    markers.append((line_no, BANNER, None, t))
                 if energy_re.match(text):
-                    markers[line_no, ENERGY] = (0, t)
+                    markers.append((line_no, ENERGY, None, t))
                 if left:
-                    markers[line_no, EXIT] = (int(left.group(1)), t)
-                last = max(tuple(last), (line_no, t, left is not None))
-        events = _events_of_run(markers, nsw)
+                    markers.append((line_no, EXIT, int(left.group(1)), t))
+                last = max(last, (line_no, t, left is not None))
         last_line, last_time, last_is_exit = last
+        if last != before:
+            markers.append((last_line, LAST, None, last_time))
         if not last_is_exit:
             due = int(pd.Timestamp(last_time, unit="us").tz_localize(time_zone).value // 1_000_000) + idle_ms - delay_ms - 1
             if state.hasTimedOut or due < state.getCurrentWatermarkMs():
-                session = max(1, sum(kind == BANNER for _, kind in markers))
-                events.append((session, "stalled", last_line, last_time, None))
+                markers.append((last_line, STALLED, None, last_time))
             else:
                 state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
-        version += 1
-        columns = [list(c) for c in zip(*((n, k, c, t) for (n, k), (c, t) in markers.items()), strict=True)] or [[], [], [], []]
-        state.update((version, *columns, last_line, last_time, last_is_exit))
-        # A row without an event stands for the version itself, which may have no event.
-        rows = [(key[0], version, *e) for e in [(None, None, None, None, None), *events]]
-        out = pd.DataFrame(rows, columns=["run_id", "version", "session", "event", "line_no", "event_time", "exit_code"])
+        state.update(last)
+        out = pd.DataFrame([(key[0], *m) for m in markers], columns=["run_id", "line_no", "kind", "exit_code", "event_time"])
         out["event_time"] = pd.to_datetime(out["event_time"].astype("Int64"), unit="us")
-        yield out.astype({"exit_code": "Int64", "session": "Int32", "line_no": "Int64", "version": "int32"})
+        yield out.astype({"exit_code": "Int64", "kind": "int32", "line_no": "int64"})
     return run
 
 
+def status_events(markers: DataFrame, nsw: int) -> DataFrame:
+    """Lifecycle events from the stored markers, numbering sessions by the banners known by
+    now; a run counts as stalled only where its last line is still the last."""
+    m = live.with_sessions(markers.dropDuplicates(["run_id", "line_no", "kind"]), F.col("kind") == BANNER)
+    in_session = Window.partitionBy("run_id", "session").orderBy("line_no")
+    limit = (m.filter(F.col("kind") == ENERGY).withColumn("_n", F.row_number().over(in_session))
+             .filter(F.col("_n") == nsw).drop("_n"))
+    ends = m.filter(F.col("kind") == LAST).groupBy("run_id").agg(F.max("line_no").alias("line_no"))
+    stalled = m.filter(F.col("kind") == STALLED).join(ends, ["run_id", "line_no"], "left_semi")
+    kind = F.col("kind")
+    events = m.filter(kind.isin(BANNER, EXIT)).unionByName(limit).unionByName(stalled)
+    name = (F.when(kind == BANNER, F.when(F.col("session") == 1, "started").otherwise("restarted"))
+            .when(kind == EXIT, F.when(F.col("exit_code") == 0, "finished").otherwise("failed"))
+            .when(kind == ENERGY, "step_limit_reached").otherwise("stalled"))
+    return events.select("run_id", "session", name.alias("event"), "line_no", "event_time", "exit_code")
+
+
 def stream_run_status(spark: SparkSession, source: str, store: str, nsw: int = live.DEFAULT_NSW,
                       idle_timeout_s: float = live.DEFAULT_IDLE_TIMEOUT_S, lateness: str = STATUS_LATENESS,
                       max_files: int = DEFAULT_MAX_FILES) -> DataFrame:
     """Lifecycle events of live runs with per-run state and an event-time timeout.
 
-    The state holds the lines that make events, so lines may come in any order: whenever a
-    run gets lines, all its events are written again as its next version, and the latest
-    version counts. A run whose last line is not an exit line is reported as stalled once
-    the stream's latest event_time is ``idle_timeout_s`` past it, until it goes on.
+    Each batch appends the markers of its own lines, which may come in any order and more
+    than once; events follow from all markers when they are read. A run whose last line is
+    not an exit line is reported as stalled once the stream's latest event_time is
+    ``idle_timeout_s`` past it, until it goes on.
     """
     delay_ms = int(pd.Timedelta(lateness).total_seconds() * 1000)
     s = read_stream(spark, source, LOG_SCHEMA, max_files).withWatermark("event_time", lateness)
-    schema = EVENT_SCHEMA.replace("run_id string,", "run_id string, version int,")
-    events = s.groupBy("run_id").applyInPandasWithState(
-        _status_events(nsw, int(idle_timeout_s * 1000), delay_ms, spark.conf.get("spark.sql.session.timeZone")),
-        schema, STATUS_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-    out = f"{store}/event_versions"
-    writer = events.writeStream.format("parquet").option("path", out).outputMode("append")
+    markers = s.groupBy("run_id").applyInPandasWithState(
+        _line_markers(int(idle_timeout_s * 1000), delay_ms, spark.conf.get("spark.sql.session.timeZone")),
+        MARKER_SCHEMA, STATUS_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    out = f"{store}/markers"
+    writer = markers.writeStream.format("parquet").option("path", out).outputMode("append")
     _run_available(writer, f"{store}/_checkpoint")
-    versions_ = stored(spark, out, StructType.fromDDL(schema))
-    latest = versions_.groupBy("run_id").agg(F.max("version").alias("version"))
-    return versions_.join(latest, ["run_id", "version"]).filter("event IS NOT NULL").drop("version")
+    return status_events(stored(spark, out, StructType.fromDDL(MARKER_SCHEMA)), nsw)
 
 
 # ---------------------------------------------------------------- structure feed
