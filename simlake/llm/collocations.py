@@ -30,7 +30,7 @@ SAMPLED = 1 / 16
 SAMPLE_COUNT = 2
 MAX_FILTER_BITS = 1 << 28
 # Bytes of text whose phrases are counted together before they leave a task.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 # Rows that leave a task at a time; each batch is copied outside the heap.
 BATCH_ROWS = 1 << 16
 # Lower-cases A-Z, turns what ends a piece of text into line ends, and tabs into spaces.
@@ -153,18 +153,22 @@ def count_phrases(texts: DataFrame, allowed: PhraseFilter | None, counted: list[
     def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = defaultdict(list), 0
         for batch in batches:
-            for lang in pc.unique(batch["lang"]):
-                own = batch["text"].filter(pc.equal(batch["lang"], lang))
-                for start, end in _spans(own, CHUNK_BYTES):
-                    held[lang.as_py()].append(own.slice(start, end - start))
-                    size += held[lang.as_py()][-1].nbytes
-                    if size >= CHUNK_BYTES:
-                        for name, parts in held.items():
-                            yield from _phrases(name, pa.concat_arrays(parts), allowed, counted, max_words)
-                        held.clear()
-                        size = 0
-        for name, parts in held.items():
-            yield from _phrases(name, pa.concat_arrays(parts), allowed, counted, max_words)
+            for start, end in _spans(batch["text"], CHUNK_BYTES // 4):
+                part = batch.slice(start, end - start)
+                for lang in pc.unique(part["lang"]):
+                    # The filter copies the texts, so that the batch itself can go.
+                    held[lang.as_py()].append(part["text"].filter(pc.equal(part["lang"], lang)))
+                size += part["text"].nbytes
+                if size >= CHUNK_BYTES:
+                    yield from counts(held)
+                    held.clear()
+                    size = 0
+                    pa.default_memory_pool().release_unused()
+        yield from counts(held)
+
+    def counts(held: dict[str, list[pa.Array]]) -> Iterator[pa.RecordBatch]:
+        for lang, parts in held.items():
+            yield from _phrases(lang, pa.concat_arrays(parts), allowed, counted, max_words)
 
     return texts.mapInArrow(count, COUNTS).groupBy("lang", "phrase", "n_words").agg(F.sum("f").alias("f"))
 
