@@ -20,6 +20,7 @@ SAMPLE_PER_LABEL = 2000
 DIRECTIONS = 24
 NEIGHBOURS = 25
 BLOCK = 1024
+NEUTRAL_SCORE = 0.5
 # Kinds of bytes: 0 other ASCII, 1 lower case, 2 upper case, 3 digit, 4 space, 5 line end,
 # 6 sentence punctuation, 7 symbols, 8 parts of non-ASCII characters.
 KINDS = np.zeros(256, np.int64)
@@ -69,7 +70,8 @@ def fit(labelled: DataFrame, documents: DataFrame, sample_per_label: int = SAMPL
     """Fit on at most ``sample_per_label`` documents of each label, chosen by a hash of their id.
 
     ``labelled`` has ``doc_id`` and ``label`` (0 or 1; others and nulls are ignored),
-    ``documents`` has ``doc_id`` and ``text``. Raises ValueError without labelled texts.
+    ``documents`` has ``doc_id`` and ``text``. Without any labelled document, as with empty
+    tables, the model gives every text ``NEUTRAL_SCORE``.
     """
     picks = [labelled.where(F.col("label") == label).select("doc_id", "label").dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_per_label) for label in (0, 1)]
     sample = documents.select("doc_id", "text").join(F.broadcast(picks[0].unionByName(picks[1])), "doc_id")
@@ -80,7 +82,7 @@ def fit(labelled: DataFrame, documents: DataFrame, sample_per_label: int = SAMPL
 
     rows = sample.select("doc_id", "label", terms("text").alias("terms")).toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
     if not len(rows):
-        raise ValueError("no labelled document has a text to learn from")
+        return VotingModel(np.zeros((1, N_TERMS), np.float32), np.array([NEUTRAL_SCORE]))
     counts = np.stack([np.frombuffer(t.as_py(), np.float32) for t in rows["terms"]])
     return VotingModel(counts, rows["label"].to_numpy())
 

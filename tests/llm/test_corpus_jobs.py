@@ -6,7 +6,6 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
-import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -213,7 +212,9 @@ def test_quality_votes_on_held_out_documents(spark, data_dir):
     assert sum(x.predicted == x.quality for x in found) >= 0.95 * len(found) > 0
 
 
-def test_quality_votes_need_labelled_texts(spark, texts):
+def test_quality_is_neutral_without_labelled_documents(spark, texts):
     labels = spark.createDataFrame([(77, 1)], "doc_id long, label int")
-    with pytest.raises(ValueError):
-        quality_votes.fit(labels, texts(ODD))
+    for docs, known in ((texts(ODD), labels), (texts(ODD), labels.limit(0)), (texts([]), labels)):
+        model = quality_votes.fit(known, docs)
+        scores = texts(ODD).select(quality_votes.quality_score(F.col("text"), model).alias("score")).collect()
+        assert all(abs(r.score - quality_votes.NEUTRAL_SCORE) < 1e-6 for r in scores) and len(scores) == len(ODD)
