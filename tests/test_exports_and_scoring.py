@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fixtures import run_files
 from simlake.operators import exports, scoring
+from simlake.plans import jobs
 from simlake.plans.archive import Archive
 from simlake.sources.inputs import sort_arrays
 
@@ -51,3 +52,15 @@ def test_scores_one_row_per_structure_with_errors_as_rows(spark):
     assert [r.structure_id for r in by_series] == [1, 2, 3]
     assert by_series[0].energy == rows[1].energy
     assert scoring.score_structures(g).filter(F.col("error").isNull()).count() == 1
+
+
+def test_remote_inputs_hold_the_structure_in_user_order(spark, tmp_path):
+    # A run made up for the test; its sort file puts the oxygen first.
+    poscar = "x\n1.0\n10 0 0\n0 10 0\n0 0 10\nH O\n2 1\nCartesian\n1 0 0\n2 0 0\n3 0 0\n"
+    rows = [("a", "poscar", poscar), ("a", "sort", "1 2\n2 0\n0 1\n"), ("a", "incar", "ENCUT = 400\n"), ("b", "incar", "ENCUT = 300\n")]
+    run_files(spark, rows).write.parquet(str(tmp_path / "run_files.parquet"))
+    files = {(r.run_id, r.kind): r.text for r in jobs.prepare_remote_inputs(spark, str(tmp_path)).collect()}
+    lines = files["a", "poscar"].splitlines()
+    assert lines[5:8] == ["O H", "1 2", "Direct"] and [round(float(line.split()[0]), 9) for line in lines[8:]] == [0.3, 0.1, 0.2]
+    assert files["a", "sort"] == "0 0\n1 1\n2 2\n" and "ENCUT = 400" in files["a", "incar"]
+    assert not any(run == "b" for run, _ in files)
