@@ -1,15 +1,17 @@
 """Text quality by a vote of the nearest labelled documents.
 
-Texts are described by how often short sequences of character kinds occur and how often a
-word repeats the one before it. A singular value decomposition of a bounded labelled
-sample gives latent directions; every document is compared with every sample document by
-cosine in that space, in blocks, and the nearest ones vote with their similarity.
+Texts are described by their words, hashed to a fixed number of terms, by how often short
+sequences of character kinds occur and by how often a word repeats the one before it. A
+singular value decomposition of a bounded labelled sample gives latent directions; every
+document is compared with every sample document by cosine in that space, in blocks, and
+the nearest ones vote with their similarity.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from operator import eq
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -17,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_PER_LABEL = 2000
-DIRECTIONS = 24
+DIRECTIONS = 64
 NEIGHBOURS = 25
 BLOCK = 1024
 NEUTRAL_SCORE = 0.5
@@ -29,18 +31,20 @@ for _kind, _bytes in enumerate([b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNO
 KINDS[128:] = 8
 # Shares of words equal to the word before them; each passed share counts as a term.
 REPEAT_SHARES = np.array([0.02, 0.05, 0.15, 0.4])
-N_TERMS = 9**3 + len(REPEAT_SHARES)
+N_SHAPES = 9**3 + len(REPEAT_SHARES)
+N_WORDS = 2048
+N_TERMS = N_SHAPES + N_WORDS
 
 
 def term_counts(text: str | None) -> np.ndarray:
-    """Occurrences of each sequence of three character kinds in a thousand characters, then
-    marks for repeated words."""
+    """Occurrences of each sequence of three character kinds in a thousand characters, marks
+    for repeated words, then occurrences of each hashed word in a thousand words."""
     data = (text or "").encode()
-    kinds, words = KINDS[np.frombuffer(data, np.uint8)], data.split()
-    counts = np.bincount(kinds[:-2] * 81 + kinds[1:-1] * 9 + kinds[2:], minlength=N_TERMS).astype(np.float32)
-    counts *= 1000 / max(len(data), 1)
-    counts[9**3 :] = 100 * (sum(map(eq, words, words[1:])) > REPEAT_SHARES * len(words))
-    return counts
+    kinds, words = KINDS[np.frombuffer(data, np.uint8)], data.lower().split()
+    shapes = np.bincount(kinds[:-2] * 81 + kinds[1:-1] * 9 + kinds[2:], minlength=N_SHAPES) * (1000 / max(len(data), 1))
+    shapes[9**3 :] = 100 * (sum(map(eq, words, words[1:])) > REPEAT_SHARES * len(words))
+    hashed = np.fromiter(map(crc32, words), np.int64, len(words)) % N_WORDS
+    return np.concatenate([shapes, np.bincount(hashed, minlength=N_WORDS) * (1000 / max(len(words), 1))]).astype(np.float32)
 
 
 class VotingModel:
@@ -49,8 +53,9 @@ class VotingModel:
     def __init__(self, terms: np.ndarray, labels: np.ndarray):
         self.labels = labels.astype(np.float32)
         self.rarity = np.log((1 + len(terms)) / (1 + (terms > 0).sum(axis=0))).astype(np.float32) + 1
-        _, _, directions = np.linalg.svd(np.log1p(terms) * self.rarity, full_matrices=False)
-        self.directions = directions[:DIRECTIONS].T.astype(np.float32)
+        weighted = np.log1p(terms) * self.rarity
+        # The right singular vectors are the eigenvectors of this small matrix, largest last.
+        self.directions = np.linalg.eigh(weighted.T @ weighted)[1][:, -DIRECTIONS:]
         self.vectors = self.latent(terms)
 
     def latent(self, terms: np.ndarray) -> np.ndarray:
@@ -78,13 +83,13 @@ def fit(labelled: DataFrame, documents: DataFrame, sample_per_label: int = SAMPL
 
     @F.pandas_udf("binary")
     def terms(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: term_counts(t).tobytes())
+        return texts.map(lambda t: term_counts(t).astype(np.float16).tobytes())
 
     rows = sample.select("doc_id", "label", terms("text").alias("terms")).toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
     if not len(rows):
         return VotingModel(np.zeros((1, N_TERMS), np.float32), np.array([NEUTRAL_SCORE]))
-    counts = np.stack([np.frombuffer(t.as_py(), np.float32) for t in rows["terms"]])
-    return VotingModel(counts, rows["label"].to_numpy())
+    counts = np.stack([np.frombuffer(t.as_py(), np.float16) for t in rows["terms"]])
+    return VotingModel(counts.astype(np.float32), rows["label"].to_numpy())
 
 
 def quality_score(text: Column, model: VotingModel) -> Column:

@@ -212,6 +212,15 @@ def test_quality_votes_on_held_out_documents(spark, data_dir):
     assert sum(x.predicted == x.quality for x in found) >= 0.95 * len(found) > 0
 
 
+def test_quality_votes_tell_words_apart_in_texts_of_one_shape(spark, texts):
+    words = {1: ["kalo", "miru", "seka", "loru", "rumi"], 0: ["zovu", "bexi", "wado", "pyge", "fuhi"]}
+    r = random.Random(4)
+    rows = [(i, " ".join(r.choice(words[i % 2]) for _ in range(30))) for i in range(120)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, label int")
+    score = quality_votes.quality_score(F.col("text"), quality_votes.fit(labels, texts(rows)))
+    assert all((x.score > 0.9) == (x.doc_id % 2 == 1) for x in texts(rows).where("doc_id >= 60").select("doc_id", score.alias("score")).collect())
+
+
 def test_quality_is_neutral_without_labelled_documents(spark, texts):
     labels = spark.createDataFrame([(77, 1)], "doc_id long, label int")
     for docs, known in ((texts(ODD), labels), (texts(ODD), labels.limit(0)), (texts([]), labels)):
