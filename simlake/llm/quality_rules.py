@@ -1,106 +1,101 @@
 """Quality rules for documents: counts of words, symbols and repeats, and perplexity bands.
 
-Spark counts the sequences of four characters in the whole corpus. They give a language
-model with modified Kneser-Ney smoothing, kept in sorted arrays of hashed sequences.
-Characters are hashed to 32 kinds, so the model has at most 32**4 entries whatever the
-corpus. A document whose perplexity lies outside the band of its language is rejected.
+Spark counts in how many documents each sequence of four characters stands, over the whole
+corpus. The counts give a language model with modified Kneser-Ney smoothing, which grows
+with the corpus and is never held whole in one place: each portion of the documents gets
+the sequences it contains, as sorted arrays. A sequence's count leaves out one document,
+the one being judged, so a text can't vouch for itself. A document whose perplexity lies
+outside the band of its language is rejected.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from simlake.io import materialize
 
-ORDER, KIND_BITS = 4, 5
+# Characters are UTF-16 units, so a sequence of four fits in 64 bits.
+ORDER, UNIT_BITS = 4, 16
+# Numbers, codes and keys: they say nothing about how a text reads and count as one character.
+CODES = re.compile(r"\b\w*\d\w*")
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
+# Documents of a file that are scored together, and sequences that a task holds before it sums them.
+PORTION, HELD = 8192, 4_000_000
 # Half width of a language's band: so many median deviations of log perplexity, at least
 # MIN_WIDTH. Perplexity scatters more in short texts, so their band is wider: by the factor
 # sqrt(1 + SCATTER / characters).
-DEVIATIONS, MIN_WIDTH, SCATTER = 4.5, 0.04, 5000
-# Kinds of bytes: 1 to 26 lower-case letters, 27 upper case, 28 digits, 29 white space,
-# 30 other ASCII, 31 non-ASCII; 0 stands before a text's first character.
-KINDS = np.full(256, 30, np.int32)
-KINDS[ord("a") : ord("z") + 1] = range(1, 27)
-KINDS[ord("A") : ord("Z") + 1] = 27
-KINDS[ord("0") : ord("9") + 1] = 28
-KINDS[list(b" \t\n\r\x0b\x0c")] = 29
-KINDS[128:] = 31
-
-
-def sequences(data: bytes) -> np.ndarray:
-    """The hashed four-character sequence that ends at each byte."""
-    kinds = np.concatenate([np.zeros(ORDER - 1, np.int32), KINDS[np.frombuffer(data, np.uint8)]])
-    n = len(data)
-    return sum(kinds[i : i + n] << KIND_BITS * (ORDER - 1 - i) for i in range(ORDER))
-
-
-def count_sequences(text: Column, documents: DataFrame) -> DataFrame:
-    """How often each sequence occurs in all texts: ``sequence`` and ``n``. Every task sums
-    its own texts before the shuffle."""
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros(1 << KIND_BITS * ORDER, np.int64)
+DEVIATIONS, MIN_WIDTH, SCATTER = 3.5, 0.04, 5000
+
+
+def sequences(text: str) -> np.ndarray:
+    """The sequences of four characters that end at each character, sorted."""
+    units = np.concatenate([np.zeros(ORDER - 1, np.int64), np.frombuffer(CODES.sub("0", text).encode("utf-16-le"), np.uint16)])
+    n = len(units) - ORDER + 1
+    return np.sort(sum(units[i : i + n] << UNIT_BITS * (ORDER - 1 - i) for i in range(ORDER)))
+
+
+def count_sequences(documents: DataFrame) -> DataFrame:
+    """In how many documents of each ``portion`` a ``sequence`` stands: ``n``. A pair may
+    come in several rows, whose counts add up."""
+    def total(portion: int, held: list[np.ndarray]) -> pa.RecordBatch:
+        sequence, n = np.unique(np.concatenate(held), return_counts=True)
+        return pa.RecordBatch.from_pydict({"portion": np.full(len(n), portion), "sequence": sequence, "n": n})
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size, current = [], 0, None
         for batch in batches:
-            for t in batch["text"]:
-                if t:
-                    seen, n = np.unique(sequences(t.encode()), return_counts=True)
-                    counts[seen] += n
-        seen = np.flatnonzero(counts)
-        yield pd.DataFrame({"sequence": seen, "n": counts[seen]})
+            for portion, text in zip(batch["portion"].to_numpy(), batch["text"], strict=True):
+                if held and (portion != current or size > HELD):
+                    yield total(current, held)
+                    held, size = [], 0
+                current, found = portion, sequences(text.as_py())
+                held.append(found[np.diff(found, prepend=~found[:1]) != 0])
+                size += len(held[-1])
+        if held:
+            yield total(current, held)
 
-    return documents.select(text.alias("text")).mapInPandas(count, "sequence int, n long").groupBy("sequence").agg(F.sum("n").alias("n"))
+    return documents.where("text != ''").select("portion", "text").mapInArrow(count, "portion long, sequence long, n long")
 
 
-class KneserNey:
-    """Log probability of a sequence's last character, given those before it.
+def discount(counts: DataFrame) -> Column:
+    """What modified Kneser-Ney smoothing takes from a count ``n``, given all counts."""
+    of = [max(1, x) for x in counts.agg(*(F.count_if(F.col("n") == i) for i in range(1, 5))).first()]
+    y = of[0] / (of[0] + 2 * of[1])
+    one, two, more = (min(max(i - (i + 1) * y * of[i] / of[i - 1], 0.05), 0.95 * i) for i in (1, 2, 3))
+    return F.when(F.col("n") == 0, 0.0).when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
 
-    For each order, sorted sequences with their interpolated log probability and, per
-    context, the log weight left for shorter contexts. Unseen sequences fall back to them.
-    """
 
-    def __init__(self, sequence: np.ndarray, n: np.ndarray):
-        self.known: list[tuple[np.ndarray, np.ndarray]] = []
-        self.left: list[tuple[np.ndarray, np.ndarray]] = []
-        counts = [(sequence, n)]
-        for order in range(ORDER - 1, 0, -1):  # shorter sequences count the different characters before them
-            counts.insert(0, np.unique(counts[0][0] & (1 << KIND_BITS * order) - 1, return_counts=True))
-        for keys, count in counts:
-            order = np.argsort(keys)
-            keys, count = keys[order], count[order].astype(float)
-            of = [max(1, (count == i).sum()) for i in range(1, 5)]
-            y = of[0] / (of[0] + 2 * of[1])
-            cut = np.clip([0] + [i - (i + 1) * y * of[i] / of[i - 1] for i in (1, 2, 3)], 0, [0, 0.95, 1.9, 2.85])
-            taken = cut[np.minimum(count, 3).astype(int)]
-            context, at = np.unique(keys >> KIND_BITS, return_inverse=True)
-            total = np.bincount(at, count)
-            share = np.maximum(np.bincount(at, taken) / total, 1e-6)
-            self.left.append((context, np.log(share)))
-            below = np.exp(self._log_probability(keys, len(self.known))) if self.known else np.full(len(keys), 1 / (1 << KIND_BITS))
-            self.known.append((keys, np.log((count - taken) / total[at] + share[at] * below)))
-
-    def _log_probability(self, sequence: np.ndarray, order: int) -> np.ndarray:
-        if not order:
-            return np.full(len(sequence), -KIND_BITS * np.log(2))
-        key = sequence & (1 << KIND_BITS * order) - 1
-        keys, value = self.known[order - 1]
-        at = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
-        out, new = value[at], keys[at] != key
-        if new.any():
-            contexts, left = self.left[order - 1]
-            context = key[new] >> KIND_BITS
-            at = np.minimum(np.searchsorted(contexts, context), len(contexts) - 1)
-            out[new] = self._log_probability(sequence[new], order - 1) + np.where(contexts[at] == context, left[at], 0)
-        return out
-
-    def log_perplexity(self, text: str) -> float:
-        data = text.encode()
-        return -float(self._log_probability(sequences(data), ORDER).mean()) if data else 0.0
+def log_probabilities(counts: DataFrame) -> DataFrame:
+    """Log probability of the last character of every ``sequence``, given those before it.
+
+    ``counts`` has each sequence once with its count ``n``, which may be 0. Shorter sequences
+    count the different characters that stand before them in sequences with a count.
+    """
+    orders = [counts]
+    for order in range(ORDER - 1, 0, -1):
+        end = F.col("sequence").bitwiseAND((1 << UNIT_BITS * order) - 1)
+        orders.insert(0, materialize(orders[0].groupBy(end.alias("sequence")).agg(F.count_if(F.col("n") > 0).alias("n"))))
+    below = None
+    for order, known in enumerate(orders):
+        context = Window.partitionBy(F.shiftrightunsigned("sequence", UNIT_BITS))  # at most 2**16 rows each
+        taken = known.withColumn("taken", discount(known)).withColumn("total", F.sum("n").over(context)).withColumn("left", F.sum("taken").over(context))
+        if order:
+            end = F.col("sequence").bitwiseAND((1 << UNIT_BITS * order) - 1)
+            taken = taken.withColumn("end", end).join(below.select(F.col("sequence").alias("end"), F.col("p").alias("shorter")), "end")
+        else:
+            taken = taken.withColumn("shorter", F.lit(2.0**-UNIT_BITS))
+        p = F.when(F.col("total") == 0, F.col("shorter")).otherwise((F.col("n") - F.col("taken") + F.col("left") * F.col("shorter")) / F.col("total"))
+        below = taken.select("sequence", p.alias("p"))
+    return below.select("sequence", F.ln("p").alias("log_p"))
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -134,20 +129,53 @@ NAMES = [part.split()[0] for part in COUNTS.split(", ")]
 
 
 def measure(documents: DataFrame) -> DataFrame:
-    """Add the counts, ``log_perplexity`` under the model of all these documents, and
+    """Add the counts, ``log_perplexity`` under the model of all other documents, and
     ``base_failed``: under 20 words, or over 30 % of the words in repeated windows.
 
-    Needs ``text``; null texts have no words. Columns of the added names are replaced.
+    ``documents`` must be read from Parquet files, as the place in its file tells which
+    portion a row belongs to; store other tables first. Needs ``text``; null texts have no
+    words, and they and empty texts have log perplexity 0. Columns of the added names are
+    replaced.
     """
-    counts = count_sequences(F.col("text"), documents).toArrow()
-    model = KneserNey(counts["sequence"].to_numpy().astype(np.int64), counts["n"].to_numpy()) if len(counts) else None
-
-    @F.pandas_udf(COUNTS)
-    def find(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            yield pd.DataFrame([(*text_counts(t or ""), model.log_perplexity(t) if t else 0.0) for t in texts], columns=NAMES)
-
-    measured = documents.drop(*NAMES, "base_failed").select(F.struct("*").alias("row"), find("text").alias("found")).select("row.*", "found.*")
+    kept = documents.drop(*NAMES, "base_failed")
+    portion = F.xxhash64("_metadata.file_path", F.floor(F.col("_metadata.row_index") / PORTION))
+    counts = materialize(count_sequences(documents.select(portion.alias("portion"), "text")))
+    others = materialize(counts.groupBy("sequence").agg((F.sum("n") - 1).alias("n")))
+    model = counts.select("portion", "sequence").join(log_probabilities(others), "sequence")
+    row = kept.select(portion.alias("portion"), F.struct(*kept.columns).alias("row"))
+    # Each portion's model comes first, in order of its sequences, then its documents.
+    both = model.unionByName(row, allowMissingColumns=True).repartition("portion").sortWithinPartitions("portion", F.asc_nulls_last("sequence"))
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, known, log_p = None, [], []
+        for batch in batches:
+            portions = batch["portion"].to_numpy()
+            cuts = [0, *np.flatnonzero(np.diff(portions)) + 1, len(portions)]
+            for start, end in pairwise(cuts):
+                if start == end:
+                    continue
+                part = batch.slice(start, end - start)
+                if portions[start] != current:
+                    current, known, log_p = portions[start], [], []
+                n = len(part) - part["sequence"].null_count
+                if n:
+                    known.append(part["sequence"][:n].to_numpy())
+                    log_p.append(part["log_p"][:n].to_numpy())
+                if n == len(part):
+                    continue
+                if len(known) > 1:
+                    known, log_p = [np.concatenate(known)], [np.concatenate(log_p)]
+                rows, found = part["row"][n:], []
+                for text in rows.field("text"):
+                    text = text.as_py() or ""
+                    score = -float(log_p[0][np.searchsorted(known[0], sequences(text))].mean()) if text else 0.0
+                    found.append((*text_counts(text), score))
+                yield pa.RecordBatch.from_arrays([rows, *map(pa.array, zip(*found, strict=True))], ["row", *NAMES])
+
+    schema = StructType().add("row", kept.schema)
+    for field in StructType.fromDDL(COUNTS):
+        schema.add(field)
+    measured = both.mapInArrow(find, schema).select("row.*", *NAMES)
     return measured.withColumn("base_failed", (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words")))
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import tiktoken
 from pyspark.sql import functions as F
 
+from simlake.io import materialize
 from simlake.llm import byte_bpe, jobs, licenses, near_duplicates, packing, quality_rules, quality_votes, repeated_text, sharding, url_filter, vector_search
 
 
@@ -73,23 +74,52 @@ def test_tokens_equal_tiktoken_and_decode_back(spark, texts):
 def test_quality_counts_and_bands(spark, texts):
     repeated = prose(1, 9) + " " + prose(2, 30) + " " + prose(1, 9)
     rows = ODD + [(30, repeated), (31, "a b\na b\n\n\n#$ x")] + [(40 + i, prose(40 + i, 200)) for i in range(40)] + [(99, "}{" * 30 + " ~ [] " * 200)]
-    out = {(r.doc_id, r.text): r for r in quality_rules.judge(quality_rules.measure(texts(rows))).collect()}
+    out = {(r.doc_id, r.text): r for r in quality_rules.judge(quality_rules.measure(materialize(texts(rows)))).collect()}
     assert out[30, repeated].n_repeat_words == 18
     few = out[31, "a b\na b\n\n\n#$ x"]
     assert (few.n_words, few.word_chars, few.n_symbols, few.n_dup_lines, few.base_failed, few.kept) == (6, 7, 2, 1, True, False)
     assert (out[1, None].n_words, out[1, None].kept) == (0, False)
     assert all(r.kept for (i, _), r in out.items() if i and 40 <= i < 80)
     assert not out[99, rows[-1][1]].kept
-    assert quality_rules.judge(quality_rules.measure(texts([]))).count() == 0
-
-
-def test_character_model_is_a_distribution():
-    data = prose(1, 3000).encode()
-    keys, n = np.unique(quality_rules.sequences(data), return_counts=True)
-    model = quality_rules.KneserNey(keys, n)
-    for context in (0, int(keys[50]) >> 5, 31 * 1024 + 7):
-        total = np.exp(model._log_probability((context << 5) + np.arange(32), quality_rules.ORDER)).sum()
-        assert abs(total - 1) < 1e-5  # a context leaves at least 1e-6 to shorter ones
+    assert quality_rules.judge(quality_rules.measure(materialize(texts([])))).count() == 0
+
+
+def test_log_perplexity_equals_a_plain_model_of_the_other_documents(spark, texts):
+    sound = "привет мир это простой текст о том как дом стоит у реки и лес шумит за домом"
+    r = random.Random(6)
+    rows = [*ODD, (30, "key a1b2c3 \U0001f600 漢字")]
+    rows += [(40 + i, " ".join(r.choices(sound.split(), k=40))) for i in range(30)]
+    rows += [(90, " ".join(w[::-1] for w in rows[-1][1].split()))]
+    order = quality_rules.ORDER
+
+    def units(text: str) -> list[tuple]:
+        plain = [0] * (order - 1) + np.frombuffer(quality_rules.CODES.sub("0", text).encode("utf-16-le"), np.uint16).tolist()
+        return [tuple(plain[i : i + order]) for i in range(len(plain) - order + 1)]
+
+    counts = Counter(g for _, t in rows if t for g in set(units(t)))
+    levels = [{g: n - 1 for g, n in counts.items()}]
+    for _ in range(order - 1):
+        shorter = Counter({g[1:]: 0 for g in levels[0]})
+        shorter.update(g[1:] for g, n in levels[0].items() if n)
+        levels.insert(0, shorter)
+    p = {(): 2.0**-16}
+    for level in levels:
+        of = [max(1, sum(n == i for n in level.values())) for i in range(1, 5)]
+        y = of[0] / (of[0] + 2 * of[1])
+        cut = [0] + [min(max(i - (i + 1) * y * of[i] / of[i - 1], 0.05), 0.95 * i) for i in (1, 2, 3)]
+        total, left = Counter(), Counter()
+        for g, n in level.items():
+            total[g[:-1]] += n
+            left[g[:-1]] += cut[min(n, 3)]
+        for g, n in level.items():
+            c = g[:-1]
+            p[g] = (n - cut[min(n, 3)] + left[c] * p[g[1:]]) / total[c] if total[c] else p[g[1:]]
+    got = quality_rules.measure(materialize(texts(rows).repartition(3))).collect()
+    assert Counter((x.doc_id, x.text) for x in got) == Counter(rows)
+    for x in got:
+        assert abs(x.log_perplexity - (-np.mean([np.log(p[g]) for g in units(x.text)]) if x.text else 0)) < 1e-9
+    score = {x.doc_id: x.log_perplexity for x in got}
+    assert score[90] > 2 * max(score[40 + i] for i in range(30))  # the same letters in the wrong order
 
 
 def test_url_rules_and_exact_cascade(spark):
