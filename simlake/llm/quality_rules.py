@@ -24,8 +24,9 @@ from simlake.io import materialize
 
 # Characters are UTF-16 units, so a sequence of four fits in 64 bits.
 ORDER, UNIT_BITS = 4, 16
-# Numbers, codes and keys: they say nothing about how a text reads and count as one character.
-CODES = re.compile(r"\b\w*\d\w*")
+# Numbers, and codes from their first digit on: they say nothing about how a text reads and
+# count as one character.
+CODES = re.compile(r"\d\w*")
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 # Documents of a file that are scored together, and sequences that a task holds before it sums them.
@@ -100,8 +101,8 @@ def log_probabilities(counts: DataFrame) -> DataFrame:
 
 def repeated_words(words: list[bytes]) -> int:
     """Words inside windows of eight words that occur twice or more, first one included."""
-    ids: dict[bytes, int] = {}
-    rank = np.fromiter((ids.setdefault(w, len(ids)) for w in words), np.int64, len(words))
+    ids = {w: i for i, w in enumerate(dict.fromkeys(words))}
+    rank = np.fromiter(map(ids.__getitem__, words), np.int64, len(words))
     if len(words) <= WINDOW or len(ids) == len(words):
         return 0
     for step in (1, 2, 4):  # equal ranks mean equal runs of 2, 4 and then 8 words
