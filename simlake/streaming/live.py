@@ -6,8 +6,8 @@ computed from the store for the runs a micro-batch touched, so any chunking, rep
 delivery or restart gives the same tables.
 
 One run can hold a large share of all lines and restart many times. Session numbers are
-therefore assigned without a window over the whole run: each line looks up its session
-in the run's short sorted list of banner lines. Windows that need line order are
+therefore assigned without a window over the whole run: each line counts the banners in
+its own stretch of the run and adds those of the stretches before. Windows that need line order are
 partitioned by (run_id, session), and cycle numbers are carried across sessions through
 small per-session tables.
 """
@@ -47,6 +47,7 @@ def exit_code(line: F.Column) -> F.Column:
 
 
 SESSION_OFFSET = "_session_offset"
+STRETCH_BITS = 12  # a stretch of a run spans 4,096 line numbers
 
 
 def base(lines: DataFrame, *cols: str) -> DataFrame:
@@ -55,26 +56,38 @@ def base(lines: DataFrame, *cols: str) -> DataFrame:
     return lines.select(*cols, *extra)
 
 
-def with_sessions(lines: DataFrame, banner: F.Column | None = None) -> DataFrame:
+def banner_counts(lines: DataFrame, banner: F.Column | None = None) -> DataFrame:
+    """Banner lines of every stretch of a run's line numbers, and how many come before it."""
+    stretch = ["run_id", "_stretch"]
+    starts = is_banner(F.col("line")) if banner is None else banner
+    l = lines.select("run_id", "line_no", F.shiftright("line_no", STRETCH_BITS).alias("_stretch"), starts.alias("_starts"))
+    banners = l.filter("_starts").groupBy(*stretch).agg(F.collect_list("line_no").alias("_banners"))
+    earlier = Window.partitionBy("run_id").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    return (l.groupBy(*stretch).agg(F.count_if("_starts").alias("_n"))
+            .select(*stretch, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+            .join(banners, stretch, "left"))
+
+
+def with_sessions(lines: DataFrame, banner: F.Column | None = None, counts: DataFrame | None = None) -> DataFrame:
     """Add ``session``: banners up to and including the line, at least 1. ``banner`` tells
-    which rows are banners, by default from their ``line``.
+    which rows are banners, by default from their ``line``; ``counts`` are their stored
+    :func:`banner_counts`, if there are any.
 
-    Each run's banner line numbers are gathered into one sorted array (one entry per
-    process start) and joined back by run, so no task has to sort a whole run. Lines
-    that start at a later session's banner carry that session's number less one in
-    ``_session_offset``.
+    Banners are counted by stretches of each run's line numbers, so no task has to sort a
+    whole run and a line is compared with the few banners of its own stretch, however
+    often the run restarted. Lines that start at a later session's banner carry that
+    session's number less one in ``_session_offset``.
     """
     if "session" in lines.columns:
         return lines
-    banners = (lines.filter(is_banner(F.col("line")) if banner is None else banner)
-               .groupBy("run_id").agg(F.array_sort(F.collect_list("line_no")).alias("_banners")))
-    l = lines.join(banners, "run_id", "left")
-    n = F.size(F.filter(F.coalesce(F.col("_banners"), F.array().cast("array<bigint>")),
-                        lambda b: b <= F.col("line_no")))
-    session = F.greatest(F.lit(1), n)
+    counts = banner_counts(lines, banner) if counts is None else counts
+    here = F.size(F.filter(F.coalesce(F.col("_banners"), F.array().cast("array<bigint>")),
+                           lambda b: b <= F.col("line_no")))
+    l = lines.withColumn("_stretch", F.shiftright("line_no", STRETCH_BITS)).join(counts, ["run_id", "_stretch"], "left")
+    session = F.greatest(F.lit(1), F.coalesce(F.col("_before"), F.lit(0)) + here)
     if SESSION_OFFSET in lines.columns:
         session = session + F.col(SESSION_OFFSET)
-    return l.withColumn("session", session.cast("int")).drop("_banners", SESSION_OFFSET)
+    return l.select(*[c for c in lines.columns if c != SESSION_OFFSET], session.cast("int").alias("session"))
 
 
 def live_sessions(lines: DataFrame) -> DataFrame:
@@ -182,15 +195,27 @@ def throughput(parts: DataFrame) -> DataFrame:
     return runs.groupBy("host", "hour_start").agg(F.count("*").alias("n_runs"), F.sum("n_scf").alias("n_scf"), F.sum("n_steps").alias("n_steps"))
 
 
+def session_results(steps: DataFrame) -> DataFrame:
+    """Per session with a complete step: the last one, its largest force component, and
+    the number of complete steps."""
+    g = steps.filter("complete").groupBy("run_id", "session").agg(
+        F.max_by(F.struct("step", "free_energy", "energy", max_abs_component("forces").alias("max_force")), "step")
+        .alias("r"), F.count(F.lit(1)).alias("n_steps"))
+    return g.select("run_id", "session", "r.*", "n_steps")
+
+
+def latest_session_results(sessions: DataFrame) -> DataFrame:
+    """Per run: the result of its last session that has one, and the complete steps of all."""
+    g = sessions.groupBy("run_id").agg(
+        F.max_by(F.struct("session", "step", "free_energy", "energy", "max_force"), "session").alias("r"),
+        F.sum("n_steps").alias("n_steps"))
+    return g.select("run_id", "r.*", "n_steps")
+
+
 def latest_results(steps: DataFrame) -> DataFrame:
     """Per run: the complete step with the largest (session, step), its largest force
     component, and the number of complete steps."""
-    c = steps.filter("complete")
-    g = c.groupBy("run_id").agg(
-        F.max_by(F.struct("session", "step", "free_energy", "energy", "forces"), F.struct("session", "step"))
-        .alias("r"), F.count(F.lit(1)).alias("n_steps"))
-    return g.select("run_id", "r.session", "r.step", "r.free_energy", "r.energy",
-                    max_abs_component("r.forces").alias("max_force"), "n_steps")
+    return latest_session_results(session_results(steps))
 
 
 def run_status_events(lines: DataFrame, nsw: int = DEFAULT_NSW,

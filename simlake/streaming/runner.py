@@ -24,7 +24,7 @@ from simlake.operators import reconcile, structures
 from simlake.session import ship_with_tasks
 from simlake.sinks import stored
 from simlake.streaming import live
-from simlake.streaming.versioned import current, mark_touched, run_bucket, versions, write_version
+from simlake.streaming.versioned import TOUCHED, current, mark_touched, run_bucket, versions, versions_of, write_version
 
 DEFAULT_MAX_FILES = 16
 
@@ -37,7 +37,7 @@ STORED_LINE_SCHEMA = StructType([
 
 # Derived tables a live job can keep current, each built from stored lines. Session
 # tables have rows that depend only on their own session's lines, so a batch recomputes
-# them from the earliest session it touched; run tables are recomputed for the whole run.
+# them from the earliest session it touched, and cycles from the earliest cycle.
 LIVE_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "sessions": live.live_sessions,
     "cycles": live.live_scf_cycles,
@@ -49,6 +49,12 @@ TOUCHED_SESSIONS = "touched_sessions"
 THROUGHPUT = "throughput"
 ARRIVAL_SCHEMA = StructType([STORED_LINE_SCHEMA[c] for c in (*live.LINE_KEY, "first_arrival")])
 BANNER_SCHEMA = StructType([StructField("run_id", StringType()), StructField("line_no", LongType())])
+# Lowest and highest line number that a batch stored of a run.
+SPAN_SCHEMA = StructType([StructField("run_id", StringType()), StructField("first_line", LongType()),
+                          StructField("last_line", LongType())])
+SESSION_RESULTS = "session_results"
+# Part of a live store's identity: tables stored in another layout are built anew.
+LIVE_LAYOUT = 2
 
 
 def read_stream(spark: SparkSession, path: str, schema: str | StructType,
@@ -61,13 +67,20 @@ def _run_available(writer, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def landed_lines(spark: SparkSession, store: str, runs: DataFrame | None = None) -> DataFrame:
+def landed_lines(spark: SparkSession, store: str, spans: DataFrame | None = None) -> DataFrame:
     """One row per (run_id, line_no) as the first batch that held the line stored it; with
-    ``runs``, only from the folders that hold lines of these runs."""
-    lines = versions(spark, f"{store}/lines", STORED_LINE_SCHEMA, keep_bucket=True)
-    if runs is not None:
-        lines = lines.filter(F.col("run_bucket").isin([r[0] for r in runs.select(run_bucket()).distinct().collect()]))
-    return lines.drop("batch_id", "run_bucket")
+    ``spans``, only from the folders that hold these."""
+    table = f"{store}/lines"
+    lines = (versions(spark, table, STORED_LINE_SCHEMA) if spans is None
+             else versions_of(spark, table, STORED_LINE_SCHEMA, spans, by="run_id"))
+    return lines.drop("batch_id")
+
+
+def _spans(spark: SparkSession, store: str, first: DataFrame, batch_id: int) -> DataFrame:
+    """Spans that batches up to ``batch_id`` stored of the runs in ``first``, where they reach
+    that run's line ``_from``."""
+    spans = versions(spark, f"{store}/{TOUCHED}", SPAN_SCHEMA).filter(F.col("batch_id") <= batch_id)
+    return spans.join(first, "run_id").filter(F.col("last_line") >= F.col("_from"))
 
 
 def stored_lines(spark: SparkSession, store: str) -> DataFrame:
@@ -82,43 +95,66 @@ def stored_lines(spark: SparkSession, store: str) -> DataFrame:
 
 def _land(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> DataFrame:
     """Store the batch's lines whose key no earlier batch stored, and their banner lines;
-    of known lines store the arrival alone. Return the first new line of every run that
+    of known lines store the arrival alone. Return the span of new lines of every run that
     got new lines."""
-    new = live.dedupe_lines(batch).withColumn("_b", run_bucket()).cache()
-    buckets = [r[0] for r in new.select("_b").distinct().collect()]
-    have = (versions(spark, f"{store}/lines", STORED_LINE_SCHEMA, keep_bucket=True)
-            .filter((F.col("batch_id") < batch_id) & F.col("run_bucket").isin(buckets))
-            .select(*live.LINE_KEY))
-    fresh = new.join(have, live.LINE_KEY, "left_anti").drop("_b").cache()
-    write_version(fresh.select(*STORED_LINE_SCHEMA.fieldNames()), f"{store}/lines", batch_id, by="run_id")
-    write_version(new.join(have, live.LINE_KEY, "left_semi").select(*ARRIVAL_SCHEMA.fieldNames()),
-                  f"{store}/arrivals", batch_id)
-    write_version(fresh.filter(live.is_banner(F.col("line"))).select("run_id", "line_no"),
+    ends = batch.groupBy("run_id").agg(F.min("line_no").alias("_from"), F.max("line_no").alias("_to"))
+    before = _spans(spark, store, ends, batch_id - 1).filter(F.col("first_line") <= F.col("_to"))
+    have = landed_lines(spark, store, before).select(*live.LINE_KEY)
+    fresh = live.dedupe_lines(batch.join(have, live.LINE_KEY, "left_anti"))
+    fresh = write_version(fresh.select(*STORED_LINE_SCHEMA.fieldNames()), f"{store}/lines", batch_id, by="run_id")
+    again = batch.join(have, live.LINE_KEY, "left_semi").groupBy(*live.LINE_KEY).agg(F.min("arrived_at").alias("first_arrival"))
+    write_version(again, f"{store}/arrivals", batch_id)
+    write_version(fresh.filter(live.is_banner(F.col("line"))).select("run_id", "line_no").repartition("run_id"),
                   f"{store}/banners", batch_id)
-    firsts = materialize(fresh.groupBy("run_id").agg(F.min("line_no").alias("_first")))
-    mark_touched(firsts.select("run_id"), store, batch_id)
-    fresh.unpersist()
-    new.unpersist()
-    return firsts
+    return mark_touched(fresh.groupBy("run_id").agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line")),
+                        store, batch_id)
+
+
+def _lines_from(spark: SparkSession, store: str, start: DataFrame, batch_id: int) -> DataFrame:
+    """Stored lines of the runs in ``start`` from line ``_from`` on, with their sessions."""
+    lines = landed_lines(spark, store, _spans(spark, store, start, batch_id))
+    lines = lines.join(start, "run_id").filter(F.col("line_no") >= F.col("_from")).drop("_from")
+    return live.with_sessions(lines, counts=materialize(live.banner_counts(lines)))
 
 
-def _from_earliest_session(spark: SparkSession, store: str, firsts: DataFrame) -> DataFrame:
-    """Stored lines of the runs in ``firsts`` from the start of the earliest session a
-    new line falls in (or that a new banner cuts), with that session's number less one.
+def _from_earliest_session(spark: SparkSession, store: str, spans: DataFrame, batch_id: int) -> DataFrame:
+    """Stored lines of the runs in ``spans`` from the start of the earliest session a
+    new line falls in (or that a new banner cuts), with their sessions.
 
     Session numbers only grow as banners arrive, so every session from there on is
     recomputed and earlier sessions keep their stored rows.
     """
-    banners = (versions(spark, f"{store}/banners", BANNER_SCHEMA).join(firsts, "run_id", "left_semi")
+    banners = (versions(spark, f"{store}/banners", BANNER_SCHEMA).join(spans, "run_id", "left_semi")
                .groupBy("run_id").agg(F.array_sort(F.collect_list("line_no")).alias("_banners")))
     b = F.coalesce(F.col("_banners"), F.array().cast("array<bigint>"))
-    start = firsts.join(banners, "run_id", "left").select(
-        "run_id", F.greatest(F.lit(1), F.size(F.filter(b, lambda x: x < F.col("_first")))).alias("_s"), "_banners")
+    start = spans.join(banners, "run_id", "left").select(
+        "run_id", F.greatest(F.lit(1), F.size(F.filter(b, lambda x: x < F.col("first_line")))).alias("_s"), "_banners")
     start = start.select("run_id", (F.col("_s") - 1).cast("int").alias(live.SESSION_OFFSET),
                          F.when(F.col("_s") > 1, F.element_at("_banners", F.col("_s"))).otherwise(F.lit(0))
-                         .cast("bigint").alias("_start"))
-    return (landed_lines(spark, store, firsts).join(start, "run_id")
-            .filter(F.col("line_no") >= F.col("_start")).drop("_start"))
+                         .cast("bigint").alias("_from"))
+    return _lines_from(spark, store, materialize(start), batch_id)
+
+
+def _cycles_from_earliest(spark: SparkSession, store: str, spans: DataFrame, batch_id: int) -> DataFrame:
+    """SCF cycles of the runs in ``spans``, from the one on that their first new line falls in.
+
+    A new line never joins two cycles into one, so cycle numbers only grow and earlier
+    cycles keep their stored rows.
+    """
+    schema = live.live_scf_cycles(spark.createDataFrame([], STORED_LINE_SCHEMA)).schema
+    new = spans.select("run_id", F.col("first_line").alias("_new"))
+    marks = (versions(spark, f"{store}/{TOUCHED}", SPAN_SCHEMA).filter(F.col("batch_id") < batch_id)
+             .join(new, "run_id", "left_semi"))
+    known = (versions_of(spark, f"{store}/cycles", schema, marks).join(new, "run_id").groupBy("run_id", "_new", "cycle")
+             .agg(F.max_by(F.struct("first_line", (F.col("cum_scf") - F.col("n_scf")).alias("scf")), "batch_id").alias("c")))
+    last = (known.filter(F.col("c.first_line") < F.col("_new")).groupBy("run_id")
+            .agg(F.max_by(F.struct("cycle", "c.first_line", "c.scf"), "cycle").alias("c")))
+    start = materialize(new.join(last, "run_id", "left").select(
+        "run_id", F.coalesce("c.first_line", F.lit(0)).alias("_from"),
+        F.coalesce(F.col("c.cycle") - 1, F.lit(0)).alias("_cycles"), F.coalesce("c.scf", F.lit(0)).alias("_scf")))
+    cycles = live.live_scf_cycles(_lines_from(spark, store, start.select("run_id", "_from"), batch_id)).join(start, "run_id")
+    return cycles.select("run_id", (F.col("cycle") + F.col("_cycles")).alias("cycle"), "first_line", "n_scf",
+                         (F.col("cum_scf") + F.col("_scf")).alias("cum_scf"))
 
 
 def live_pipeline(spark: SparkSession, source: str, store: str, tables: list[str],
@@ -129,23 +165,23 @@ def live_pipeline(spark: SparkSession, source: str, store: str, tables: list[str
         wanted.add("steps")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        firsts = _land(spark, batch, batch_id, store)
+        spans = _land(spark, batch, batch_id, store)
         if THROUGHPUT in wanted:
-            new = versions(spark, f"{store}/lines", STORED_LINE_SCHEMA).filter(F.col("batch_id") == batch_id)
+            new = landed_lines(spark, store, spans.withColumn("batch_id", F.lit(batch_id)))
             write_version(live.throughput_parts(new), f"{store}/{THROUGHPUT}", batch_id)
         if wanted & set(SESSION_TABLES):
-            recent = live.with_sessions(_from_earliest_session(spark, store, firsts)).cache()
-            for name in SESSION_TABLES:
-                if name in wanted:
-                    write_version(LIVE_TABLES[name](recent), f"{store}/{name}", batch_id)
+            recent = _from_earliest_session(spark, store, spans, batch_id)
+            written = {name: write_version(LIVE_TABLES[name](recent), f"{store}/{name}", batch_id)
+                       for name in SESSION_TABLES if name in wanted}
+            if "latest" in wanted:
+                write_version(live.session_results(written["steps"]), f"{store}/{SESSION_RESULTS}", batch_id)
             mark_touched(recent.select("run_id", "session"), store, batch_id, TOUCHED_SESSIONS)
-            recent.unpersist()
         if "latest" in wanted:
-            steps = live_table(spark, store, "steps").join(firsts, "run_id", "left_semi")
-            write_version(live.latest_results(steps), f"{store}/latest", batch_id)
+            schema = live.session_results(written["steps"]).schema
+            results = current(spark, store, SESSION_RESULTS, schema, keys=("run_id", "session"), touched=TOUCHED_SESSIONS)
+            write_version(live.latest_session_results(results.join(spans, "run_id", "left_semi")), f"{store}/latest", batch_id)
         if "cycles" in wanted:
-            lines = landed_lines(spark, store, firsts).join(firsts, "run_id", "left_semi")
-            write_version(live.live_scf_cycles(lines), f"{store}/cycles", batch_id)
+            write_version(_cycles_from_earliest(spark, store, spans, batch_id), f"{store}/cycles", batch_id)
 
     writer = read_stream(spark, source, LOG_SCHEMA, max_files).writeStream.foreachBatch(process)
     _run_available(writer, f"{store}/_checkpoint")
@@ -162,6 +198,8 @@ def live_table(spark: SparkSession, store: str, name: str) -> DataFrame:
     sample = LIVE_TABLES[name](spark.createDataFrame([], STORED_LINE_SCHEMA))
     if name in SESSION_TABLES:
         return current(spark, store, name, sample.schema, keys=("run_id", "session"), touched=TOUCHED_SESSIONS)
+    if name == "cycles":
+        return current(spark, store, name, sample.schema, keys=("run_id", "cycle"), touched=name)
     return current(spark, store, name, sample.schema)
 
 
@@ -316,17 +354,18 @@ def incremental_archive(spark: SparkSession, source: str, store: str,
 
     def process(batch: DataFrame, batch_id: int) -> None:
         touched = batch.select("run_id").distinct().cache()
-        buckets = [r[0] for r in touched.select(run_bucket()).distinct().collect()]
-        before = (current(spark, store, "files", file_schema, below=batch_id, buckets=buckets)
-                  .join(touched, "run_id", "left_semi"))
-        files = Archive(before.unionByName(batch.select(*file_schema.fieldNames()))).files
-        write_version(files, f"{store}/files", batch_id, by="run_id")
+        last = (versions(spark, f"{store}/{TOUCHED}", touched.schema).filter(F.col("batch_id") < batch_id)
+                .join(touched, "run_id", "left_semi").groupBy("run_id").agg(F.max("batch_id").alias("batch_id")))
+        before = (versions_of(spark, f"{store}/files", file_schema, last, by="run_id")
+                  .join(last, ["run_id", "batch_id"], "left_semi").drop("batch_id"))
+        files = write_version(Archive(before.unionByName(batch.select(*file_schema.fieldNames()))).files,
+                              f"{store}/files", batch_id, by="run_id")
         mark_touched(touched, store, batch_id)
-        a = Archive(current(spark, store, "files", file_schema, buckets=buckets).join(touched, "run_id", "left_semi"))
+        a = Archive(files)
         write_version(a.lines.drop("n_lines"), f"{store}/lines", batch_id, by="run_id")
         write_version(a.unreadable, f"{store}/rejects", batch_id)
-        write_version(a.results, f"{store}/results", batch_id)
-        write_version(reconcile.final_results(a.results), f"{store}/final", batch_id)
+        results = write_version(a.results, f"{store}/results", batch_id)
+        write_version(reconcile.final_results(results), f"{store}/final", batch_id)
         touched.unpersist()
 
     writer = read_stream(spark, source, RUN_FILES_SCHEMA, max_files).writeStream.foreachBatch(process)

@@ -23,8 +23,8 @@ def run_bucket(key: str = "run_id") -> F.Column:
     return F.pmod(F.xxhash64(key), F.lit(RUN_BUCKETS)).cast("int")
 
 
-def write_version(df: DataFrame, table: str, batch_id: int, by: str | None = None) -> None:
-    """Write ``df`` as version ``batch_id`` of ``table``.
+def write_version(df: DataFrame, table: str, batch_id: int, by: str | None = None) -> DataFrame:
+    """Write ``df`` as version ``batch_id`` of ``table`` and return the stored rows.
 
     ``by`` splits the version into folders by a fixed hash bucket of that key column, so
     readers that look up given keys read only their buckets; small derived tables are
@@ -32,15 +32,17 @@ def write_version(df: DataFrame, table: str, batch_id: int, by: str | None = Non
     """
     path = f"{table}/batch_id={batch_id}"
     if by:
-        (df.withColumn("run_bucket", run_bucket(by)).repartition("run_bucket")
+        # A bucket with one very long run is split over several tasks.
+        (df.withColumn("run_bucket", run_bucket(by)).hint("rebalance", F.col("run_bucket"))
          .write.mode("overwrite").partitionBy("run_bucket").parquet(path))
     else:
         df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def mark_touched(keys: DataFrame, store: str, batch_id: int, name: str = TOUCHED) -> None:
+def mark_touched(keys: DataFrame, store: str, batch_id: int, name: str = TOUCHED) -> DataFrame:
     """Record the keys (runs, or runs and sessions) recomputed by batch ``batch_id``."""
-    write_version(keys.distinct(), f"{store}/{name}", batch_id)
+    return write_version(keys.distinct(), f"{store}/{name}", batch_id)
 
 
 def versions(spark: SparkSession, table: str, schema: StructType, keep_bucket: bool = False) -> DataFrame:
@@ -53,16 +55,26 @@ def versions(spark: SparkSession, table: str, schema: StructType, keep_bucket: b
     return rows if keep_bucket else rows.drop("run_bucket")
 
 
+def versions_of(spark: SparkSession, table: str, schema: StructType, marks: DataFrame, by: str | None = None) -> DataFrame:
+    """Stored rows of ``table`` with their batch_id, from the folders alone that ``marks``
+    (keys with the batch_id that stored them) name. Other folders aren't even listed, so
+    a batch costs what its own runs hold, however much is stored. ``by`` is the key that
+    splits the table's versions, if one does."""
+    full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
+    folder = F.concat(F.lit("batch_id="), "batch_id", *([F.lit("/run_bucket="), run_bucket(by)] if by else []))
+    paths = [f"{table}/{r[0]}" for r in marks.select(folder).distinct().collect()]
+    if not paths:
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", table).parquet(*paths).select(*full.fieldNames())
+
+
 def current(spark: SparkSession, store: str, table: str, schema: StructType, below: int | None = None,
-            keys: tuple[str, ...] = ("run_id",), touched: str = TOUCHED, buckets: list[int] | None = None) -> DataFrame:
+            keys: tuple[str, ...] = ("run_id",), touched: str = TOUCHED) -> DataFrame:
     """Rows of ``table`` from the last batch that touched each key (a run, or a run's
-    session), counting only batches before ``below`` and reading only the ``buckets``
-    when they are given."""
+    session), counting only batches before ``below``."""
     key_schema = StructType([StructField(k, schema[k].dataType) for k in keys])
     marks = versions(spark, f"{store}/{touched}", key_schema)
-    rows = versions(spark, f"{store}/{table}", schema, keep_bucket=buckets is not None)
-    if buckets is not None:
-        rows = rows.filter(F.col("run_bucket").isin(buckets)).drop("run_bucket")
+    rows = versions(spark, f"{store}/{table}", schema)
     if below is not None:
         marks = marks.filter(F.col("batch_id") < below)
         rows = rows.filter(F.col("batch_id") < below)

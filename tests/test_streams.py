@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
+from fixtures import run_files, stdout_text
 from simlake.operators import structures as S
 from simlake.io import stream_store
 from simlake.streaming import live, runner
+from simlake.streaming.versioned import run_bucket
 
 
 def _chunks(data_dir, name, n, repeat_first=False):
@@ -152,3 +154,55 @@ def test_status_stream_is_the_same_in_another_session_time_zone(spark, data_dir)
         assert sorted(got.collect()) == sorted(want.collect())
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
+
+
+def _make_unreadable(folder):
+    """Spoil the stored Parquet files, so that whoever reads them fails."""
+    files = [os.path.join(d, f) for d, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
+    assert files
+    for f in files:
+        with open(f, "wb") as out:
+            out.write(b"spoilt for the test")
+
+
+@pytest.mark.parametrize("table", ["sessions", "steps", "latest", "cycles"])
+def test_a_batch_reads_no_lines_from_before_the_session_or_cycle_it_continues(spark, table):
+    src, store = tempfile.mkdtemp(prefix="tail-"), tempfile.mkdtemp(prefix="tail-store-")
+    # Made-up log lines of one run: two sessions, the second in two batches.
+    energy = "   1 F= -.26E+02 E0= -.25E+02  d E =0"
+    batches = [["vasp.6", "DAV:   1", "DAV:   2", energy, "POSITIONS: reading from stdin"],
+               ["vasp.6", "DAV:   1", "DAV:   2"],
+               ["DAV:   3", energy, "VASP exited with code 0"]]
+    done = 0
+    for k, lines in enumerate(batches):
+        rows = [("r1", "h", done + i, line, done + i, 1000 + done + i) for i, line in enumerate(lines, 1)]
+        (spark.createDataFrame(rows, "run_id string, host string, line_no bigint, line string, e bigint, a bigint")
+         .select("run_id", "host", "line_no", "line", F.timestamp_seconds("e").alias("event_time"),
+                 F.timestamp_seconds("a").alias("arrived_at")).coalesce(1).write.mode("append").parquet(src))
+        done += len(lines)
+        if k == 2:
+            _make_unreadable(f"{store}/lines/batch_id=0")
+        runner.live_pipeline(spark, src, store, [table], max_files=1)
+    want = runner.LIVE_TABLES[table](live.dedupe_lines(spark.read.parquet(src)))
+    assert sorted(runner.live_table(spark, store, table).collect()) == sorted(want.collect())
+
+
+def test_archive_batch_reads_only_the_stored_files_of_its_runs(spark):
+    src, store = tempfile.mkdtemp(prefix="files-"), tempfile.mkdtemp(prefix="files-store-")
+    ids = spark.range(1000).select(F.concat(F.lit("r"), "id").alias("run_id"))
+    a, b = [r[0] for r in ids.filter(run_bucket() == 7).limit(2).collect()]
+    text = stdout_text([([(0.1, 0.2, 0.3)], "-.26E+02", "-.25E+02", 2)], 1)
+    for k, run in enumerate((a, b)):
+        run_files(spark, [(run, "stdout", text, 0, k + 1)]).coalesce(1).write.mode("append").parquet(src)
+        tables = runner.incremental_archive(spark, src, store, max_files=1)
+        if k == 0:
+            _make_unreadable(f"{store}/files/batch_id=0")
+    assert sorted(r.run_id for r in tables["final"].collect()) == sorted([a, b])
+
+
+def test_sessions_are_numbered_across_stretches_of_a_long_run(spark):
+    starts = [5, 4095, 4096, 4097, 20000]
+    rows = [("r1", n, "vasp.6" if n in starts else "x") for n in [1, 4000, 8192, 19999, 20001, *starts]]
+    got = live.with_sessions(spark.createDataFrame(rows, "run_id string, line_no bigint, line string"))
+    assert {r.line_no: r.session for r in got.collect()} == {
+        n: max(1, sum(s <= n for s in starts)) for _, n, _ in rows}
