@@ -2,7 +2,8 @@
 
 Texts are described by their words, hashed to a fixed number of terms, by how often short
 sequences of character kinds occur and by how often a word repeats the one before it. A
-singular value decomposition of a bounded labelled sample gives latent directions; every
+singular value decomposition of a bounded labelled sample gives latent directions. One task
+computes them, so Spark's driver receives only the finished model; every
 document is compared with every sample document by cosine in that space, in blocks, and
 the nearest ones vote with their similarity.
 """
@@ -15,6 +16,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,13 +52,19 @@ def term_counts(text: str | None) -> np.ndarray:
 class VotingModel:
     """Latent vectors and labels of the sample, and what maps a text to such a vector."""
 
-    def __init__(self, terms: np.ndarray, labels: np.ndarray):
-        self.labels = labels.astype(np.float32)
-        self.rarity = np.log((1 + len(terms)) / (1 + (terms > 0).sum(axis=0))).astype(np.float32) + 1
-        weighted = np.log1p(terms) * self.rarity
+    PARTS = ("labels", "rarity", "directions", "vectors")
+
+    def __init__(self, labels: np.ndarray, rarity: np.ndarray, directions: np.ndarray, vectors: np.ndarray | None = None):
+        self.labels, self.rarity, self.directions, self.vectors = labels, rarity, directions, vectors
+
+    @classmethod
+    def train(cls, terms: np.ndarray, labels: np.ndarray) -> VotingModel:
+        rarity = np.log((1 + len(terms)) / (1 + (terms > 0).sum(axis=0))).astype(np.float32) + 1
+        weighted = np.log1p(terms) * rarity
         # The right singular vectors are the eigenvectors of this small matrix, largest last.
-        self.directions = np.linalg.eigh(weighted.T @ weighted)[1][:, -DIRECTIONS:]
-        self.vectors = self.latent(terms)
+        model = cls(labels.astype(np.float32), rarity, np.linalg.eigh(weighted.T @ weighted)[1][:, -DIRECTIONS:])
+        model.vectors = model.latent(terms)
+        return model
 
     def latent(self, terms: np.ndarray) -> np.ndarray:
         vectors = (np.log1p(terms) * self.rarity) @ self.directions
@@ -85,11 +93,20 @@ def fit(labelled: DataFrame, documents: DataFrame, sample_per_label: int = SAMPL
     def terms(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: term_counts(t).astype(np.float16).tobytes())
 
-    rows = sample.select("doc_id", "label", terms("text").alias("terms")).toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
-    if not len(rows):
-        return VotingModel(np.zeros((1, N_TERMS), np.float32), np.array([NEUTRAL_SCORE]))
-    counts = np.stack([np.frombuffer(t.as_py(), np.float16) for t in rows["terms"]])
-    return VotingModel(counts.astype(np.float32), rows["label"].to_numpy())
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [b for b in batches if len(b)]
+        if batches:
+            rows = pa.Table.from_batches(batches).sort_by([("doc_id", "ascending"), ("label", "ascending")])
+            counts = np.stack([np.frombuffer(t.as_py(), np.float16) for t in rows["terms"]])
+            model = VotingModel.train(counts.astype(np.float32), rows["label"].to_numpy())
+            yield pa.RecordBatch.from_pydict({k: [getattr(model, k).astype(np.float32).tobytes()] for k in VotingModel.PARTS})
+
+    terms_of_all = sample.select("doc_id", "label", terms("text").alias("terms")).repartition(1)
+    found = terms_of_all.mapInArrow(train, ", ".join(f"{k} binary" for k in VotingModel.PARTS)).collect()
+    if not found:
+        return VotingModel(np.array([NEUTRAL_SCORE], np.float32), np.ones(N_TERMS, np.float32), np.zeros((N_TERMS, DIRECTIONS), np.float32), np.zeros((1, DIRECTIONS), np.float32))
+    labels, rarity, directions, vectors = (np.frombuffer(part, np.float32) for part in found[0])
+    return VotingModel(labels, rarity, directions.reshape(N_TERMS, -1), vectors.reshape(len(labels), -1))
 
 
 def quality_score(text: Column, model: VotingModel) -> Column:

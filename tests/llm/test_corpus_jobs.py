@@ -251,6 +251,16 @@ def test_quality_votes_tell_words_apart_in_texts_of_one_shape(spark, texts):
     assert all((x.score > 0.9) == (x.doc_id % 2 == 1) for x in texts(rows).where("doc_id >= 60").select("doc_id", score.alias("score")).collect())
 
 
+def test_quality_model_is_computed_in_a_task(spark, texts, monkeypatch):
+    def refuse(*args):
+        raise AssertionError("decomposed outside the tasks")
+
+    monkeypatch.setattr(quality_votes.np.linalg, "eigh", refuse)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(8)], "doc_id long, label int")
+    model = quality_votes.fit(labels, texts([(i, f"word {i}") for i in range(8)]))
+    assert model.vectors.shape == (8, quality_votes.DIRECTIONS) and sorted(model.labels) == [0] * 4 + [1] * 4
+
+
 def test_quality_is_neutral_without_labelled_documents(spark, texts):
     labels = spark.createDataFrame([(77, 1)], "doc_id long, label int")
     for docs, known in ((texts(ODD), labels), (texts(ODD), labels.limit(0)), (texts([]), labels)):
