@@ -107,28 +107,30 @@ def live_sessions(lines: DataFrame) -> DataFrame:
 
 def live_scf_cycles(lines: DataFrame) -> DataFrame:
     """SCF cycles over each run's 'DAV:' lines in line order: a new cycle at the first
-    line and whenever n <= the previous n; with the running total of iterations."""
-    s = with_sessions(base(lines, "run_id", "line_no", "line"))
-    d = (s.filter(F.col("line").startswith("DAV:"))
-         .select("run_id", "session", "line_no", "line", T.extract_int("line", r"^DAV:\s*(\d+)", 1).alias("n"))
+    line and whenever n <= the previous n; with the running total of iterations.
+
+    Lines are ordered by stretches of their run, and the last n and the count of the
+    stretches before are carried over, so no task has to sort a whole run.
+    """
+    stretch = ["run_id", "_stretch"]
+    d = (lines.filter(F.col("line").startswith("DAV:"))
+         .select("run_id", F.shiftright("line_no", STRETCH_BITS).alias("_stretch"), "line_no",
+                 T.extract_int("line", r"^DAV:\s*(\d+)", 1).alias("n"))
          .filter(F.col("n").isNotNull()))
-    per = d.groupBy("run_id", "session").agg(F.max_by("n", "line_no").alias("_last_n"))
-    wsess = Window.partitionBy("run_id").orderBy("session")
-    per = per.withColumn("_carry", F.lag("_last_n").over(wsess))
-    d = d.join(per.select("run_id", "session", "_carry"), ["run_id", "session"])
-    ws = Window.partitionBy("run_id", "session").orderBy("line_no")
-    prev = F.coalesce(F.lag("n").over(ws), F.col("_carry"))
-    d = d.withColumn("_new", (prev.isNull() | (F.col("n") <= prev)).cast("int"))
-    d = d.withColumn("_local", F.sum("_new").over(ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    starts = d.groupBy("run_id", "session").agg(F.sum("_new").alias("_starts"))
-    starts = starts.withColumn(
-        "_offset", F.coalesce(F.sum("_starts").over(wsess.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    d = d.join(starts.select("run_id", "session", "_offset"), ["run_id", "session"])
-    d = d.withColumn("cycle", (F.col("_offset") + F.col("_local")).cast("int"))
-    c = d.groupBy("run_id", "cycle").agg(F.min("line_no").alias("first_line"),
-                                         F.count(F.lit(1)).cast("int").alias("n_scf"))
-    wc = Window.partitionBy("run_id").orderBy("cycle").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return c.select("run_id", "cycle", "first_line", "n_scf", F.sum("n_scf").over(wc).cast("long").alias("cum_scf"))
+    run = Window.partitionBy("run_id")
+    order = run.orderBy("_stretch")
+    per = d.groupBy(*stretch).agg(F.max_by("n", "line_no").alias("_last_n"), F.count(F.lit(1)).alias("_size"))
+    per = per.select(*stretch, F.lag("_last_n").over(order).alias("_carry"), F.sum("_size").over(run).alias("_total"),
+                     F.coalesce(F.sum("_size").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"))
+    here = Window.partitionBy(*stretch).orderBy("line_no")
+    d = d.join(per, stretch).select(
+        "run_id", "line_no", "n", "_total", F.coalesce(F.lag("n").over(here), F.col("_carry")).alias("_prev"),
+        (F.col("_before") + F.row_number().over(here) - 1).alias("_done"))
+    starts = d.filter(F.col("_prev").isNull() | (F.col("n") <= F.col("_prev")))
+    cycles = run.orderBy("line_no")
+    end = F.coalesce(F.lead("_done").over(cycles), F.col("_total"))
+    return starts.select("run_id", F.row_number().over(cycles).alias("cycle"), F.col("line_no").alias("first_line"),
+                         (end - F.col("_done")).cast("int").alias("n_scf"), end.alias("cum_scf"))
 
 
 def live_steps(lines: DataFrame) -> DataFrame:

@@ -111,10 +111,9 @@ def _land(spark: SparkSession, batch: DataFrame, batch_id: int, store: str) -> D
 
 
 def _lines_from(spark: SparkSession, store: str, start: DataFrame, batch_id: int) -> DataFrame:
-    """Stored lines of the runs in ``start`` from line ``_from`` on, with their sessions."""
+    """Stored lines of the runs in ``start`` from line ``_from`` on."""
     lines = landed_lines(spark, store, _spans(spark, store, start, batch_id))
-    lines = lines.join(start, "run_id").filter(F.col("line_no") >= F.col("_from")).drop("_from")
-    return live.with_sessions(lines, counts=materialize(live.banner_counts(lines)))
+    return lines.join(start, "run_id").filter(F.col("line_no") >= F.col("_from")).drop("_from")
 
 
 def _from_earliest_session(spark: SparkSession, store: str, spans: DataFrame, batch_id: int) -> DataFrame:
@@ -124,15 +123,21 @@ def _from_earliest_session(spark: SparkSession, store: str, spans: DataFrame, ba
     Session numbers only grow as banners arrive, so every session from there on is
     recomputed and earlier sessions keep their stored rows.
     """
-    banners = (versions(spark, f"{store}/banners", BANNER_SCHEMA).join(spans, "run_id", "left_semi")
-               .groupBy("run_id").agg(F.array_sort(F.collect_list("line_no")).alias("_banners")))
+    known = versions(spark, f"{store}/banners", BANNER_SCHEMA).drop("batch_id")
+    banners = (known.join(spans, "run_id", "left_semi").groupBy("run_id")
+               .agg(F.array_sort(F.collect_list("line_no")).alias("_banners")))
     b = F.coalesce(F.col("_banners"), F.array().cast("array<bigint>"))
     start = spans.join(banners, "run_id", "left").select(
         "run_id", F.greatest(F.lit(1), F.size(F.filter(b, lambda x: x < F.col("first_line")))).alias("_s"), "_banners")
     start = start.select("run_id", (F.col("_s") - 1).cast("int").alias(live.SESSION_OFFSET),
                          F.when(F.col("_s") > 1, F.element_at("_banners", F.col("_s"))).otherwise(F.lit(0))
                          .cast("bigint").alias("_from"))
-    return _lines_from(spark, store, materialize(start), batch_id)
+    start = materialize(start)
+    lines = _lines_from(spark, store, start, batch_id)
+    # The stored banners tell where sessions start, so the text of the lines isn't read for it.
+    marks = known.join(start, "run_id").filter(F.col("line_no") >= F.col("_from")).select("run_id", "line_no", F.lit(True).alias("_banner"))
+    marks = marks.unionByName(lines.select("run_id", "line_no", F.lit(False).alias("_banner")))
+    return live.with_sessions(lines, counts=materialize(live.banner_counts(marks, F.col("_banner"))))
 
 
 def _cycles_from_earliest(spark: SparkSession, store: str, spans: DataFrame, batch_id: int) -> DataFrame:
