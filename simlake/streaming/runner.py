@@ -367,6 +367,7 @@ def incremental_archive(spark: SparkSession, source: str, store: str,
                               f"{store}/files", batch_id, by="run_id")
         mark_touched(touched, store, batch_id)
         a = Archive(files)
+        a.files = files  # these are the current copies already
         write_version(a.lines.drop("n_lines"), f"{store}/lines", batch_id, by="run_id")
         write_version(a.unreadable, f"{store}/rejects", batch_id)
         results = write_version(a.results, f"{store}/results", batch_id)

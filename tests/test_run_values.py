@@ -3,6 +3,7 @@
 import pytest
 
 from fixtures import outcar_block, outcar_text, run_files, stdout_text
+from simlake.functions import text as T
 from simlake.operators import quality, reconcile, stdout, sweeps
 from simlake.plans.archive import Archive
 
@@ -111,3 +112,10 @@ def test_ml_frames_against_dft_frames(spark):
     assert (r.energy_error, r.force_error, r.stress_error, r.passed) == (pytest.approx(0.005), pytest.approx(0.03), 0.0, True)
     n = reconcile.ml_frame_counts(a.lines, a.outcar_frames, a.results).collect()[0]
     assert (n.dft_frames, n.ml_frames, n.dft_steps + n.ml_steps) == (1, 1, 1)
+
+
+def test_each_number_of_a_line_is_parsed_once(spark, capsys):
+    lines = spark.createDataFrame([(" 1.5D+01 -.5 nan 1e999 x",)], "line string").select(T.numbers("line").alias("v"))
+    lines.explain()
+    assert capsys.readouterr().out.count(" as double)") == 1
+    assert lines.first().v == [15.0, -0.5, None, None, None]
