@@ -147,40 +147,41 @@ def live_steps(lines: DataFrame) -> DataFrame:
     cls = (F.when(trimmed == "FORCES:", "F")
            .when(trimmed.rlike(T.THREE_NUMBERS), "V")
            .otherwise("O"))
-    s = s.select("*", closer.alias("closed_by"), cls.alias("cls"))
+    s = s.select("*", closer.alias("closed_by"), cls.alias("cls"), F.when(is_energy(F.col("line")), F.col("line_no")).alias("_energy"))
     ws = Window.partitionBy("run_id", "session").orderBy("line_no")
     before = ws.rowsBetween(Window.unboundedPreceding, -1)
     upto = ws.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     s = s.select("*",
                  F.coalesce(F.sum(F.col("closed_by").isNotNull().cast("int")).over(before), F.lit(0)).alias("seg"),
                  F.max(F.when(F.col("cls") != "V", F.col("line_no"))).over(upto).alias("_last_other"),
-                 F.max(F.when(F.col("cls") == "F", F.col("line_no"))).over(upto).alias("_marker"))
+                 F.max(F.when(F.col("cls") == "F", F.col("line_no"))).over(upto).alias("_marker"),
+                 F.lead("line_no").over(ws).isNull().alias("_last"))
     in_block = (F.col("cls") == "V") & (F.col("_last_other") == F.col("_marker"))
+    scf = F.col("line").startswith("DAV:")
+    # Only lines that say something about their step are grouped, one force block at a time.
+    s = s.filter(in_block | scf | (F.col("cls") == "F") | F.col("closed_by").isNotNull() | F.col("_energy").isNotNull() | F.col("_last"))
     key = ["run_id", "session", "seg"]
-    rows = (s.filter(in_block)
-            .groupBy(*key, "_marker")
-            .agg(F.sort_array(F.collect_list(F.struct("line_no", T.numbers("line").alias("v")))).alias("_rows")))
-    forces = (rows.groupBy(*key).agg(F.max_by("_rows", "_marker").alias("_rows"))
-              .select(*key, F.transform("_rows", lambda r: F.slice(r["v"], 1, 3)).alias("forces")))
-    energy = F.when(is_energy(F.col("line")), F.col("line_no"))
-    g = s.groupBy(*key).agg(
-        F.count_if(F.col("line").startswith("DAV:")).cast("int").alias("n_scf"),
-        F.max_by(F.trim("line"), energy).alias("_energy_line"),
-        F.max(F.col("cls") == "F").alias("_has_block"),
-        F.max_by(F.struct("closed_by", "event_time"), F.when(F.col("closed_by").isNotNull(), F.col("line_no")))
-        .alias("_close"),
-        F.max_by("event_time", "line_no").alias("_last_time"))
-    g = g.join(forces, key, "left")
+    row = F.when(in_block, F.struct("line_no", T.numbers("line").alias("v")))
+    ends = F.col("closed_by").isNotNull() | F.col("_last")
+    parts = s.groupBy(*key, "_marker").agg(
+        F.count_if(scf).alias("n_scf"), F.max("_energy").alias("_energy"), F.max_by(F.trim("line"), "_energy").alias("_energy_line"),
+        F.max(F.col("cls") == "F").alias("_has_block"), F.collect_list(row).alias("_rows"),
+        F.max(F.when(ends, F.struct("line_no", "closed_by", "event_time"))).alias("_end"))
+    last_block = F.max_by("_rows", F.when(F.size("_rows") > 0, F.col("_marker")))
+    g = parts.groupBy(*key).agg(
+        F.sum("n_scf").cast("int").alias("n_scf"), F.max_by("_energy_line", "_energy").alias("_energy_line"),
+        F.max("_has_block").alias("_has_block"), F.max("_end").alias("_end"),
+        F.transform(F.sort_array(last_block), lambda r: F.slice(r["v"], 1, 3)).alias("forces"))
     g = g.filter((F.col("n_scf") > 0) | F.col("_energy_line").isNotNull() | F.col("_has_block"))
     step = F.row_number().over(Window.partitionBy("run_id", "session").orderBy("seg"))
-    closed_by = F.coalesce(F.col("_close.closed_by"), F.lit("timeout"))
+    closed_by = F.coalesce(F.col("_end.closed_by"), F.lit("timeout"))
     return g.select(
         "run_id", "session", step.cast("int").alias("step"), "n_scf",
         T.extract_double("_energy_line", T.ENERGY_LINE, 2).alias("free_energy"),
         T.extract_double("_energy_line", T.ENERGY_LINE, 3).alias("energy"),
         "forces", closed_by.alias("closed_by"),
         ((closed_by != "timeout") & F.col("_energy_line").isNotNull()).alias("complete"),
-        F.coalesce(F.col("_close.event_time"), F.col("_last_time")).alias("closed_at"))
+        F.col("_end.event_time").alias("closed_at"))
 
 
 def throughput_parts(lines: DataFrame) -> DataFrame:

@@ -187,6 +187,29 @@ def test_a_batch_reads_no_lines_from_before_the_session_or_cycle_it_continues(sp
     assert sorted(runner.live_table(spark, store, table).collect()) == sorted(want.collect())
 
 
+def test_latest_results_read_only_the_session_results_of_a_batch_s_runs(spark):
+    src, store = tempfile.mkdtemp(prefix="latest-"), tempfile.mkdtemp(prefix="latest-store-")
+    # Made-up log lines of two runs, each in its own batch.
+    lines = ["vasp.6", "DAV:   1", "   1 F= -.26E+02 E0= -.25E+02  d E =0", "POSITIONS: reading from stdin"]
+    for run in ("r1", "r2"):
+        rows = [(run, "h", i, line) for i, line in enumerate(lines, 1)]
+        (spark.createDataFrame(rows, "run_id string, host string, line_no bigint, line string")
+         .select("*", F.timestamp_seconds("line_no").alias("event_time"), F.timestamp_seconds("line_no").alias("arrived_at"))
+         .coalesce(1).write.mode("append").parquet(src))
+        runner.live_pipeline(spark, src, store, ["latest"], max_files=1)
+        if run == "r1":
+            _make_unreadable(f"{store}/{runner.SESSION_RESULTS}/batch_id=0")
+    got = runner.live_table(spark, store, "latest").collect()
+    assert sorted((r.run_id, r.step, r.free_energy, r.n_steps) for r in got) == [("r1", 1, -26.0, 1), ("r2", 1, -26.0, 1)]
+
+
+@pytest.mark.parametrize("table, scans", [(live.live_steps, 1), (live.live_scf_cycles, 2)])
+def test_steps_and_cycles_do_not_read_their_lines_again_and_again(spark, capsys, table, scans):
+    lines = spark.createDataFrame([("r1", 1, 1, "DAV:   1")], "run_id string, session int, line_no bigint, line string")
+    table(lines.withColumn("event_time", F.timestamp_seconds("line_no"))).explain()
+    assert capsys.readouterr().out.count("Scan ") == scans
+
+
 def test_archive_batch_reads_only_the_stored_files_of_its_runs(spark):
     src, store = tempfile.mkdtemp(prefix="files-"), tempfile.mkdtemp(prefix="files-store-")
     ids = spark.range(1000).select(F.concat(F.lit("r"), "id").alias("run_id"))
