@@ -183,8 +183,8 @@ def live_pipeline(spark: SparkSession, source: str, store: str, tables: list[str
             mark_touched(recent.select("run_id", "session"), store, batch_id, TOUCHED_SESSIONS)
         if "latest" in wanted:
             schema = live.session_results(written["steps"]).schema
-            results = current(spark, store, SESSION_RESULTS, schema, keys=("run_id", "session"), touched=TOUCHED_SESSIONS)
-            write_version(live.latest_session_results(results.join(spans, "run_id", "left_semi")), f"{store}/latest", batch_id)
+            results = current(spark, store, SESSION_RESULTS, schema, keys=("run_id", "session"), touched=TOUCHED_SESSIONS, runs=spans)
+            write_version(live.latest_session_results(results), f"{store}/latest", batch_id)
         if "cycles" in wanted:
             write_version(_cycles_from_earliest(spark, store, spans, batch_id), f"{store}/cycles", batch_id)
 

@@ -69,12 +69,14 @@ def versions_of(spark: SparkSession, table: str, schema: StructType, marks: Data
 
 
 def current(spark: SparkSession, store: str, table: str, schema: StructType, below: int | None = None,
-            keys: tuple[str, ...] = ("run_id",), touched: str = TOUCHED) -> DataFrame:
+            keys: tuple[str, ...] = ("run_id",), touched: str = TOUCHED, runs: DataFrame | None = None) -> DataFrame:
     """Rows of ``table`` from the last batch that touched each key (a run, or a run's
-    session), counting only batches before ``below``."""
+    session), counting only batches before ``below``; with ``runs``, only of these."""
     key_schema = StructType([StructField(k, schema[k].dataType) for k in keys])
     marks = versions(spark, f"{store}/{touched}", key_schema)
-    rows = versions(spark, f"{store}/{table}", schema)
+    if runs is not None:
+        marks = marks.join(runs, "run_id", "left_semi")
+    rows = versions(spark, f"{store}/{table}", schema) if runs is None else versions_of(spark, f"{store}/{table}", schema, marks)
     if below is not None:
         marks = marks.filter(F.col("batch_id") < below)
         rows = rows.filter(F.col("batch_id") < below)
